@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sprintlens import config
 from sprintlens.operators import summary
@@ -96,8 +97,9 @@ def report_details_export(spark: SparkSession, base_dir: str, store_root: str |
     summary_df = summary.kpi_summary(data)
     store.save_sections(data, summary_df)
     counts = []
-    for name in section_frames(data, summary_df):
-        df = store.section(name)
+    for name, frame in section_frames(data, summary_df).items():
+        schema = T.StructType(frame.schema.fields + [T.StructField(PART, T.IntegerType())])
+        df = store.section(name, schema)
         if df is not None:
             counts.append(df.groupBy("upload_id").agg(F.count("*").alias("n_rows")).select("upload_id", F.lit(name).alias("section"), "n_rows"))
     out = counts[0]

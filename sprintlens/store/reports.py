@@ -172,8 +172,9 @@ class ReportStore:
             return self.spark.createDataFrame([], summary.SUMMARY_SCHEMA)
         return df.select(*summary.SUMMARY_COLUMNS)
 
-    def section(self, name: str) -> DataFrame | None:
-        return read_dataset(self.spark, self.path("sections", name))
+    def section(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """A saved section; with a schema, a section written with no rows reads as empty."""
+        return read_dataset(self.spark, self.path("sections", name), schema)
 
     def history(self) -> DataFrame | None:
         return read_dataset(self.spark, self.path("history"))
@@ -182,7 +183,8 @@ class ReportStore:
     def drop(self, upload_ids: DataFrame) -> None:
         """Remove the given reports from every dataset, rewriting only their months."""
         ensure_checkpoint_dir(self.spark)
-        ids = upload_ids.select(F.col("upload_id").cast("bigint")).distinct()
+        # The ids may be derived from the datasets about to be rewritten: pin them first.
+        ids = upload_ids.select(F.col("upload_id").cast("bigint")).distinct().checkpoint(eager=True)
         datasets = ["summary", "people", "documents", "history"] + [f"sections/{s}" for s in SECTIONS]
         for name in datasets:
             df = read_dataset(self.spark, self.path(name))
