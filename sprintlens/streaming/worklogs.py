@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sprintlens.functions import hours_to_days, is_done, round_even
+from sprintlens.functions import is_done, round_even
 from sprintlens.plans.canonical import canonical_worklogs
 from sprintlens.plans.dataset import ReportData
 from sprintlens.sources.tables import WORKLOG_ENTRIES, ExportTables
@@ -31,8 +31,15 @@ BATCH = "batch_id"
 
 
 def worklog_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """Worklog rows as a stream, read with the declared schema."""
+    """Worklog rows as a stream, read with the declared schema.
+
+    ``landing`` is a folder of Parquet files; ``folder::glob`` restricts the
+    files taken from it (for example one table file among others).
+    """
+    landing, _, glob = landing.partition("::")
     reader = spark.readStream.schema(WORKLOG_ENTRIES)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing)
@@ -225,7 +232,7 @@ def capacity_alerts(spark: SparkSession, landing: str, data: ReportData, out_dir
 
 # --- ready-to-run jobs over a folder of export tables -------------------------
 def _landing(base_dir: str) -> str:
-    return f"{base_dir.rstrip('/')}/worklog_entries.parquet"
+    return f"{base_dir.rstrip('/')}::worklog_entries.parquet"
 
 
 def _out(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
