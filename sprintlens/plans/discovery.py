@@ -126,21 +126,18 @@ def header_rows(sheet_head_rows: DataFrame) -> DataFrame:
 
 
 def alias_table(spark: SparkSession) -> DataFrame:
-    """Constant table of (field, alias, pref, alias_lower): about thirty rows.
+    """Constant table of (field, alias, pref, alias_lower): about thirty rows,
+    planned as a local relation from inline VALUES."""
 
-    Built from literals so it plans as a local relation (no Python workers).
-    """
-    rows = [
-        F.struct(
-            F.lit(field).alias("field"),
-            F.lit(alias).alias("alias"),
-            F.lit(pref).alias("pref"),
-            F.lit(alias.lower()).alias("alias_lower"),
-        )
+    def quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    rows = ", ".join(
+        f"({quoted(field)}, {quoted(alias)}, {pref}, {quoted(alias.lower())})"
         for field, aliases in config.FIELD_ALIASES
         for pref, alias in enumerate(aliases)
-    ]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    )
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS aliases(field, alias, pref, alias_lower)")
 
 
 def role_headers(roles: DataFrame, headers: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from sprintlens.functions import display_date, display_text
 from sprintlens.operators import effort, resolution, summary, tickets, users
@@ -66,8 +67,14 @@ def read_dataset(spark: SparkSession, path: str, schema: str | T.StructType | No
         return None
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+        return reader.schema(schema).parquet(path)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as err:
+        # A dataset written with no rows holds no data files to read a schema from.
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
