@@ -4,10 +4,11 @@ Worklog rows arrive as Parquet files in a landing folder (any order, any
 batch size); the upload table is static. Every job keeps its progress in a
 checkpoint folder, so a stopped job restarts where it left off:
 
-* row-level sinks append through the exactly-once file sink;
-* aggregate sinks write each micro-batch's changed keys into a partition
-  named by the batch id (replacing it if the batch is replayed), and readers
-  take the newest row per key, which is an upsert that survives restarts.
+* every sink writes a micro-batch into a partition named by its batch id,
+  replacing that partition if the batch is replayed after a failure, so the
+  output holds each batch exactly once;
+* aggregate sinks write only the keys a batch changed, and readers take the
+  newest batch's row per key: an upsert that survives restarts.
 
 ``run_to_completion`` drives a job with an ``availableNow`` trigger: it
 processes everything that has arrived and stops, which is how a scheduled
@@ -231,7 +232,14 @@ def capacity_alerts(spark: SparkSession, landing: str, data: ReportData, out_dir
 
 
 # --- ready-to-run jobs over a folder of export tables -------------------------
-def _landing(base_dir: str) -> str:
+def _landing(spark: SparkSession, base_dir: str) -> str:
+    """Where the worklog table's files are: its folder, or its single file in ``base_dir``."""
+    table = f"{base_dir.rstrip('/')}/worklog_entries.parquet"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return table
     return f"{base_dir.rstrip('/')}::worklog_entries.parquet"
 
 
@@ -243,28 +251,28 @@ def streaming_worklog_ingest(spark: SparkSession, base_dir: str, out_dir: str |
     """Stream the worklog table into the canonical worklog table; return that table."""
     out = _out(spark, "stream_ingest", base_dir, out_dir)
     data = ReportData(ExportTables.read(spark, base_dir))
-    run_to_completion(ingest_worklogs(spark, _landing(base_dir), data, out))
+    run_to_completion(ingest_worklogs(spark, _landing(spark, base_dir), data, out))
     return spark.read.parquet(f"{out}/worklogs").drop(BATCH)
 
 
 def streaming_project_hours(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "stream_project_hours", base_dir, out_dir)
     data = ReportData(ExportTables.read(spark, base_dir))
-    run_to_completion(project_hours(spark, _landing(base_dir), data, out))
+    run_to_completion(project_hours(spark, _landing(spark, base_dir), data, out))
     return latest_per_key(spark, f"{out}/project_hours", ["upload_id", "project"])
 
 
 def streaming_daily_person_hours(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "stream_daily_person_hours", base_dir, out_dir)
     data = ReportData(ExportTables.read(spark, base_dir))
-    run_to_completion(daily_person_hours(spark, _landing(base_dir), data, out))
+    run_to_completion(daily_person_hours(spark, _landing(spark, base_dir), data, out))
     return latest_per_key(spark, f"{out}/daily_person_hours", ["user_name", "day"])
 
 
 def streaming_ticket_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "stream_ticket_state", base_dir, out_dir)
     data = ReportData(ExportTables.read(spark, base_dir))
-    run_to_completion(ticket_state(spark, _landing(base_dir), data, out))
+    run_to_completion(ticket_state(spark, _landing(spark, base_dir), data, out))
     return latest_per_key(spark, f"{out}/ticket_state", ["upload_id", "issue_key"])
 
 
@@ -272,7 +280,7 @@ def streaming_capacity_alerts(spark: SparkSession, base_dir: str, out_dir: str |
     """Alerted uploads whose final logged hours exceed their capacity."""
     out = _out(spark, "stream_capacity_alerts", base_dir, out_dir)
     data = ReportData(ExportTables.read(spark, base_dir))
-    run_to_completion(capacity_alerts(spark, _landing(base_dir), data, out))
+    run_to_completion(capacity_alerts(spark, _landing(spark, base_dir), data, out))
     totals = latest_per_key(spark, f"{out}/upload_hours", ["upload_id"])
     alerts = read_dataset(spark, f"{out}/capacity_alerts")
     capacity = data.accepted.select("upload_id", "capacity_hours")
