@@ -85,7 +85,7 @@ def ticket_done_classifier(data: ReportData) -> DataFrame:
         stages=_categorical(["issue_type", "priority"])
         + [
             VectorAssembler(inputCols=["issue_type_vec", "priority_vec", *numeric], outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.01),
+            LogisticRegression(maxIter=50, regParam=0.1),
         ]
     )
     model = pipeline.fit(rows.where(F.col("split") == "train"))
