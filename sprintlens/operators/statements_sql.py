@@ -149,3 +149,201 @@ SELECT worklog_id, count(*) AS n_rows, count(DISTINCT upload_id) AS n_uploads,
   count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM worklog_entries d WHERE d.worklog_id = w.worklog_id)) AS n_exact_copies
 FROM worklog_entries w GROUP BY worklog_id HAVING count(*) > 1
 """
+
+# --- measures built on the core results ---------------------------------------
+_RESOLUTION_CTES = f""", spans AS (
+  SELECT upload_id, issue_key, min(work_date) AS first_work_date, max(work_date) AS last_work_date
+  FROM worklogs WHERE work_date IS NOT NULL GROUP BY upload_id, issue_key),
+rts AS (
+  SELECT * FROM (
+    SELECT e.upload_id, e.row_no, e.issue_key, e.project, e.priority,
+      round_even(epoch_us(e.resolved_at - s.first_work_date) / 1e6 / 86400 * 100, 0) / 100 + 0.0 AS resolution_days
+    FROM end_rows e JOIN spans s USING (upload_id, issue_key) WHERE e.resolved_at IS NOT NULL)
+  WHERE resolution_days >= 0),
+rtk AS (
+  SELECT l.upload_id, l.issue_key, l.project,
+    round_even(epoch_us(s.last_work_date - s.first_work_date) / 1e6 / 86400 * 100, 0) / 100 + 0.0 AS resolution_days
+  FROM latest_state l JOIN spans s USING (upload_id, issue_key) WHERE l.done),
+avg_res AS (
+  SELECT a.upload_id, a.mode, count(r.upload_id) AS n_tickets,
+    round_even(sum(round_even(r.resolution_days * 100, 0)) / count(r.upload_id) / 100 * 100, 0) / 100 AS avg_resolution_days
+  FROM accepted a LEFT JOIN (SELECT upload_id, resolution_days FROM rts UNION ALL SELECT upload_id, resolution_days FROM rtk) r
+    USING (upload_id) GROUP BY a.upload_id, a.mode),
+unplanned_counts AS (
+  SELECT e.upload_id, count(DISTINCT e.issue_key) AS unplanned FROM end_rows e WHERE NOT EXISTS
+    (SELECT 1 FROM start_rows s WHERE s.upload_id = e.upload_id AND s.issue_key = e.issue_key) GROUP BY e.upload_id),
+no_worklog_counts AS (
+  SELECT e.upload_id, count(DISTINCT e.issue_key) AS no_worklog FROM end_rows e WHERE NOT EXISTS
+    (SELECT 1 FROM worklogs w WHERE w.upload_id = e.upload_id AND w.issue_key = e.issue_key) GROUP BY e.upload_id),
+logged AS (SELECT upload_id, sum(hours) AS h FROM worklogs GROUP BY upload_id),
+summary AS (
+  SELECT a.upload_id, a.mode, a.capacity_days, a.capacity_hours,
+    round_even(coalesce(l.h, 0.0) * 100, 0) / 100 AS logged_hours,
+    round_even(coalesce(l.h, 0.0) / 8 * 100, 0) / 100 AS logged_days,
+    round_even(coalesce(l.h, 0.0) / a.capacity_hours * 100 * 100, 0) / 100 AS utilization_pct,
+    t.throughput, t.wip, t.no_estimate,
+    CASE WHEN a.mode = 'scrum' THEN coalesce(n.no_worklog, 0) ELSE 0 END AS no_worklog,
+    CASE WHEN a.mode = 'scrum' THEN coalesce(u.unplanned, 0) END AS unplanned,
+    CASE WHEN a.mode = 'scrum' AND t.throughput > 0
+      THEN round_even(coalesce(u.unplanned, 0) / t.throughput * 100 * 100, 0) / 100 END AS support_load_pct,
+    r.avg_resolution_days
+  FROM accepted a LEFT JOIN logged l USING (upload_id) JOIN ticket_counts t USING (upload_id)
+  LEFT JOIN no_worklog_counts n USING (upload_id) LEFT JOIN unplanned_counts u USING (upload_id)
+  JOIN avg_res r USING (upload_id))
+"""
+
+
+def _s(body: str) -> str:
+    return CANONICAL_CTES + _RESOLUTION_CTES + body
+
+
+AVG_RESOLUTION_TIME_SQL = _s("SELECT upload_id, mode, n_tickets, avg_resolution_days FROM avg_res")
+SUPPORT_LOAD_SQL = _s("SELECT upload_id, mode, support_load_pct FROM summary")
+KPI_SUMMARY_SQL = _s("SELECT * FROM summary")
+KPI_SUMMARY_LONG_SQL = _s(
+    "SELECT upload_id, CAST(o AS INTEGER) AS ordinal, kpi, value FROM summary, LATERAL (VALUES "
+    + ", ".join(f"({i + 1}, '{k}', CAST({k} AS DOUBLE))" for i, k in enumerate(config.SUMMARY_KPIS))
+    + ") v(o, kpi, value)"
+)
+RESOLUTION_TIME_BY_PRIORITY_SQL = _s(
+    "SELECT project, priority, count(*) AS n, "
+    "round_even(sum(round_even(resolution_days * 100, 0)) / count(*) / 100 * 100, 0) / 100 AS avg_days, "
+    "max(resolution_days) AS max_days FROM rts GROUP BY project, priority"
+)
+TEAM_MONTHLY_KPIS_SQL = _s(
+    "SELECT a.team, CAST(date_trunc('month', a.uploaded_at) AS DATE) AS month, count(*) AS n_reports, "
+    "sum(s.logged_hours) AS logged_hours, sum(s.capacity_hours) AS capacity_hours, "
+    "round_even(sum(s.logged_hours) / sum(s.capacity_hours) * 100 * 100, 0) / 100 AS utilization_pct, "
+    "CAST(sum(s.throughput) AS BIGINT) AS throughput, CAST(sum(s.wip) AS BIGINT) AS wip, "
+    "CAST(sum(s.unplanned) AS BIGINT) AS unplanned "
+    "FROM summary s JOIN accepted a USING (upload_id) GROUP BY 1, 2"
+)
+REUPLOAD_CHANGES_SQL = _s(
+    """SELECT * FROM (
+      SELECT s.upload_id,
+        lag(s.upload_id) OVER w AS prev_upload_id, a.team, a.file_name,
+        s.logged_hours - lag(s.logged_hours) OVER w AS d_logged_hours,
+        s.throughput - lag(s.throughput) OVER w AS d_throughput,
+        s.wip - lag(s.wip) OVER w AS d_wip
+      FROM summary s JOIN accepted a USING (upload_id)
+      WINDOW w AS (PARTITION BY a.team, a.file_name ORDER BY a.uploaded_at, s.upload_id))
+    WHERE prev_upload_id IS NOT NULL"""
+)
+REMOVED_FROM_SPRINT_SQL = _q(
+    """SELECT a.upload_id, count(DISTINCT s.issue_key) AS planned,
+      count(DISTINCT s.issue_key) FILTER (WHERE NOT EXISTS
+        (SELECT 1 FROM end_rows e WHERE e.upload_id = s.upload_id AND e.issue_key = s.issue_key)) AS removed
+    FROM accepted a LEFT JOIN start_rows s USING (upload_id) WHERE a.mode = 'scrum' GROUP BY a.upload_id"""
+)
+CARRYOVER_TICKETS_SQL = _q(
+    """SELECT a.team, e.issue_key, count(DISTINCT e.upload_id) AS n_sprints,
+      min(a.uploaded_at) AS first_seen, max(a.uploaded_at) AS last_seen
+    FROM (SELECT DISTINCT upload_id, issue_key FROM end_rows WHERE NOT done) e JOIN accepted a USING (upload_id)
+    GROUP BY a.team, e.issue_key HAVING count(DISTINCT e.upload_id) >= 2"""
+)
+ESTIMATE_VS_LOGGED_SQL = _q(
+    """, firsts AS (
+      SELECT upload_id, issue_key, arg_min(original_estimate, row_no) AS est FROM end_rows GROUP BY upload_id, issue_key),
+    logged AS (SELECT upload_id, issue_key, sum(hours) AS h FROM worklogs GROUP BY upload_id, issue_key)
+    SELECT f.upload_id, f.issue_key, f.est / 3600 AS estimate_hours, coalesce(l.h, 0.0) AS logged_hours,
+      CASE WHEN f.est / 3600 <> 0 THEN coalesce(l.h, 0.0) / (f.est / 3600) END AS ratio
+    FROM firsts f LEFT JOIN logged l USING (upload_id, issue_key)"""
+)
+TICKET_HOURS_CONCENTRATION_SQL = _q(
+    """, per_key AS (SELECT upload_id, issue_key, sum(hours) AS h FROM worklogs GROUP BY upload_id, issue_key)
+    SELECT upload_id, arg_min(issue_key, (-h, issue_key)) AS top_key, max(h) AS top_hours, sum(h) AS total_hours,
+      CASE WHEN sum(h) > 0 THEN round_even(max(h) / sum(h) * 100 * 100, 0) / 100 END AS top_share_pct
+    FROM per_key GROUP BY upload_id"""
+)
+PROJECT_HOURS_BY_MONTH_SQL = _q(
+    """SELECT w.project, CAST(date_trunc('month', w.work_date) AS DATE) AS month, sum(w.hours) AS hours,
+      count(*) AS n_entries, count(DISTINCT w.user_name) AS n_people, count(DISTINCT a.team) AS n_teams
+    FROM worklogs w JOIN accepted a USING (upload_id)
+    WHERE w.project IS NOT NULL AND w.work_date IS NOT NULL GROUP BY 1, 2"""
+)
+PERSON_WEEKLY_HOURS_SQL = _q(
+    """SELECT w.user_name, CAST(date_trunc('week', w.work_date) AS DATE) AS week, sum(w.hours) AS hours,
+      count(*) AS n_entries, count(DISTINCT a.team) AS n_teams
+    FROM worklogs w JOIN accepted a USING (upload_id)
+    WHERE w.user_name IS NOT NULL AND w.work_date IS NOT NULL GROUP BY 1, 2"""
+)
+EFFORT_ROLLUP_SQL = _q(
+    """SELECT CASE grouping(a.team, w.project, CAST(date_trunc('month', w.work_date) AS DATE))
+        WHEN 0 THEN 'team_project_month' WHEN 1 THEN 'team_project' WHEN 3 THEN 'team' ELSE 'total' END AS level,
+      a.team, w.project, CAST(date_trunc('month', w.work_date) AS DATE) AS month, sum(w.hours) AS hours, count(*) AS n_entries
+    FROM worklogs w JOIN accepted a USING (upload_id)
+    WHERE w.project IS NOT NULL AND w.work_date IS NOT NULL
+    GROUP BY ROLLUP (a.team, w.project, CAST(date_trunc('month', w.work_date) AS DATE))"""
+)
+TOP_TICKETS_BY_HOURS_SQL = _q(
+    """SELECT CAST(row_number() OVER (ORDER BY hours DESC, issue_key) AS INTEGER) AS rank, * FROM (
+      SELECT issue_key, sum(hours) AS hours, count(DISTINCT upload_id) AS n_uploads, count(DISTINCT user_name) AS n_people
+      FROM worklogs GROUP BY issue_key ORDER BY hours DESC, issue_key LIMIT 10)"""
+)
+_PEOPLE = """, people AS (SELECT DISTINCT upload_id, user_name FROM (
+      SELECT upload_id, user_name FROM worklogs UNION ALL SELECT upload_id, assignee FROM end_rows)
+      WHERE user_name IS NOT NULL AND lower(user_name) <> 'nan')"""
+USER_RESOLVED_SCRUM_SQL = _q(
+    _PEOPLE
+    + """ SELECT p.upload_id, p.user_name, count(e.upload_id) AS resolved_count
+    FROM people p JOIN accepted a ON a.upload_id = p.upload_id AND a.mode = 'scrum'
+    LEFT JOIN end_rows e ON e.upload_id = p.upload_id AND e.assignee = p.user_name AND e.has_resolved AND e.resolved_raw IS NOT NULL
+    GROUP BY p.upload_id, p.user_name"""
+)
+USER_HOURS_BY_PROJECT_SQL = _q(
+    """, per AS (
+      SELECT upload_id, user_name, project, round_even(sum(hours) * 100, 0) / 100 AS hours FROM worklogs
+      WHERE project IS NOT NULL AND user_name IS NOT NULL AND lower(user_name) <> 'nan' GROUP BY 1, 2, 3)
+    SELECT upload_id, user_name, project, hours, round_even(hours / 8 * 100, 0) / 100 AS days,
+      CASE WHEN sum(hours) OVER w > 0 THEN round_even(hours / sum(hours) OVER w * 100 * 10, 0) / 10 ELSE 0.0 END AS pct,
+      CAST(row_number() OVER (PARTITION BY upload_id, user_name ORDER BY hours DESC, project) AS INTEGER) AS ordinal
+    FROM per WINDOW w AS (PARTITION BY upload_id, user_name)"""
+)
+USER_ISSUE_TYPES_SCRUM_SQL = _q(
+    """SELECT upload_id, assignee AS user_name, issue_type, count(*) AS n,
+      CAST(row_number() OVER (PARTITION BY upload_id, assignee ORDER BY count(*) DESC, issue_type) AS INTEGER) AS ordinal
+    FROM end_rows WHERE has_resolved AND resolved_raw IS NOT NULL AND issue_type IS NOT NULL
+      AND assignee IS NOT NULL AND lower(assignee) <> 'nan'
+    GROUP BY upload_id, assignee, issue_type"""
+)
+_TOUCHED = """, touched AS (
+      SELECT DISTINCT w.upload_id, w.user_name, l.issue_key, l.done, l.issue_type
+      FROM worklogs w JOIN latest_state l USING (upload_id, issue_key)
+      WHERE w.user_name IS NOT NULL AND lower(w.user_name) <> 'nan')"""
+USER_RESOLVED_KANBAN_SQL = _q(
+    _PEOPLE
+    + _TOUCHED
+    + """ SELECT p.upload_id, p.user_name, count(t.issue_key) FILTER (WHERE t.done) AS resolved_count
+    FROM people p JOIN accepted a ON a.upload_id = p.upload_id AND a.mode = 'kanban'
+    LEFT JOIN touched t ON t.upload_id = p.upload_id AND t.user_name = p.user_name
+    GROUP BY p.upload_id, p.user_name"""
+)
+USER_ISSUE_TYPES_KANBAN_SQL = _q(
+    _TOUCHED
+    + """ SELECT upload_id, user_name, issue_type, count(*) AS n,
+      CAST(row_number() OVER (PARTITION BY upload_id, user_name ORDER BY count(*) DESC, issue_type) AS INTEGER) AS ordinal
+    FROM touched WHERE issue_type IS NOT NULL GROUP BY upload_id, user_name, issue_type"""
+)
+PEOPLE_ACROSS_TEAMS_SQL = _q(
+    """, per AS (SELECT w.user_name, a.team, sum(w.hours) AS h FROM worklogs w JOIN accepted a USING (upload_id)
+      WHERE w.user_name IS NOT NULL GROUP BY 1, 2)
+    SELECT user_name, count(*) AS n_teams, sum(h) AS hours, arg_min(team, (-h, team)) AS main_team,
+      CASE WHEN sum(h) > 0 THEN round_even(max(h) / sum(h) * 100 * 100, 0) / 100 END AS main_share_pct
+    FROM per GROUP BY user_name HAVING count(*) >= 2"""
+)
+TEAM_HOURS_REGRESSION_SQL = _s(
+    """, points AS (SELECT a.team, s.capacity_hours AS x, s.logged_hours AS y FROM summary s JOIN accepted a USING (upload_id))
+    SELECT team, count(*) AS n,
+      CASE WHEN count(*) >= 2 AND min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+      CASE WHEN count(*) >= 2 AND min(x) < max(x) THEN regr_intercept(y, x) END AS intercept,
+      CASE WHEN count(*) >= 2 AND min(x) < max(x) AND min(y) < max(y) THEN regr_r2(y, x) END AS r2
+    FROM points GROUP BY team"""
+)
+WORKLOG_HOURS_OUTLIERS_SQL = _q(
+    """, med AS (SELECT user_name, quantile_cont(hours, 0.5) AS m FROM worklogs WHERE user_name IS NOT NULL GROUP BY 1),
+    dev AS (SELECT w.upload_id, w.row_no, w.user_name, w.hours, m.m, abs(w.hours - m.m) AS d
+      FROM worklogs w JOIN med m USING (user_name)),
+    mad AS (SELECT user_name, quantile_cont(d, 0.5) AS mad FROM dev GROUP BY 1)
+    SELECT upload_id, row_no, user_name, hours, m AS median_hours, d / mad AS score
+    FROM dev JOIN mad USING (user_name) WHERE mad > 0 AND d > 5 * mad"""
+)
