@@ -7,26 +7,27 @@ from pyspark.sql import functions as F
 
 from sprintlens import config
 
-_STRIP = f"^{config.WHITESPACE_CLASS}+|{config.WHITESPACE_CLASS}+$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_text(c: Column | str) -> Column:
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(config.WHITESPACE_CHARS))
+
+
 def clean_text(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; keep case; empty -> null.
 
     Spark's ``trim`` only removes ASCII spaces, while exports carry tabs,
     line breaks and no-break spaces around keys and names.
     """
-    stripped = F.regexp_replace(_col(c), _STRIP, "")
-    return F.nullif(stripped, F.lit(""))
+    return F.nullif(strip_text(c), F.lit(""))
 
 
 def label_text(c: Column | str) -> Column:
     """A sheet or header label: no-break spaces become spaces, then trimmed."""
-    return F.regexp_replace(F.regexp_replace(_col(c), config.NBSP, " "), _STRIP, "")
+    return strip_text(F.replace(_col(c), F.lit(config.NBSP), F.lit(" ")))
 
 
 def lower_label(c: Column | str) -> Column:
@@ -40,7 +41,7 @@ def to_number_or_null(c: Column | str) -> Column:
     ``try_cast`` alone would accept '1d' and 'NaN', so the text must first
     consist of digits, signs, dots and exponents only.
     """
-    text = F.regexp_replace(_col(c), _STRIP, "")
+    text = strip_text(c)
     value = F.when(text.rlike(config.NUMBER_PATTERN), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
@@ -56,7 +57,7 @@ def to_datetime(c: Column | str) -> Column:
     The result carries no time zone (``timestamp_ntz``). Parsing goes through
     the session time zone, which should be UTC so wall-clock values survive.
     """
-    text = F.regexp_replace(_col(c), _STRIP, "")
+    text = strip_text(c)
     parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in config.DATETIME_PATTERNS])
     return parsed.cast("timestamp_ntz")
 

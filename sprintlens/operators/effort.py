@@ -18,7 +18,7 @@ from sprintlens.plans.dataset import ReportData
 
 def logged_hours(data: ReportData) -> DataFrame:
     """Sum of hours per upload over every canonical worklog row."""
-    return data.worklogs.groupBy("upload_id").agg(F.sum("hours").alias("logged_hours"))
+    return data.ticket_hours.groupBy("upload_id").agg(F.sum("hours").alias("logged_hours"))
 
 
 def capacity_utilization(data: ReportData) -> DataFrame:
@@ -36,7 +36,7 @@ def capacity_utilization(data: ReportData) -> DataFrame:
 def time_per_project(data: ReportData) -> DataFrame:
     """Hours, days and share of the upload total per project (rows without a project dropped)."""
     per_project = (
-        data.worklogs.where(F.col("project").isNotNull())
+        data.ticket_hours.where(F.col("project").isNotNull())
         .groupBy("upload_id", "project")
         .agg(round_even(F.sum("hours")).alias("hours"))
     )
@@ -69,10 +69,9 @@ def time_per_project_priority(data: ReportData) -> DataFrame:
     """
     end = data.end_issues.where(F.col("has_priority"))
     key_hours = (
-        data.worklogs.where(F.col("project").isNotNull())
+        data.ticket_hours.where(F.col("project").isNotNull())
         .join(end.select("upload_id").distinct(), "upload_id", "left_semi")
-        .groupBy("upload_id", "issue_key", "project")
-        .agg(F.sum("hours").alias("key_hours"))
+        .select("upload_id", "issue_key", "project", F.col("hours").alias("key_hours"))
     )
     priorities = end.select("upload_id", "issue_key", "priority")
     paired = key_hours.join(priorities, ["upload_id", "issue_key"], "left").withColumn(
@@ -96,7 +95,7 @@ def time_per_project_priority(data: ReportData) -> DataFrame:
 
 def ticket_hours_concentration(data: ReportData) -> DataFrame:
     """Share of each upload's logged time that went to its busiest ticket."""
-    per_key = data.worklogs.groupBy("upload_id", "issue_key").agg(F.sum("hours").alias("h"))
+    per_key = data.ticket_hours.select("upload_id", "issue_key", F.col("hours").alias("h"))
     return (
         per_key.groupBy("upload_id")
         .agg(
@@ -193,15 +192,26 @@ def future_dated_worklogs(data: ReportData) -> DataFrame:
 
 
 def duplicate_worklogs(worklog_entries: DataFrame) -> DataFrame:
-    """Worklog ids that occur in more than one row, over all raw rows."""
-    copies = worklog_entries.groupBy(*worklog_entries.columns).agg(F.count("*").alias("copies"))
-    return (
-        copies.groupBy("worklog_id")
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count_distinct("upload_id").alias("n_uploads"),
-            (F.sum("copies") - F.count("*")).alias("n_exact_copies"),
-        )
+    """Worklog ids that occur in more than one row, over all raw rows.
+
+    Ids are counted first (a small, map-side combined shuffle of ids only);
+    whole rows are compared only for the few repeated ids, so the long
+    description text never crosses the network for the other rows.
+    """
+    repeated = (
+        worklog_entries.groupBy("worklog_id")
+        .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
-        .select("worklog_id", F.col("n_rows").cast("bigint"), "n_uploads", F.col("n_exact_copies").cast("bigint"))
+    )
+    rows = worklog_entries.join(repeated.select("worklog_id"), "worklog_id", "left_semi")
+    copies = rows.groupBy(*worklog_entries.columns).agg(F.count("*").alias("copies"))
+    per_id = copies.groupBy("worklog_id").agg(
+        F.count_distinct("upload_id").alias("n_uploads"),
+        F.count("*").alias("n_distinct"),
+    )
+    return repeated.join(per_id, "worklog_id").select(
+        "worklog_id",
+        F.col("n_rows").cast("bigint"),
+        "n_uploads",
+        (F.col("n_rows") - F.col("n_distinct")).cast("bigint").alias("n_exact_copies"),
     )

@@ -243,7 +243,7 @@ CARRYOVER_TICKETS_SQL = _q(
 )
 ESTIMATE_VS_LOGGED_SQL = _q(
     """, firsts AS (
-      SELECT upload_id, issue_key, arg_min(original_estimate, row_no) AS est FROM end_rows GROUP BY upload_id, issue_key),
+      SELECT upload_id, issue_key, arg_min_null(original_estimate, row_no) AS est FROM end_rows GROUP BY upload_id, issue_key),
     logged AS (SELECT upload_id, issue_key, sum(hours) AS h FROM worklogs GROUP BY upload_id, issue_key)
     SELECT f.upload_id, f.issue_key, f.est / 3600 AS estimate_hours, coalesce(l.h, 0.0) AS logged_hours,
       CASE WHEN f.est / 3600 <> 0 THEN coalesce(l.h, 0.0) / (f.est / 3600) END AS ratio

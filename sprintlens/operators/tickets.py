@@ -100,7 +100,7 @@ def unplanned(data: ReportData) -> DataFrame:
 
 def no_worklog_tickets(data: ReportData) -> DataFrame:
     """End rows of Scrum uploads whose key has no worklog row in the same upload."""
-    logged = _distinct_keys(data.worklogs)
+    logged = data.ticket_hours.select("upload_id", "issue_key")
     return data.end_issues.join(logged, ["upload_id", "issue_key"], "left_anti").select(*DETAIL_COLUMNS)
 
 
@@ -146,7 +146,7 @@ def estimate_vs_logged(data: ReportData) -> DataFrame:
     first_row = data.end_issues.groupBy("upload_id", "issue_key").agg(
         F.min_by("original_estimate", "row_no").alias("estimate_seconds")
     )
-    logged = data.worklogs.groupBy("upload_id", "issue_key").agg(F.sum("hours").alias("logged_hours"))
+    logged = data.ticket_hours.select("upload_id", "issue_key", F.col("hours").alias("logged_hours"))
     estimate = F.col("estimate_seconds") / F.lit(3600.0)
     return first_row.join(logged, ["upload_id", "issue_key"], "left").select(
         "upload_id",

@@ -20,11 +20,14 @@ from sprintlens.store.paths import checkpoint_root
 class ReportData:
     """Discovery results and canonical tables of a set of uploads.
 
-    With ``materialize`` (the default) the per-upload classification is
-    checkpointed to the session's checkpoint folder the first time it is
-    needed. It is small (one row per upload) but depends on the whole layout
-    discovery, and every metric joins it several times; cutting the lineage
-    once keeps each metric's plan to a scan, a join and its aggregation.
+    With ``materialize`` (the default) four small, much-reused results are
+    checkpointed to the session's checkpoint folder the first time they are
+    needed: the per-upload classification (one row per upload, but it depends
+    on the whole layout discovery), the canonical End tickets, the per-ticket
+    worklog sums and the latest Kanban ticket states (all at ticket grain,
+    far smaller than the worklogs). A metric such as the KPI summary reads each of them several
+    times; materialising them once replaces repeated worklog scans with reads
+    of ticket-grain tables, and keeps every plan short.
     """
 
     def __init__(self, tables: ExportTables, materialize: bool = True):
@@ -76,10 +79,13 @@ class ReportData:
         classified = discovery.classify_uploads(self.uploads_with_roles, self.detect_key_column).join(
             flags, "upload_id", "left"
         )
-        if self.materialize:
-            checkpoint_root(self.spark)
-            classified = classified.checkpoint(eager=True)
-        return classified
+        return self._pin(classified)
+
+    def _pin(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -115,10 +121,28 @@ class ReportData:
     def worklogs(self) -> DataFrame:
         return canonical.canonical_worklogs(self.tables.worklog_entries, self.accepted)
 
+    @cached_property
+    def ticket_hours(self) -> DataFrame:
+        """Worklogs summed per ticket: (upload_id, issue_key, project, hours,
+        n_entries, first_work_date, last_work_date), dates over dated entries.
+
+        Most measures need worklogs only at ticket grain; they all read this one
+        aggregate, which Spark computes once per query (map-side combined, then
+        checkpointed when ``materialize`` is on).
+        """
+        return self._pin(
+            self.worklogs.groupBy("upload_id", "issue_key", "project").agg(
+                F.sum("hours").alias("hours"),
+                F.count("*").alias("n_entries"),
+                F.min("work_date").alias("first_work_date"),
+                F.max("work_date").alias("last_work_date"),
+            )
+        )
+
     @cached_property
     def end_issues(self) -> DataFrame:
         flags = self.uploads.select("upload_id", *canonical.END_FLAGS)
-        return canonical.canonical_end_issues(self.tables.end_issues, self.scrum, flags)
+        return self._pin(canonical.canonical_end_issues(self.tables.end_issues, self.scrum, flags))
 
     @cached_property
     def start_issues(self) -> DataFrame:
@@ -126,7 +150,7 @@ class ReportData:
 
     @cached_property
     def latest_ticket_state(self) -> DataFrame:
-        return canonical.latest_ticket_state(self.worklogs, self.kanban)
+        return self._pin(canonical.latest_ticket_state(self.worklogs, self.kanban))
 
     @cached_property
     def tickets(self) -> DataFrame:

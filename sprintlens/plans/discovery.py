@@ -35,7 +35,7 @@ def _role_tier(name: Column, norm: Column, canonical: str, keywords: tuple[str,
     return (
         F.when(name == F.lit(canonical), 1)
         .when(norm == F.lit(target), 2)
-        .when(F.regexp_replace(norm, " ", "") == F.lit(target.replace(" ", "")), 3)
+        .when(F.replace(norm, F.lit(" "), F.lit("")) == F.lit(target.replace(" ", "")), 3)
         .when(has_keyword & ~has_excluded, 4)
     )
 
