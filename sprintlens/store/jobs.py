@@ -113,7 +113,7 @@ def report_document_export(spark: SparkSession, base_dir: str, store_root: str |
     store = _store(spark, "documents", base_dir, store_root)
     data = ReportData.read(spark, base_dir)
     store.save_documents(data, summary.kpi_summary(data))
-    docs = read_dataset(spark, store.path("documents"))
+    docs = store.dataset("documents")
     return docs.join(data.accepted.select("upload_id"), "upload_id", "left_semi").select("upload_id", "document")
 
 
@@ -172,7 +172,7 @@ def drop_reports(
     store = _store(spark, "dropped", base_dir, store_root)
     kpi_report_job(spark, base_dir, store.root)
     if upload_ids is None:
-        saved = read_dataset(spark, store.path("summary"))
+        saved = store.dataset("summary")
         first = saved.agg(F.min(PART).alias(PART))
         upload_ids = saved.join(first, PART, "left_semi").select("upload_id")
     store.drop(upload_ids)
@@ -205,7 +205,11 @@ def kpi_summary_upsert(
     for month in months[:batches] if batches is not None else months:
         batch_ids = pending().where(F.col(PART) == month).select("upload_id").checkpoint(eager=True)
         data = ReportData(tables.restrict(batch_ids))
-        fresh = summary.kpi_summary(data).withColumn(PART, F.lit(month))
+        fresh = (
+            summary.kpi_summary(data)
+            .withColumn(PART, F.lit(month))
+            .withColumn("saved_at", F.lit(store.saved_at).cast("timestamp_ntz"))
+        )
         current = read_dataset(spark, store.path("summary"))
         if current is not None:
             kept = current.where(F.col(PART) == month).join(fresh.select("upload_id"), "upload_id", "left_anti")

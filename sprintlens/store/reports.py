@@ -9,11 +9,14 @@ in):
     <store>/sections/<name>/  detail rows of each report section, as text
     <store>/people/           one row per person and report
     <store>/documents/        one JSON document per report
-    <store>/history/          one entry per report and run (append-only)
+    <store>/history/          one entry per report and run
+
+    <store>/dropped/          tombstones of dropped reports (append-only)
 
 Writes use dynamic partition overwrite, so a rerun over the same uploads
 replaces their rows instead of adding copies, and a lost executor only
-retries tasks: nothing becomes visible before the job commits.
+retries tasks: nothing becomes visible before the job commits. Nothing is
+ever deleted by hand: drops are tombstones that readers apply.
 """
 
 from __future__ import annotations
@@ -130,39 +133,78 @@ def _resolution_union(rts: DataFrame, rtk: DataFrame) -> DataFrame:
 
 
 class ReportStore:
-    """A folder of saved reports (see the module docstring for its layout)."""
+    """A folder of saved reports (see the module docstring for its layout).
+
+    Saving merges by upload: the months a save touches are rewritten with the
+    saved uploads' new rows plus every other upload's rows, so reports saved
+    by other runs survive. Dropping appends tombstones (upload_id,
+    dropped_at) instead of deleting files; readers hide rows saved before
+    their upload's latest tombstone, and the next save of a month compacts
+    them away. A report saved again after a drop is visible again.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.saved_at = datetime.now(timezone.utc).replace(tzinfo=None)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    # --- visibility ----------------------------------------------------
+    def _tombstones(self) -> DataFrame | None:
+        return read_dataset(self.spark, self.path("dropped"))
+
+    def visible(self, df: DataFrame) -> DataFrame:
+        """Rows not hidden by a later drop of their upload."""
+        tombs = self._tombstones()
+        if tombs is None:
+            return df
+        latest = tombs.groupBy("upload_id").agg(F.max("dropped_at").alias("dropped_at"))
+        cond = (df["upload_id"] == latest["upload_id"]) & (latest["dropped_at"] >= df["saved_at"])
+        return df.join(latest, cond, "left_anti")
+
     # --- writing -------------------------------------------------------
+    def _merge(self, rows: DataFrame, name: str) -> None:
+        """Save rows (keyed by upload_id, with report_month) into a dataset, merging by upload."""
+        ensure_checkpoint_dir(self.spark)
+        path = self.path(name)
+        rows = rows.withColumn("saved_at", F.lit(self.saved_at).cast("timestamp_ntz"))
+        existing = read_dataset(self.spark, path)
+        if existing is not None:
+            months = rows.select(PART).distinct()
+            others = (
+                self.visible(existing)
+                .join(months, PART, "left_semi")
+                .join(rows.select("upload_id").distinct(), "upload_id", "left_anti")
+            )
+            rows = others.select(*rows.columns).unionByName(rows)
+        # Materialise before replacing the month folders the rows were read from.
+        _write(rows.checkpoint(eager=True), path)
+
     def save_summary(self, data: ReportData, summary_df: DataFrame) -> None:
-        _write(with_report_month(summary_df, data), self.path("summary"))
+        self._merge(with_report_month(summary_df, data), "summary")
 
     def save_sections(self, data: ReportData, summary_df: DataFrame) -> None:
         for name, frame in section_frames(data, summary_df).items():
-            _write(with_report_month(frame, data), self.path("sections", name))
+            self._merge(with_report_month(frame, data), f"sections/{name}")
 
     def save_people(self, data: ReportData) -> None:
-        _write(with_report_month(users.user_kpis(data), data), self.path("people"))
+        self._merge(with_report_month(users.user_kpis(data), data), "people")
 
     def save_documents(self, data: ReportData, summary_df: DataFrame) -> None:
-        _write(with_report_month(report_documents(data, summary_df), data), self.path("documents"))
+        self._merge(with_report_month(report_documents(data, summary_df), data), "documents")
 
     def append_history(self, data: ReportData, run_id: str) -> None:
         """One history entry per report for this run; rerunning a run replaces its entries."""
-        created = datetime.now(timezone.utc).replace(tzinfo=None)
         entries = data.accepted.select(
             F.lit(run_id).alias("run_id"),
             "upload_id",
             "file_name",
             "uploaded_at",
             "capacity_days",
-            F.lit(created).cast("timestamp_ntz").alias("created_at"),
+            F.lit(self.saved_at).cast("timestamp_ntz").alias("created_at"),
+            F.lit(self.saved_at).cast("timestamp_ntz").alias("saved_at"),
             _month_of("uploaded_at").alias(PART),
         )
         (
@@ -173,55 +215,34 @@ class ReportStore:
         )
 
     # --- reading -------------------------------------------------------
+    def dataset(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """A saved dataset with dropped reports hidden, or None when never written."""
+        df = read_dataset(self.spark, self.path(name), schema)
+        return None if df is None else self.visible(df)
+
     def summary(self) -> DataFrame:
-        df = read_dataset(self.spark, self.path("summary"))
+        df = self.dataset("summary")
         if df is None:
             return self.spark.createDataFrame([], summary.SUMMARY_SCHEMA)
         return df.select(*summary.SUMMARY_COLUMNS)
 
     def section(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """A saved section; with a schema, a section written with no rows reads as empty."""
-        return read_dataset(self.spark, self.path("sections", name), schema)
+        if schema is not None and "saved_at" not in schema.fieldNames():
+            schema = T.StructType(schema.fields + [T.StructField("saved_at", T.TimestampNTZType())])
+        return self.dataset(f"sections/{name}", schema)
 
     def history(self) -> DataFrame | None:
-        return read_dataset(self.spark, self.path("history"))
+        return self.dataset("history")
 
     # --- dropping ------------------------------------------------------
     def drop(self, upload_ids: DataFrame) -> None:
-        """Remove the given reports from every dataset, rewriting only their months."""
-        ensure_checkpoint_dir(self.spark)
-        # The ids may be derived from the datasets about to be rewritten: pin them first.
-        ids = upload_ids.select(F.col("upload_id").cast("bigint")).distinct().checkpoint(eager=True)
-        datasets = ["summary", "people", "documents", "history"] + [f"sections/{s}" for s in SECTIONS]
-        for name in datasets:
-            df = read_dataset(self.spark, self.path(name))
-            if df is None:
-                continue
-            months = df.join(ids, "upload_id", "left_semi").select(PART).distinct()
-            # Rows of the affected months that stay; checkpoint so the rewrite
-            # does not read the files it replaces.
-            kept = df.join(months, PART, "left_semi").join(ids, "upload_id", "left_anti").checkpoint(eager=True)
-            affected = [r[PART] for r in months.collect()]
-            if not affected:
-                continue
-            writer = kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            if name == "history":
-                writer = writer.partitionBy(PART, "run_id")
-            else:
-                writer = writer.partitionBy(PART)
-            empty_months = set(affected) - {r[PART] for r in kept.select(PART).distinct().collect()}
-            writer.parquet(self.path(name))
-            for month in empty_months:
-                _remove_partition(self.spark, self.path(name), month)
-
-
-def _remove_partition(spark: SparkSession, path: str, month: str) -> None:
-    """Delete one month folder of a dataset this store wrote (all its rows were dropped)."""
-    jvm = spark.sparkContext._jvm
-    part = jvm.org.apache.hadoop.fs.Path(f"{path}/{PART}={month}")
-    fs = part.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(part):
-        fs.delete(part, True)
+        """Drop the given reports from every dataset by appending tombstones."""
+        stamp = datetime.now(timezone.utc).replace(tzinfo=None)
+        tombs = upload_ids.select(F.col("upload_id").cast("bigint")).distinct().select(
+            "upload_id", F.lit(stamp).cast("timestamp_ntz").alias("dropped_at")
+        )
+        tombs.write.mode("append").parquet(self.path("dropped"))
 
 
 def report_documents(data: ReportData, summary_df: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Saved reports: reruns replace, reads come from storage, drops remove everything."""
+"""Saved reports: reruns replace, reads come from storage, drops hide every output."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sprintlens import queries as q
 from sprintlens.store import jobs
-from sprintlens.store.reports import SECTIONS, ReportStore, read_dataset
+from sprintlens.store.reports import SECTIONS, ReportStore
 from tests.compare import rows_of_spark
 from tests.fixtures import BAD_CAPACITY, KANBAN, SCRUM, write_fixture
 
@@ -31,9 +31,9 @@ def test_report_job_rerun_replaces(spark, folder, expected, tmp_path):
     assert rows_of_spark(saved.summary()) == expected
     history = saved.history()
     assert history.count() == 2 and history.select("upload_id").distinct().count() == 2
-    people = read_dataset(spark, saved.path("people"))
+    people = saved.dataset("people")
     assert people.count() == q.user_kpis(spark, folder).count()
-    docs = read_dataset(spark, saved.path("documents"))
+    docs = saved.dataset("documents")
     assert sorted(r["upload_id"] for r in docs.collect()) == [SCRUM, KANBAN]
 
 
@@ -57,10 +57,24 @@ def test_read_saved_and_drop(spark, folder, expected, tmp_path):
     assert rows_of_spark(remaining) == {k: v for k, v in expected.items() if k[0] != SCRUM}
     saved = ReportStore(spark, store)
     for name in ["people", "documents", "history"] + [f"sections/{s}" for s in SECTIONS]:
-        df = read_dataset(spark, saved.path(name))
+        df = saved.dataset(name)
         if df is not None:
             assert df.where(F.col("upload_id") == SCRUM).count() == 0, name
     assert jobs.read_saved_report(spark, folder, SCRUM, store).count() == 0
+    # Saving the report again brings it back; the other report is untouched.
+    jobs.kpi_report_job(spark, folder, store)
+    assert rows_of_spark(ReportStore(spark, store).summary()) == expected
+
+
+def test_saves_from_other_inputs_survive(spark, folder, expected, tmp_path):
+    """Two input folders saved into one store: each save keeps the other's reports."""
+    store = str(tmp_path / "shared")
+    jobs.kpi_report_job(spark, folder, store)
+    other = write_fixture(spark, str(tmp_path / "other"))
+    ids = spark.createDataFrame([(KANBAN,)], "upload_id bigint")
+    jobs.kpi_report_job(spark, other, store)
+    ReportStore(spark, store).drop(ids)
+    assert rows_of_spark(ReportStore(spark, store).summary()) == {k: v for k, v in expected.items() if k[0] == SCRUM}
 
 
 def test_history_lists_newest_first(spark, folder, tmp_path):
