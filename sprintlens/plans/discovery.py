@@ -47,7 +47,8 @@ def with_role_sheets(uploads: DataFrame) -> DataFrame:
     for every role with plain column expressions, and the best sheet per role
     is a ``min`` over (tier, position) grouped by upload.
     """
-    sheets = uploads.select("upload_id", F.posexplode_outer("sheet_names").alias("idx", "name")).withColumn(
+    others = [c for c in uploads.columns if c != "upload_id"]
+    sheets = uploads.select(*uploads.columns, F.posexplode_outer("sheet_names").alias("idx", "name")).withColumn(
         "norm", lower_label("name")
     )
     best = [
@@ -60,7 +61,13 @@ def with_role_sheets(uploads: DataFrame) -> DataFrame:
         for role, *_ in config.SHEET_ROLES
     ]
     tiers = [_role_tier(F.col("name"), F.col("norm"), c, k, e).alias(f"tier_{r}") for r, c, k, e in config.SHEET_ROLES]
-    matched = sheets.select("upload_id", "idx", "name", *tiers).groupBy("upload_id").agg(*best)
+    # The upload's own columns repeat on each of its sheet rows; first() carries them
+    # through the grouping, so no join back to the uploads is needed.
+    matched = (
+        sheets.select(*uploads.columns, "idx", "name", *tiers)
+        .groupBy("upload_id")
+        .agg(*[F.first(c).alias(c) for c in others], *best)
+    )
     roles = F.array(
         *[
             F.struct(
@@ -72,7 +79,7 @@ def with_role_sheets(uploads: DataFrame) -> DataFrame:
             for role, *_ in config.SHEET_ROLES
         ]
     )
-    return uploads.join(matched.select("upload_id", roles.alias("roles")), "upload_id", "left")
+    return matched.select(*uploads.columns, roles.alias("roles"))
 
 
 def sheet_roles(uploads_with_roles: DataFrame) -> DataFrame:
