@@ -77,8 +77,14 @@ NUMBER_PATTERN = r"^[-+.0-9eE]+$"
 # A capacity must be a plain decimal number; a decimal comma is invalid.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
-# Date-time layouts found in exports, tried in order (no time zone).
+# Date-time layouts found in exports, tried in order (no time zone), each with a
+# loose shape test so the parser only sees text that can be of that layout.
 DATETIME_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "dd/MMM/yy h:mm a", "M/d/yyyy HH:mm")
+DATETIME_SHAPES = (
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$",
+    r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{2} [0-9]{1,2}:[0-9]{2} [AaPp][Mm]$",
+    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$",
+)
 
 # Accepted workbook extensions (compared in lower case).
 WORKBOOK_EXTENSIONS = ("xlsx", "xls")

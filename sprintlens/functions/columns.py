@@ -56,10 +56,15 @@ def to_datetime(c: Column | str) -> Column:
 
     The result carries no time zone (``timestamp_ntz``). Parsing goes through
     the session time zone, which should be UTC so wall-clock values survive.
+    A cheap shape test guards each layout: a failed parse raises inside the
+    JVM, which costs far more than the regex.
     """
     text = strip_text(c)
-    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in config.DATETIME_PATTERNS])
-    return parsed.cast("timestamp_ntz")
+    attempts = [
+        F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(pattern)))
+        for pattern, shape in zip(config.DATETIME_PATTERNS, config.DATETIME_SHAPES)
+    ]
+    return F.coalesce(*attempts).cast("timestamp_ntz")
 
 
 def is_done(c: Column | str) -> Column:
