@@ -61,6 +61,15 @@ FIELD_ALIASES = (
     ("summary", ("Summary", "Issue summary")),
 )
 
+# Optional End-sheet fields whose presence changes the metrics: flag -> field.
+END_FIELD_FLAGS = {
+    "has_resolved": "resolved",
+    "has_resolution": "resolution",
+    "has_status": "status",
+    "has_estimate": "original_estimate",
+    "has_priority": "priority",
+}
+
 # Shape of a ticket key when the key column has to be found by content.
 KEY_PATTERN = r"^[A-Z][A-Z0-9]+-[0-9]+$"
 KEY_SAMPLE_SIZE = 10

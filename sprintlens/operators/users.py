@@ -1,8 +1,9 @@
 """Per-person measures of each upload: hours, resolved tickets, project split
 and issue types, and cross-team people views.
 
-Each measure is one grouped aggregation keyed by (upload_id, person); there
-is no per-person rescan of the worklogs.
+The per-upload measures start from the worklogs summed per person and ticket
+(one pass over the worklogs per report run) and aggregate that further;
+there is no per-person rescan of the worklogs.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ def _person_ok(c: str) -> F.Column:
 
 def user_list(data: ReportData) -> DataFrame:
     """People of each accepted upload: worklog authors and (Scrum) End assignees."""
-    authors = data.worklogs.select("upload_id", "user_name").where(_person_ok("user_name"))
+    authors = data.person_ticket_hours.select("upload_id", "user_name").where(_person_ok("user_name"))
     assignees = data.end_issues.select("upload_id", F.col("assignee").alias("user_name")).where(_person_ok("user_name"))
     return authors.unionByName(assignees).distinct()
 
 
 def user_total_hours(data: ReportData) -> DataFrame:
     """Total hours each person logged per upload (0 for assignees who logged nothing)."""
-    totals = data.worklogs.groupBy("upload_id", "user_name").agg(F.sum("hours").alias("h"))
+    totals = data.person_ticket_hours.groupBy("upload_id", "user_name").agg(F.sum("hours").alias("h"))
     return user_list(data).join(totals, ["upload_id", "user_name"], "left").select(
         "upload_id", "user_name", round_even(F.coalesce(F.col("h"), F.lit(0.0))).alias("total_hours")
     )
@@ -51,7 +52,7 @@ def user_resolved_scrum(data: ReportData) -> DataFrame:
 def user_hours_by_project(data: ReportData) -> DataFrame:
     """Each person's hours per project with shares of their own project time (1 decimal)."""
     per_project = (
-        data.worklogs.where(F.col("project").isNotNull() & _person_ok("user_name"))
+        data.person_ticket_hours.where(F.col("project").isNotNull() & _person_ok("user_name"))
         .groupBy("upload_id", "user_name", "project")
         .agg(round_even(F.sum("hours")).alias("hours"))
     )
@@ -85,7 +86,7 @@ def user_issue_types_scrum(data: ReportData) -> DataFrame:
 def _kanban_touched(data: ReportData) -> DataFrame:
     """Latest Kanban ticket states joined to every person who logged time on them."""
     contributors = (
-        data.worklogs.where(_person_ok("user_name"))
+        data.person_ticket_hours.where(_person_ok("user_name"))
         .join(data.kanban.select("upload_id"), "upload_id", "left_semi")
         .select("upload_id", "issue_key", "user_name")
         .distinct()

@@ -10,16 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintlens import config
 from sprintlens.functions import clean_text, is_done, project_of, to_datetime, to_number, to_number_or_null
 
-END_FLAGS = {
-    "has_resolved": "resolved",
-    "has_resolution": "resolution",
-    "has_status": "status",
-    "has_estimate": "original_estimate",
-    "has_priority": "priority",
-}
-
 
 def canonical_worklogs(worklog_entries: DataFrame, accepted: DataFrame) -> DataFrame:
     """Typed worklog rows of accepted uploads; repeated rows are kept."""
@@ -42,17 +35,9 @@ def canonical_worklogs(worklog_entries: DataFrame, accepted: DataFrame) -> DataF
     )
 
 
-def end_sheet_flags(columns: DataFrame) -> DataFrame:
-    """Per upload, which optional fields the End sheet labels (from resolved columns)."""
-    end = columns.where(F.col("role") == "end")
-    return end.groupBy("upload_id").agg(
-        *[F.bool_or(F.col("field") == field).alias(flag) for flag, field in END_FLAGS.items()]
-    )
-
-
 def canonical_end_issues(end_issues: DataFrame, scrum_accepted: DataFrame, flags: DataFrame) -> DataFrame:
     """Typed End-sheet tickets of accepted Scrum uploads; repeated keys keep every row."""
-    flag_cols = [F.coalesce(F.col(f), F.lit(False)).alias(f) for f in END_FLAGS]
+    flag_cols = [F.coalesce(F.col(f), F.lit(False)).alias(f) for f in config.END_FIELD_FLAGS]
     return (
         end_issues.join(scrum_accepted.select("upload_id"), "upload_id", "left_semi")
         .withColumn("issue_key", clean_text("issue_key"))

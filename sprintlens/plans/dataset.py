@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintlens import config
 from sprintlens.plans import canonical, discovery
 from sprintlens.sources.tables import ExportTables
 from sprintlens.store.paths import checkpoint_root
@@ -23,9 +24,9 @@ class ReportData:
     With ``materialize`` (the default) four small, much-reused results are
     checkpointed to the session's checkpoint folder the first time they are
     needed: the per-upload classification (one row per upload, but it depends
-    on the whole layout discovery), the canonical End tickets, the per-ticket
-    worklog sums and the latest Kanban ticket states (all at ticket grain,
-    far smaller than the worklogs). A metric such as the KPI summary reads each of them several
+    on the whole layout discovery), the canonical End tickets, the worklog sums
+    per ticket and per person and ticket, and the latest Kanban ticket states
+    (all at ticket grain, far smaller than the worklogs). A metric such as the KPI summary reads each of them several
     times; materialising them once replaces repeated worklog scans with reads
     of ticket-grain tables, and keeps every plan short.
     """
@@ -75,11 +76,8 @@ class ReportData:
     def uploads(self) -> DataFrame:
         """Every upload with mode, capacity, rejection reason (null when accepted)
         and the End-sheet field flags."""
-        flags = canonical.end_sheet_flags(self.resolve_columns)
-        classified = discovery.classify_uploads(self.uploads_with_roles, self.detect_key_column).join(
-            flags, "upload_id", "left"
-        )
-        return self._pin(classified)
+        keys = discovery.sheet_keys_and_fields(self.tables, self.sheet_roles, self.role_headers)
+        return self._pin(discovery.classify_uploads(self.uploads_with_roles, keys))
 
     def _pin(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
@@ -139,9 +137,20 @@ class ReportData:
             )
         )
 
+    @cached_property
+    def person_ticket_hours(self) -> DataFrame:
+        """Worklogs summed per person and ticket: (upload_id, user_name, issue_key,
+        project, hours, n_entries). Every per-person measure reads this one
+        aggregate (checkpointed when ``materialize`` is on)."""
+        return self._pin(
+            self.worklogs.groupBy("upload_id", "user_name", "issue_key", "project").agg(
+                F.sum("hours").alias("hours"), F.count("*").alias("n_entries")
+            )
+        )
+
     @cached_property
     def end_issues(self) -> DataFrame:
-        flags = self.uploads.select("upload_id", *canonical.END_FLAGS)
+        flags = self.uploads.select("upload_id", *config.END_FIELD_FLAGS)
         return self._pin(canonical.canonical_end_issues(self.tables.end_issues, self.scrum, flags))
 
     @cached_property

@@ -223,6 +223,12 @@ def detect_key_column(tables: ExportTables, roles: DataFrame, headers: DataFrame
     the leftmost label that names no known field, and it counts when its
     values look like ticket keys.
     """
+    return sheet_keys_and_fields(tables, roles, headers).select("upload_id", "role", "method", "col_idx")
+
+
+def sheet_keys_and_fields(tables: ExportTables, roles: DataFrame, headers: DataFrame) -> DataFrame:
+    """:func:`detect_key_column` plus, per role sheet, which optional End fields
+    it labels (the ``config.END_FIELD_FLAGS`` columns), from one pass over the labels."""
     spark = roles.sparkSession
     roles = roles.where(F.col("sheet_idx").isNotNull()).select("upload_id", "role")
     aliases = F.broadcast(alias_table(spark))
@@ -237,6 +243,7 @@ def detect_key_column(tables: ExportTables, roles: DataFrame, headers: DataFrame
     per_sheet = pairs.groupBy("upload_id", "role").agg(
         F.min(F.when(pairs["field"] == "issue_key", key_choice)).alias("key"),
         F.min(F.when(pairs["alias"].isNull() & (pairs["label"] != ""), pairs["col_idx"])).alias("unknown_idx"),
+        *[F.bool_or(pairs["field"] == field).alias(flag) for flag, field in config.END_FIELD_FLAGS.items()],
     )
     base = roles.join(per_sheet, ["upload_id", "role"], "left").join(
         key_content_stats(tables), ["upload_id", "role"], "left"
@@ -251,6 +258,7 @@ def detect_key_column(tables: ExportTables, roles: DataFrame, headers: DataFrame
         .otherwise(F.lit("none"))
         .alias("method"),
         F.when(label_idx.isNotNull(), label_idx).when(by_content, F.col("unknown_idx")).cast(T.IntegerType()).alias("col_idx"),
+        *[F.coalesce(F.col(flag), F.lit(False)).alias(flag) for flag in config.END_FIELD_FLAGS],
     )
 
 
@@ -262,12 +270,16 @@ def capacity_days(c: Column | str) -> Column:
 
 def classify_uploads(uploads_with_roles: DataFrame, key_columns: DataFrame) -> DataFrame:
     """Every upload with its mode and, when it cannot be reported, the first
-    reason that applies: extension, capacity, no_worklog_sheet, no_key_column."""
+    reason that applies: extension, capacity, no_worklog_sheet, no_key_column.
+
+    ``key_columns`` comes from :func:`sheet_keys_and_fields`; the End sheet's
+    field flags are carried into the result."""
     uploads = uploads_with_roles.select(
         "upload_id", "team", "file_name", "uploaded_at", "capacity_input", *mode_columns(F.col("roles"))
     )
     keys = key_columns.groupBy("upload_id").agg(
-        *[F.max(F.when(F.col("role") == r, F.col("method"))).alias(f"{r}_key") for r in ROLE_TABLE]
+        *[F.max(F.when(F.col("role") == r, F.col("method"))).alias(f"{r}_key") for r in ROLE_TABLE],
+        *[F.bool_or(F.when(F.col("role") == "end", F.col(flag))).alias(flag) for flag in config.END_FIELD_FLAGS],
     )
     ext = F.lower(F.col("file_name")).rlike(r"\.(" + "|".join(config.WORKBOOK_EXTENSIONS) + r")$")
     cap = capacity_days("capacity_input")
@@ -290,4 +302,5 @@ def classify_uploads(uploads_with_roles: DataFrame, key_columns: DataFrame) -> D
         "has_worklog_sheet",
         F.when(reason.isNull(), cap).alias("capacity_days"),
         reason.alias("reason"),
+        *[F.coalesce(F.col(flag), F.lit(False)).alias(flag) for flag in config.END_FIELD_FLAGS],
     )
