@@ -347,3 +347,39 @@ WORKLOG_HOURS_OUTLIERS_SQL = _q(
     SELECT upload_id, row_no, user_name, hours, m AS median_hours, d / mad AS score
     FROM dev JOIN mad USING (user_name) WHERE mad > 0 AND d > 5 * mad"""
 )
+
+# --- saved reports and streams: what they hold once written --------------------
+SAVED_SUMMARY_SQL = KPI_SUMMARY_SQL
+NEWEST_SAVED_REPORT_SQL = _s(
+    "SELECT * FROM summary WHERE upload_id = (SELECT upload_id FROM accepted ORDER BY uploaded_at DESC, upload_id DESC LIMIT 1)"
+)
+SUMMARY_WITHOUT_FIRST_MONTH_SQL = _s(
+    "SELECT s.* FROM summary s JOIN accepted a USING (upload_id) "
+    "WHERE date_trunc('month', a.uploaded_at) > (SELECT min(date_trunc('month', uploaded_at)) FROM accepted)"
+)
+REPORT_HISTORY_SQL = _q(
+    """SELECT CAST(row_number() OVER (ORDER BY uploaded_at DESC, upload_id DESC) AS INTEGER) AS rank,
+      upload_id, file_name, uploaded_at, capacity_days
+    FROM accepted ORDER BY uploaded_at DESC, upload_id DESC LIMIT 5"""
+)
+INGEST_UPLOADS_SQL = _q(
+    """SELECT u.upload_id, CASE WHEN u.reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, u.reason, u.mode,
+      (SELECT count(*) FROM start_rows s WHERE s.upload_id = u.upload_id) AS n_start,
+      (SELECT count(*) FROM end_rows e WHERE e.upload_id = u.upload_id) AS n_end,
+      (SELECT count(*) FROM worklogs w WHERE w.upload_id = u.upload_id) AS n_worklogs
+    FROM uploads u"""
+)
+STREAMED_PROJECT_HOURS_SQL = _q(
+    "SELECT upload_id, project, sum(hours) AS hours, count(*) AS n_entries FROM worklogs "
+    "WHERE project IS NOT NULL GROUP BY upload_id, project"
+)
+STREAMED_DAILY_PERSON_HOURS_SQL = _q(
+    "SELECT user_name, CAST(work_date AS DATE) AS day, sum(hours) AS hours, count(*) AS n_entries FROM worklogs "
+    "WHERE user_name IS NOT NULL AND work_date IS NOT NULL GROUP BY 1, 2"
+)
+CAPACITY_ALERTS_SQL = _q(
+    """SELECT a.upload_id, a.capacity_hours, sum(w.hours) AS logged_hours,
+      round_even(sum(w.hours) / a.capacity_hours * 100 * 100, 0) / 100 AS utilization_pct
+    FROM accepted a JOIN worklogs w USING (upload_id) GROUP BY a.upload_id, a.capacity_hours
+    HAVING sum(w.hours) > a.capacity_hours"""
+)

@@ -31,6 +31,10 @@ def input_tag(base_dir: str) -> str:
     return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+# Version of the saved-output layout; a layout change gets fresh default folders.
+STORE_LAYOUT = "layout2"
+
+
 def default_location(spark: SparkSession, job: str, base_dir: str) -> str:
     """Output folder of ``job`` for the uploads under ``base_dir``, inside the checkpoint folder."""
-    return f"{checkpoint_root(spark)}/sprintlens/{job}/{input_tag(base_dir)}"
+    return f"{checkpoint_root(spark)}/sprintlens/{STORE_LAYOUT}/{job}/{input_tag(base_dir)}"

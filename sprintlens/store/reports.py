@@ -157,6 +157,8 @@ class ReportStore:
 
     def visible(self, df: DataFrame) -> DataFrame:
         """Rows not hidden by a later drop of their upload."""
+        if "saved_at" not in df.columns:
+            df = df.withColumn("saved_at", F.lit(None).cast("timestamp_ntz"))
         tombs = self._tombstones()
         if tombs is None:
             return df
@@ -172,6 +174,7 @@ class ReportStore:
         rows = rows.withColumn("saved_at", F.lit(self.saved_at).cast("timestamp_ntz"))
         existing = read_dataset(self.spark, path)
         if existing is not None:
+            existing = existing.unionByName(rows.limit(0), allowMissingColumns=True)
             months = rows.select(PART).distinct()
             others = (
                 self.visible(existing)
