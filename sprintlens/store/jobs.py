@@ -147,12 +147,14 @@ def read_saved_report(
 ) -> DataFrame:
     """Reload one saved summary from storage without recomputing it.
 
-    The report job for ``base_dir`` saves (or re-saves, replacing) its reports
-    first; the returned row is then read back from the store alone. With no
-    ``upload_id``, the newest report in the history is read.
+    When the store holds no report yet, the report job for ``base_dir`` saves
+    them first; the returned row is always read back from the store alone, so
+    a dropped report reads as no row. With no ``upload_id``, the newest report
+    in the history is read.
     """
     store = _store(spark, "saved", base_dir, store_root)
-    kpi_report_job(spark, base_dir, store.root)
+    if store.history() is None:
+        kpi_report_job(spark, base_dir, store.root)
     if upload_id is None:
         newest = recent_reports(store.history(), 1).select("upload_id").collect()
         if not newest:
