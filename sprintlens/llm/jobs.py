@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from sprintlens.llm.blocks import fit_labeller, main_text
 from sprintlens.llm.decontamination import benchmark_overlaps
 from sprintlens.llm.neighbours import nearest
+from sprintlens.llm.ngram_join import NgramJoin
 from sprintlens.llm.pieces import encode_pieces
+from sprintlens.llm.repeats import without_repeats
 from sprintlens.llm.quality import fit_quality, held_out, score_quality
 from sprintlens.llm.token_blocks import read_token_files, write_token_files
 from sprintlens.llm.unit_dedup import repeated_spans
@@ -56,7 +58,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from those that aren't held out."""
     docs = table(spark, folder, "documents")
-    scores = score_quality(docs, fit_quality(docs, table(spark, folder, "labels")))
+    scores = score_quality(docs, fit_quality(docs, table(spark, folder, "labels")), ["doc_id"])
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -81,3 +83,13 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs, model = table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_pieces(docs, model)
     return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return NgramJoin(n=4, percent=85).components(table(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur elsewhere too."""
+    return without_repeats(table(spark, folder, "documents"))

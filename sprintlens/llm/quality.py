@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sprintlens.llm.words import byte_classes, slices, words
 
@@ -119,8 +120,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, id
     return NearestLabels(shares[order], rows["label"].to_numpy()[order])
 
 
-def score_quality(docs: DataFrame, model: NearestLabels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score) of every row of ``docs``; a higher score makes label 1 likelier.
+def score_quality(docs: DataFrame, model: NearestLabels, keep: list[str], text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` of every row of ``docs`` and its ``score``; a higher one makes label 1 likelier.
 
     A null text counts as empty. Rows are scored each for itself, repeated ones alike.
     """
@@ -128,8 +129,8 @@ def score_quality(docs: DataFrame, model: NearestLabels, id_col: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.score(part) for part in term_shares(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(np.concatenate([*scores, np.zeros(0)]))], names=["id", "score"])
+            scores = [shared.value.score(part) for part in term_shares(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.concatenate([*scores, np.zeros(0)]))], names=[*keep, "score"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(text_col).alias("_text"), *keep)
+    return rows.mapInArrow(score, T.StructType([*rows.schema.fields[1:], T.StructField("score", T.DoubleType())]))
