@@ -1,11 +1,8 @@
 """Connected circles of people who log time on the same tickets.
 
-The graph is kept bipartite (people and tickets) so no pair of people is
-ever materialised: a ticket with a hundred contributors is a hundred edges,
-not ten thousand. Components are found by min-label propagation: every
-ticket takes the smallest label among its people, every person the smallest
-label among their tickets, until nothing changes. Each round's labels are
-checkpointed to the session's checkpoint folder so the lineage stays short.
+No pair of people is ever materialised: each ticket links its people to the one with
+the smallest name, so a ticket with a hundred contributors is a hundred links, not ten
+thousand.
 """
 
 from __future__ import annotations
@@ -13,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintlens.functions.components import connected
 from sprintlens.plans.dataset import ReportData
-from sprintlens.store.paths import checkpoint_root
 
 
 def person_ticket_edges(data: ReportData) -> DataFrame:
@@ -26,30 +23,11 @@ def person_ticket_edges(data: ReportData) -> DataFrame:
     )
 
 
-def connected_people(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_people(edges: DataFrame) -> DataFrame:
     """(user_name, component): component is the smallest name in the person's circle."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("user_name").distinct().withColumn("component", F.col("user_name")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        ticket_labels = edges.join(labels, "user_name").groupBy("ticket").agg(F.min("component").alias("t_label"))
-        fresh = (
-            edges.join(ticket_labels, "ticket")
-            .groupBy("user_name")
-            .agg(F.min("t_label").alias("component"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            fresh.join(labels.withColumnRenamed("component", "old"), "user_name")
-            .where(F.col("component") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = fresh
-        if changed == 0:
-            break
-    return labels
+    first = edges.groupBy("ticket").agg(F.min("user_name").alias("first"))
+    components = connected(edges.join(first, "ticket").select("user_name", "first"))
+    return components.withColumnRenamed("node", "user_name")
 
 
 def collaboration_components(data: ReportData) -> DataFrame:

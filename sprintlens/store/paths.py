@@ -14,14 +14,13 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, a folder under the session's warehouse
-    directory (the shared table storage of a cluster) is used and registered
-    as the checkpoint folder.
+    When the session names none, a fixed folder under its warehouse directory (the
+    shared table storage of a cluster) is used, the same on every call and in every run.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_sprintlens_checkpoints"
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_sprintlens_checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
