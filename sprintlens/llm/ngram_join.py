@@ -9,17 +9,13 @@ global order, rarest first, similar documents share one among their first few. P
 length, positional and suffix filters before their sets are compared, once.
 
 In large groups - many near copies of one text - pairs would grow with the square of the
-group. There, all members are compared with one of them, the hub. Two members that are
-similar, but not both to the hub, must differ from it in a common n-gram: where their
-differences from the hub were disjoint, each would be nearer to the hub than to the other.
-So the group is dealt out again by those differences, into ever smaller groups, and pairs
-within what is linked to the hub need no comparison.
+group. There, all members are first compared with one of them, the hub. What is linked to
+the hub is connected already, so only pairs with a member that isn't are still looked at.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -93,62 +89,49 @@ class NgramJoin:
         )
 
     def compared(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """(a, b, linked, apart) of pairs (a, b): ``apart`` starts the list of n-grams in one set only.
-
-        It is long enough that two sets similar to each other share one of theirs.
-        """
+        """The pairs (a, b) whose sets are similar enough."""
         percent = self.percent
 
+        def similar(x: np.ndarray, y: np.ndarray) -> bool:
+            # Suffix filter: what can be shared below and above the middle of one set.
+            middle = np.searchsorted(y, x[len(x) // 2])
+            most = min(len(x) // 2, middle) + min(len(x) - len(x) // 2, len(y) - middle)
+            if 100 * most < percent * (len(x) + len(y) - most):
+                return False
+            both = np.sort(np.concatenate([x, y]))
+            shared = int((both[1:] == both[:-1]).sum())
+            return 100 * shared >= percent * (len(x) + len(y) - shared)
+
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                left, right = ([x.values.to_numpy().view(np.uint64) for x in batch[name]] for name in ("left", "right"))
-                linked, apart = [], []
-                for x, y in zip(left, right):
-                    both = np.sort(np.concatenate([x, y]))
-                    same = both[1:] == both[:-1]
-                    shared = int(same.sum())
-                    linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
-                    single = np.ones(len(both), bool)
-                    single[1:] &= ~same
-                    single[:-1] &= ~same
-                    most = int((100 - percent) / (100 + percent) * len(y) * (1 + 100 / percent)) + 2
-                    apart.append(both[single][:most])
-                yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(linked, pa.bool_()), _lists(apart)], names=["a", "b", "linked", "apart"])
+                left, right = (batch[name].to_numpy(zero_copy_only=False) for name in ("left", "right"))
+                yield batch.select(["a", "b"]).filter(pa.array([similar(x.view(np.uint64), y.view(np.uint64)) for x, y in zip(left, right)], pa.bool_()))
 
         one, other = (sets.select(F.col("id").alias(k), F.col("grams").alias(name)) for k, name in (("a", "left"), ("b", "right")))
         kind = sets.schema["id"].dataType.simpleString()
-        return pairs.join(one, "a").join(other, "b").select("a", "b", "left", "right").mapInArrow(compare, f"a {kind}, b {kind}, linked boolean, apart array<long>")
+        return pairs.join(one, "a").join(other, "b").select("a", "b", "left", "right").mapInArrow(compare, f"a {kind}, b {kind}")
 
-    def _may_match(self, with_places: bool) -> Column:
+    def _may_match(self) -> Column:
         """Length filter, and by where a shared n-gram stands in both, the positional filter."""
         x, y = F.col("x.size"), F.col("y.size")
-        long_enough = 100 * F.least(x, y) >= self.percent * F.greatest(x, y)
         shared = F.least(x - F.col("x.place"), y - F.col("y.place"))
-        return long_enough & (100 * shared >= self.percent * (x + y - shared)) if with_places else long_enough
+        return (100 * F.least(x, y) >= self.percent * F.greatest(x, y)) & (100 * shared >= self.percent * (x + y - shared))
 
     def links(self, docs: DataFrame, profiles: DataFrame) -> DataFrame:
         """(a, b): enough pairs of similar documents of different classes to connect all of them."""
         sets = saved(self.sets(only(docs, self.candidates(profiles)).dropDuplicates(["id"])))
-        groups = saved(self.prefixes(sets).select(F.col("gram").alias("key"), "id", "size", "place", F.lit(False).alias("linked")))
-        found, with_places = [], True
-        while True:
-            sizes = groups.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("place", "id")).alias("hub"), F.min("linked").alias("done")).where("members > 1 and not done")
-            sizes = saved(sizes.select("key", "members", F.col("hub.id").alias("hub")))
-            if not sizes.count():
-                break
-            small = groups.join(sizes.where(F.col("members") <= self.small_group).select("key"), "key")
-            pairs = small.alias("x").join(small.alias("y"), "key").where("x.id < y.id and not (x.linked and y.linked)").where(self._may_match(with_places))
-            pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-            found.append(saved(self.compared(pairs, sets).where("linked").select("a", "b")))
-            large = groups.join(sizes.where(F.col("members") > self.small_group), "key").where("id != hub")
-            stars = saved(self.compared(large.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), sets))
-            found.append(stars.where("linked").select("a", "b"))
-            # The hub is done with; members meet again where they differ from it alike.
-            again = stars.select(F.col("a").alias("hub"), F.col("b").alias("id"), "linked", F.explode("apart").alias("gram"))
-            again = again.select(F.xxhash64("hub", "gram").alias("key"), "id", "linked")
-            groups = saved(again.join(sets.select("id", "size"), "id").select("key", "id", "size", F.lit(0).alias("place"), "linked"))
-            with_places = False
-        return reduce(DataFrame.unionAll, found) if found else sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+        groups = saved(self.prefixes(sets))
+        sizes = groups.groupBy("gram").agg(F.count("*").alias("members"), F.min(F.struct("place", "id")).alias("hub")).where("members > 1")
+        sizes = sizes.select("gram", F.when(F.col("members") > self.small_group, F.col("hub.id")).alias("hub"))
+        groups = saved(groups.join(sizes, "gram"))
+        stars = groups.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+        stars = saved(self.compared(stars, sets))
+        linked = stars.select(F.col("a").alias("hub"), F.col("b").alias("id"), F.lit(True).alias("linked"))
+        members = groups.join(linked, ["hub", "id"], "left").withColumn("linked", F.coalesce("linked", F.col("id") == F.col("hub"), F.lit(False)))
+        members = saved(members.select("gram", "id", "size", "place", "linked"))
+        pairs = members.alias("x").join(members.where("not linked").alias("y"), "gram").where("x.id < y.id or (x.linked and x.id != y.id)").where(self._may_match())
+        pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+        return stars.unionAll(self.compared(pairs, sets))
 
     def components(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """(id, n_shingles, component_id) of every document with an id.
