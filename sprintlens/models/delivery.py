@@ -22,7 +22,7 @@ from sprintlens.plans.dataset import ReportData
 HELD_OUT_SHARE = 0.2
 SEED = 7
 EARLY_DAYS = 7
-FORECAST_WINDOW = 6
+HALF_WEIGHT_AGE = 6  # reports after which one counts half as much in a forecast
 
 
 def upload_split(data: ReportData, held_out: float = HELD_OUT_SHARE, seed: int = SEED) -> DataFrame:
@@ -134,29 +134,31 @@ def resolution_days_model(data: ReportData) -> DataFrame:
     )
 
 
-def sprint_hours_forecast(data: ReportData, window: int = FORECAST_WINDOW) -> DataFrame:
-    """Each team's logged hours for its next report: the least-squares trend of
-    its last ``window`` reports, extended one report ahead (their mean when
-    fewer than three reports or no trend can be fitted)."""
+def sprint_hours_forecast(data: ReportData) -> DataFrame:
+    """Each team's logged hours for its next report: the least-squares trend of all
+    its reports, older ones weighing less, extended one report ahead (their weighted
+    mean when there are fewer than three)."""
     reports = summary.kpi_summary(data).join(data.accepted.select("upload_id", "team", "uploaded_at"), "upload_id")
     newest_first = Window.partitionBy("team").orderBy(F.desc("uploaded_at"), F.desc("upload_id"))
-    recent = reports.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= window)
     # x = -age puts the newest report at -1; the next report sits at x = 0.
-    x, y = -F.col("age").cast("double"), F.col("logged_hours")
-    fitted = recent.groupBy("team").agg(
+    x, y = -F.row_number().over(newest_first).cast("double"), F.col("logged_hours")
+    weighed = reports.withColumn("x", x).withColumn("w", F.pow(F.lit(0.5), (-F.col("x") - 1) / HALF_WEIGHT_AGE))
+    sums = weighed.groupBy("team").agg(
         F.count("*").alias("n_used"),
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
         F.avg(y).alias("mean_logged_hours"),
         F.max_by(F.struct("uploaded_at", "logged_hours"), F.struct("uploaded_at", "upload_id")).alias("last"),
+        (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mx"),
+        (F.sum(F.col("w") * y) / F.sum("w")).alias("my"),
+        (F.sum(F.col("w") * F.col("x") * F.col("x")) / F.sum("w")).alias("mxx"),
+        (F.sum(F.col("w") * F.col("x") * y) / F.sum("w")).alias("mxy"),
     )
-    counts = reports.groupBy("team").agg(F.count("*").alias("n_reports"))
-    trend_ok = (F.col("n_used") >= 3) & F.col("slope").isNotNull()
-    return fitted.join(counts, "team").select(
+    slope = (F.col("mxy") - F.col("mx") * F.col("my")) / (F.col("mxx") - F.col("mx") * F.col("mx"))
+    forecast = F.when(F.col("n_used") >= 3, F.col("my") - slope * F.col("mx")).otherwise(F.col("my"))
+    return sums.select(
         "team",
-        "n_reports",
+        F.col("n_used").alias("n_reports"),
         F.col("last.uploaded_at").alias("last_uploaded_at"),
         F.col("last.logged_hours").alias("last_logged_hours"),
         "mean_logged_hours",
-        F.when(trend_ok, F.col("intercept")).otherwise(F.col("mean_logged_hours")).alias("forecast_hours"),
+        forecast.alias("forecast_hours"),
     )

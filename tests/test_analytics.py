@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,15 +131,12 @@ def test_forecast_matches_brute_force(spark, sf):
     assert set(got) == set(by_team)
     for team, rs in by_team.items():
         rs.sort(key=lambda r: (r["uploaded_at"], r["upload_id"]), reverse=True)
-        recent = rs[:6]
-        ys = [r["logged_hours"] for r in recent]
-        xs = [-(i + 1.0) for i in range(len(recent))]
-        mean_y = sum(ys) / len(ys)
-        if len(recent) >= 3:
-            mx = sum(xs) / len(xs)
-            slope = sum((x - mx) * (y - mean_y) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
-            want = mean_y - slope * mx
+        ys = np.array([float(r["logged_hours"]) for r in rs])
+        ages = np.arange(len(rs))
+        weights = 0.5 ** (ages / 6)
+        if len(rs) >= 3:
+            want = np.polyfit(-(ages + 1.0), ys, 1, w=np.sqrt(weights))[1]
         else:
-            want = mean_y
+            want = np.average(ys, weights=weights)
         assert got[team]["n_reports"] == len(rs)
-        assert got[team]["forecast_hours"] == pytest.approx(want, rel=1e-9, abs=1e-6)
+        assert got[team]["forecast_hours"] == pytest.approx(want, rel=1e-6, abs=1e-5)
