@@ -36,6 +36,13 @@ _HEADER = "<4s4IQ"
 _PERCENTILES = (0.90, 0.95, 0.99, 1.0)
 
 
+def _packs(widths: np.ndarray) -> np.ndarray:
+    """Where to split blocks in order of width: at each new width, and after so many that
+    their single bits, which take a number each, stay within some megabytes."""
+    at = np.arange(1, len(widths))
+    return at[(widths[1:] != widths[:-1]) | (at % 64 == 0)]
+
+
 def _packed(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     """The index and the bytes of the blocks that hold ``ids``."""
     whole = len(ids) // BLOCK
@@ -51,8 +58,9 @@ def _packed(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
         over = (bits[:, None, :] > widths[:, :, None]).sum(2)
         best = (widths * rows.shape[1] / 8 + 6 * over).argmin(1)
         width = widths[np.arange(len(rows)), best]
-        for w in np.unique(width):
-            own = np.flatnonzero(width == w)
+        by_width = np.argsort(width, kind="stable")
+        for own in np.split(by_width, _packs(width[by_width])):
+            w = width[own[0]]
             low = ((above[own][:, :, None] >> np.arange(w, dtype=np.uint32)) & 1).astype(np.uint8).reshape(len(own), -1)
             for k, packed in zip(own, np.packbits(low, axis=1, bitorder="little")):
                 out = np.flatnonzero(bits[k] > w)

@@ -21,7 +21,7 @@ Cuts = Callable[[np.ndarray], np.ndarray]
 class UnitEncoder:
     """``cuts`` marks the bytes that a piece may start at; ``encode`` gives the ids of pieces."""
 
-    def __init__(self, cuts: Cuts, encode: Callable[[list[str]], list[list[int]]], max_kept: int = 2_000_000):
+    def __init__(self, cuts: Cuts, encode: Callable[[list[str]], list[list[int]]], max_kept: int = 500_000):
         self.cuts, self.encode, self.max_kept = cuts, encode, max_kept
         self._clear()
 
