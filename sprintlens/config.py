@@ -95,6 +95,12 @@ DATETIME_SHAPES = (
     r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$",
 )
 
+# Cell texts that mean a missing value, exactly as written.
+MISSING_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 # Accepted workbook extensions (compared in lower case).
 WORKBOOK_EXTENSIONS = ("xlsx", "xls")
 

@@ -54,17 +54,18 @@ def to_number(c: Column | str) -> Column:
 def to_datetime(c: Column | str) -> Column:
     """Parse an export date-time with the known layouts; unreadable -> null.
 
-    The result carries no time zone (``timestamp_ntz``). Parsing goes through
-    the session time zone, which should be UTC so wall-clock values survive.
+    The result carries no time zone (``timestamp_ntz``): texts are read as UTC and turned
+    back by counting seconds, so the session time zone and its clock changes play no part.
     A cheap shape test guards each layout: a failed parse raises inside the
     JVM, which costs far more than the regex.
     """
     text = strip_text(c)
     attempts = [
-        F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(pattern)))
+        F.when(text.rlike(shape), F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{pattern} Z")))
         for pattern, shape in zip(config.DATETIME_PATTERNS, config.DATETIME_SHAPES)
     ]
-    return F.coalesce(*attempts).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=F.unix_seconds(F.coalesce(*attempts)))
 
 
 def is_done(c: Column | str) -> Column:

@@ -16,9 +16,13 @@ from pyspark.sql import types as T
 from sprintlens import config
 from sprintlens.functions import clean_text, label_text, lower_label
 from sprintlens.sources.tables import ExportTables
+from sprintlens.store.paths import checkpoint_root
 
 ROLE_TABLE = {"start": "start_issues", "end": "end_issues", "worklog": "worklog_entries"}
 
+# This many (upload, role) pairs fit in every executor.
+BROADCAST_SHEETS = 1_000_000
+
 
 def _role_tier(name: Column, norm: Column, canonical: str, keywords: tuple[str, ...], excluded: tuple[str, ...]) -> Column:
     """Match tier (1 best .. 4) of a sheet name for one role; null when it does not match.
@@ -180,14 +184,13 @@ def resolve_columns(labels: DataFrame) -> DataFrame:
     )
 
 
-def key_content_stats(tables: ExportTables) -> DataFrame:
+def key_content_stats(tables: ExportTables, sheets: DataFrame) -> DataFrame:
     """Whether each body table's key column looks like ticket keys, per upload:
     at least min(3, n) of its first n <= 10 non-null values (in row order),
     trimmed, match the key pattern.
 
-    Only the first ten rows per upload and sheet are kept, and Spark applies
-    that limit on each partition before the shuffle, so even the worklog
-    table contributes ten rows per upload.
+    ``sheets`` (upload_id, role) lists the sheets to judge. Other rows are left out
+    first; of the rest, ten per sheet are kept on each partition before the shuffle.
     """
     bodies = [
         getattr(tables, table)
@@ -196,7 +199,7 @@ def key_content_stats(tables: ExportTables) -> DataFrame:
         .withColumn("role", F.lit(role))
         for role, table in ROLE_TABLE.items()
     ]
-    body = bodies[0].unionByName(bodies[1]).unionByName(bodies[2])
+    body = bodies[0].unionByName(bodies[1]).unionByName(bodies[2]).join(sheets, ["upload_id", "role"], "left_semi")
     first = Window.partitionBy("upload_id", "role").orderBy("row_no")
     looks_like_key = F.coalesce(clean_text("issue_key"), F.lit("")).rlike(config.KEY_PATTERN)
     return (
@@ -240,13 +243,19 @@ def sheet_keys_and_fields(tables: ExportTables, roles: DataFrame, headers: DataF
         F.when(exact, pairs["col_idx"]).otherwise(pairs["pref"]).alias("k2"),
         pairs["col_idx"].alias("col_idx"),
     )
+    checkpoint_root(spark)
     per_sheet = pairs.groupBy("upload_id", "role").agg(
         F.min(F.when(pairs["field"] == "issue_key", key_choice)).alias("key"),
         F.min(F.when(pairs["alias"].isNull() & (pairs["label"] != ""), pairs["col_idx"])).alias("unknown_idx"),
         *[F.bool_or(pairs["field"] == field).alias(flag) for flag, field in config.END_FIELD_FLAGS.items()],
-    )
+    ).checkpoint()
+    # Sheets whose key column only their content can tell. They are few, so the bodies
+    # are filtered by a broadcast list; a list too long for that is joined by a shuffle.
+    unlabelled = per_sheet.where(F.col("key").isNull() & F.col("unknown_idx").isNotNull()).select("upload_id", "role")
+    if unlabelled.count() <= BROADCAST_SHEETS:
+        unlabelled = F.broadcast(unlabelled)
     base = roles.join(per_sheet, ["upload_id", "role"], "left").join(
-        key_content_stats(tables), ["upload_id", "role"], "left"
+        key_content_stats(tables, unlabelled), ["upload_id", "role"], "left"
     )
     label_idx = F.col("key.col_idx")
     by_content = label_idx.isNull() & F.col("unknown_idx").isNotNull() & F.coalesce(F.col("qualifies"), F.lit(False))

@@ -13,7 +13,8 @@ Output rows, one per non-empty cell plus one marker row per sheet
 
 ``status`` is ``ok`` for decoded cells, ``unsupported`` for a file whose
 extension is not ``.xlsx`` (in any case) and ``unreadable`` for a file that
-is not a valid workbook; those files give one row with null positions.
+is not a valid workbook; those files give one row with null positions. Texts that
+stand for a missing value (``config.MISSING_TEXTS``) are no cells.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree as ET
@@ -28,6 +30,8 @@ from xml.etree import ElementTree as ET
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from sprintlens import config
+
 CELL_SCHEMA = (
     "source_file string, status string, sheet_idx int, sheet_name string, row_idx int, col_idx int, value string"
 )
@@ -46,6 +50,13 @@ _DATE_TOKENS = re.compile(r"[dmyhs]", re.IGNORECASE)
 _QUOTED = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 
 
+# What reading a damaged, truncated or encrypted archive, or one with wrong references, raises.
+_DAMAGED = (
+    zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ET.ParseError,
+    LookupError, ValueError, TypeError, AttributeError, OverflowError,
+)
+
+
 def _column_index(ref: str) -> int:
     letters = "".join(ch for ch in ref if ch.isalpha())
     idx = 0
@@ -133,7 +144,7 @@ class _Workbook:
                 else:
                     value = _number_text(v.text)
                 ref = el.get("r")
-                if value is not None and value != "" and ref:
+                if value is not None and value not in config.MISSING_TEXTS and ref:
                     yield _row_index(ref), _column_index(ref), value
                 el.clear()
 
@@ -150,7 +161,7 @@ def decode_workbook(source: str, data: bytes) -> Iterator[tuple]:
             rows.append((source, "ok", sheet_idx, name, -1, None, None))
             for r, c, value in book.cells(path):
                 rows.append((source, "ok", sheet_idx, name, r, c, value))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, AttributeError):
+    except _DAMAGED:
         yield (source, "unreadable", None, None, None, None, None)
         return
     yield from rows

@@ -7,55 +7,68 @@ folder inside the session's shared checkpoint folder, keyed by the input.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sprintlens import config
 from sprintlens.operators import summary
 from sprintlens.plans.dataset import ReportData
 from sprintlens.sources.tables import ExportTables
 from sprintlens.store.paths import default_location, input_tag
-from sprintlens.store.reports import PART, ReportStore, ensure_checkpoint_dir, read_dataset, section_frames
+from sprintlens.store.reports import PART, SECTIONS, ReportStore, ensure_checkpoint_dir, read_dataset, upload_months
 
 
-def _store(spark: SparkSession, job: str, base_dir: str, store_root: str | None) -> ReportStore:
-    return ReportStore(spark, store_root or default_location(spark, job, base_dir))
+def _store(spark: SparkSession, base_dir: str, store_root: str | None) -> ReportStore:
+    """The saved reports of an input folder; all jobs share them."""
+    return ReportStore(spark, store_root or default_location(spark, "reports", base_dir))
 
 
-def ingest_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Classify and validate every upload, quarantine rejected ones and write the
-    canonical tables (partitioned by upload month). Rerunning rewrites the same
-    partitions, so it is idempotent; a stopped run is simply run again.
+def write_canonical(data: ReportData, out: str) -> dict[str, DataFrame]:
+    """Write the uploads, the quarantine and the canonical tables; return each as read back.
 
-    Returns one row per upload: status, reason, mode and canonical row counts.
+    Tables are partitioned by upload month and sorted by upload within it, so one upload is
+    read without the rest of its month. Only rows of this run are returned: a month that
+    has lost all its rows since an earlier run keeps its files, but not in the result.
     """
-    out = out_dir or default_location(spark, "ingest", base_dir)
-    data = ReportData.read(spark, base_dir)
-    month = data.uploads.select(
-        "upload_id", (F.year("uploaded_at") * 100 + F.month("uploaded_at")).cast("int").alias(PART)
-    )
-
-    def write(df: DataFrame, name: str) -> None:
+    spark = data.spark
+    now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    tables = {
+        "reports": data.uploads.drop("has_worklog_sheet"),
+        "quarantine": data.rejected,
+        "start_issues": data.start_issues,
+        "end_issues": data.end_issues,
+        "worklogs": data.worklogs,
+    }
+    for name, table in tables.items():
+        rows = table.join(upload_months(data), "upload_id").withColumn("saved_at", now)
         (
-            df.join(month, "upload_id")
+            rows.repartitionByRange(PART, "upload_id")
+            .sortWithinPartitions(PART, "upload_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PART)
             .parquet(f"{out}/{name}")
         )
+        written = spark.read.schema(rows.schema).parquet(f"{out}/{name}")
+        tables[name] = written.where(F.col("saved_at") == now).select(table.columns)
+    return tables
+
+
+def ingest_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classify and validate every upload, quarantine rejected ones and write the
+    canonical tables (see :func:`write_canonical`). Rerunning replaces them; a stopped
+    run is simply run again.
 
-    write(data.uploads.drop("has_worklog_sheet"), "reports")
-    write(data.rejected, "quarantine")
-    write(data.start_issues, "start_issues")
-    write(data.end_issues, "end_issues")
-    write(data.worklogs, "worklogs")
+    Returns one row per upload: status, reason, mode and canonical row counts.
+    """
+    tables = write_canonical(ReportData.read(spark, base_dir), out_dir or default_location(spark, "ingest", base_dir))
 
     def counts(name: str, col: str) -> DataFrame:
-        return spark.read.parquet(f"{out}/{name}").groupBy("upload_id").agg(F.count("*").alias(col))
+        return tables[name].groupBy("upload_id").agg(F.count("*").alias(col))
 
-    reports = spark.read.parquet(f"{out}/reports")
-    result = reports.select(
+    result = tables["reports"].select(
         "upload_id",
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         "reason",
@@ -71,14 +84,17 @@ def ingest_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 def kpi_report_job(
     spark: SparkSession, base_dir: str, store_root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Full report run: compute every KPI of every accepted upload and persist
-    summaries, detail sections, per-person records, documents and one history
-    entry per report. A rerun over the same uploads replaces, never duplicates.
+    """Full report run: write the quarantine and the canonical tables, compute every KPI
+    of every accepted upload from them, and persist summaries, detail sections, per-person
+    records, documents and one history entry per report. A rerun over the same uploads
+    replaces all that was saved of them, never duplicates.
 
     Returns the saved summary rows of this run's uploads.
     """
-    store = _store(spark, "reports", base_dir, store_root)
+    store = _store(spark, base_dir, store_root)
     data = ReportData.read(spark, base_dir)
+    tables = write_canonical(data, store.path("canonical"))
+    data.start_issues, data.end_issues, data.worklogs = (tables[t] for t in ("start_issues", "end_issues", "worklogs"))
     ensure_checkpoint_dir(spark)
     # The summary feeds three writes; checkpoint it once to a reliable folder.
     summary_df = summary.kpi_summary(data).checkpoint(eager=True)
@@ -92,16 +108,13 @@ def kpi_report_job(
 
 def report_details_export(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Write each report's sections and list the non-empty ones with their row counts."""
-    store = _store(spark, "details", base_dir, store_root)
+    store = _store(spark, base_dir, store_root)
     data = ReportData.read(spark, base_dir)
     summary_df = summary.kpi_summary(data)
     store.save_sections(data, summary_df)
     counts = []
-    for name, frame in section_frames(data, summary_df).items():
-        schema = T.StructType(frame.schema.fields + [T.StructField(PART, T.IntegerType())])
-        df = store.section(name, schema)
-        if df is not None:
-            counts.append(df.groupBy("upload_id").agg(F.count("*").alias("n_rows")).select("upload_id", F.lit(name).alias("section"), "n_rows"))
+    for name in SECTIONS:
+        counts.append(store.section(name).groupBy("upload_id").agg(F.count("*").alias("n_rows")).select("upload_id", F.lit(name).alias("section"), "n_rows"))
     out = counts[0]
     for df in counts[1:]:
         out = out.unionByName(df)
@@ -110,11 +123,10 @@ def report_details_export(spark: SparkSession, base_dir: str, store_root: str |
 
 def report_document_export(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Write one JSON document per report and return (upload_id, document) read back."""
-    store = _store(spark, "documents", base_dir, store_root)
+    store = _store(spark, base_dir, store_root)
     data = ReportData.read(spark, base_dir)
     store.save_documents(data, summary.kpi_summary(data))
-    docs = store.dataset("documents")
-    return docs.join(data.accepted.select("upload_id"), "upload_id", "left_semi").select("upload_id", "document")
+    return store.documents().join(data.accepted.select("upload_id"), "upload_id", "left_semi")
 
 
 def recent_reports(history: DataFrame, n: int = config.HISTORY_LENGTH) -> DataFrame:
@@ -136,7 +148,7 @@ def report_history(
     spark: SparkSession, base_dir: str, n: int = config.HISTORY_LENGTH, store_root: str | None = None
 ) -> DataFrame:
     """Record this input's reports in the run history, then list the ``n`` newest."""
-    store = _store(spark, "history", base_dir, store_root)
+    store = _store(spark, base_dir, store_root)
     data = ReportData.read(spark, base_dir)
     store.append_history(data, input_tag(base_dir))
     return recent_reports(store.history(), n)
@@ -152,8 +164,8 @@ def read_saved_report(
     a dropped report reads as no row. With no ``upload_id``, the newest report
     in the history is read.
     """
-    store = _store(spark, "saved", base_dir, store_root)
-    if store.history() is None:
+    store = _store(spark, base_dir, store_root)
+    if read_dataset(spark, store.path("summary")) is None:
         kpi_report_job(spark, base_dir, store.root)
     if upload_id is None:
         newest = recent_reports(store.history(), 1).select("upload_id").collect()
@@ -168,61 +180,37 @@ def drop_reports(
 ) -> DataFrame:
     """Remove chosen reports and all their saved outputs; return the remaining summary.
 
-    ``upload_ids`` is a DataFrame with an ``upload_id`` column. By default the
-    reports of the earliest upload month are dropped.
+    ``upload_ids`` is a DataFrame with an ``upload_id`` column. By default the reports of
+    the earliest month ever saved are dropped, so a repeated call drops no more. Only an
+    empty store is filled first; otherwise nothing is computed and nothing dropped returns.
     """
-    store = _store(spark, "dropped", base_dir, store_root)
-    kpi_report_job(spark, base_dir, store.root)
+    store = _store(spark, base_dir, store_root)
+    if read_dataset(spark, store.path("summary")) is None:
+        kpi_report_job(spark, base_dir, store.root)
     if upload_ids is None:
-        saved = store.dataset("summary")
-        first = saved.agg(F.min(PART).alias(PART))
-        upload_ids = saved.join(first, PART, "left_semi").select("upload_id")
+        saved = read_dataset(spark, store.path("summary"))
+        upload_ids = saved.join(saved.agg(F.min(PART).alias(PART)), PART, "left_semi").select("upload_id")
     store.drop(upload_ids)
     return store.summary()
 
 
-def kpi_summary_upsert(
-    spark: SparkSession, base_dir: str, store_root: str | None = None, batches: int | None = None
-) -> DataFrame:
-    """Keep a saved summary current as uploads arrive, one upload month at a time.
+def kpi_summary_upsert(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Keep a saved summary current as uploads arrive.
 
-    Uploads are taken in arrival order, a calendar month of ``uploaded_at`` per
-    batch; uploads already merged are skipped, so a stopped run resumes where it
-    stopped. Each batch computes the summary of its own uploads only and merges
-    it by ``upload_id`` into the saved table. ``batches`` caps how many months
-    this call processes (None: all pending).
+    Each call computes the uploads that have arrived since the last one, whatever their
+    number and month, and merges their rows by ``upload_id`` into the saved table. They are
+    listed as merged only afterwards, so a stopped call is made up for by the next.
     """
-    store = _store(spark, "upsert", base_dir, store_root)
+    store = ReportStore(spark, store_root or default_location(spark, "upsert", base_dir))
     ensure_checkpoint_dir(spark)
     tables = ExportTables.read(spark, base_dir)
-    arrival = tables.report_uploads.select(
-        "upload_id", (F.year("uploaded_at") * 100 + F.month("uploaded_at")).cast("int").alias(PART)
-    )
-
-    def pending() -> DataFrame:
-        done = read_dataset(spark, store.path("processed"))
-        return arrival if done is None else arrival.join(done.select("upload_id"), "upload_id", "left_anti")
-
-    months = [r[PART] for r in pending().select(PART).distinct().orderBy(PART).collect()]
-    for month in months[:batches] if batches is not None else months:
-        batch_ids = pending().where(F.col(PART) == month).select("upload_id").checkpoint(eager=True)
-        data = ReportData(tables.restrict(batch_ids))
-        fresh = (
-            summary.kpi_summary(data)
-            .withColumn(PART, F.lit(month))
-            .withColumn("saved_at", F.lit(store.saved_at).cast("timestamp_ntz"))
-        )
-        current = read_dataset(spark, store.path("summary"))
-        if current is not None:
-            kept = current.where(F.col(PART) == month).join(fresh.select("upload_id"), "upload_id", "left_anti")
-            fresh = kept.select(*fresh.columns).unionByName(fresh)
-        # Materialise the merged month before replacing the files it was read from.
-        merged = fresh.checkpoint(eager=True)
-        for frame, name in ((merged, "summary"), (batch_ids.withColumn(PART, F.lit(month)), "processed")):
-            (
-                frame.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(PART)
-                .parquet(store.path(name))
-            )
+    arrived = tables.report_uploads.select("upload_id")
+    merged = read_dataset(spark, store.path("merged"))
+    if merged is not None:
+        arrived = arrived.join(merged, "upload_id", "left_anti")
+    arrived = arrived.checkpoint(eager=True)
+    if not arrived.isEmpty():
+        data = ReportData(tables.restrict(arrived))
+        store.save_summary(data, summary.kpi_summary(data))
+        arrived.write.mode("append").parquet(store.path("merged"))
     return store.summary()

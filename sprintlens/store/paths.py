@@ -31,7 +31,7 @@ def input_tag(base_dir: str) -> str:
 
 
 # Version of the saved-output layout; a layout change gets fresh default folders.
-STORE_LAYOUT = "layout2"
+STORE_LAYOUT = "layout3"
 
 
 def default_location(spark: SparkSession, job: str, base_dir: str) -> str:

@@ -21,7 +21,7 @@ ever deleted by hand: drops are tombstones that readers apply.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +33,34 @@ from sprintlens.operators import effort, resolution, summary, tickets, users
 from sprintlens.plans.dataset import ReportData
 from sprintlens.store.paths import checkpoint_root
 
-SECTIONS = ("summary", "wip", "no_estimate", "no_worklog", "resolution", "project_totals", "project_priority")
+_TICKET = ("row_no", "issue_key", "status", "assignee", "issue_type", "priority")
+# The columns of each section, all text.
+SECTION_COLUMNS = {
+    "summary": ("ordinal", "kpi", "value"),
+    "wip": _TICKET,
+    "no_estimate": _TICKET,
+    "no_worklog": _TICKET,
+    "resolution": ("ordinal", "issue_key", "project", "priority", "first_work_date", "resolved_date", "last_work_date", "resolution_days"),
+    "project_totals": ("ordinal", "project", "hours", "days", "pct"),
+    "project_priority": ("ordinal", "project", "priority", "hours", "days", "pct"),
+}
+SECTIONS = tuple(SECTION_COLUMNS)
+PEOPLE_SCHEMA = (
+    "upload_id bigint, user_name string, total_hours double, resolved_count bigint, "
+    "hours_by_project array<struct<project:string,hours:double,days:double,pct:double>>, "
+    "issue_types array<struct<issue_type:string,n:bigint>>"
+)
 PART = "report_month"
 
 
-def _month_of(c: str) -> F.Column:
+def month_of(c: str) -> F.Column:
     """Partition value: the month as a yyyymm integer (types cleanly on read)."""
     return (F.year(F.col(c)) * 100 + F.month(F.col(c))).cast("int")
 
 
-def with_report_month(df: DataFrame, data: ReportData) -> DataFrame:
-    """Attach the partition column (month of the upload) to rows keyed by upload_id."""
-    months = data.accepted.select("upload_id", _month_of("uploaded_at").alias(PART))
-    return df.join(months, "upload_id")
+def upload_months(data: ReportData) -> DataFrame:
+    """(upload_id, report_month) of every upload, rejected ones included."""
+    return data.uploads.select("upload_id", month_of("uploaded_at").alias(PART))
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -89,26 +104,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def section_frames(data: ReportData, summary_df: DataFrame) -> dict[str, DataFrame]:
     """Every report section as display rows: dates as yyyy-MM-dd, nulls as empty text."""
-    detail = ["row_no", "issue_key", "status", "assignee", "issue_type", "priority"]
-
-    def shown(df: DataFrame, cols: list[str], dates: tuple[str, ...] = ()) -> DataFrame:
-        return df.select(
-            "upload_id",
-            *[(display_date(c) if c in dates else display_text(c)).alias(c) for c in cols],
-        )
-
-    res_cols = ["ordinal", "issue_key", "project", "priority", "first_work_date", "resolved_date", "last_work_date", "resolution_days"]
-    res = _resolution_union(resolution.resolution_time_scrum(data), resolution.resolution_time_kanban(data))
+    frames = {
+        "summary": summary.kpi_summary_long(summary_df),
+        "wip": tickets.wip_tickets(data),
+        "no_estimate": tickets.no_estimate_tickets(data),
+        "no_worklog": tickets.no_worklog_tickets(data),
+        "resolution": _resolution_union(resolution.resolution_time_scrum(data), resolution.resolution_time_kanban(data)),
+        "project_totals": effort.time_per_project(data),
+        "project_priority": effort.time_per_project_priority(data),
+    }
     return {
-        "summary": shown(summary.kpi_summary_long(summary_df), ["ordinal", "kpi", "value"]),
-        "wip": shown(tickets.wip_tickets(data), detail),
-        "no_estimate": shown(tickets.no_estimate_tickets(data), detail),
-        "no_worklog": shown(tickets.no_worklog_tickets(data), detail),
-        "resolution": shown(res, res_cols, ("first_work_date", "resolved_date", "last_work_date")),
-        "project_totals": shown(effort.time_per_project(data), ["ordinal", "project", "hours", "days", "pct"]),
-        "project_priority": shown(
-            effort.time_per_project_priority(data), ["ordinal", "project", "priority", "hours", "days", "pct"]
-        ),
+        name: frames[name].select(
+            "upload_id", *[(display_date(c) if c.endswith("_date") else display_text(c)).alias(c) for c in cols]
+        )
+        for name, cols in SECTION_COLUMNS.items()
     }
 
 
@@ -137,10 +146,10 @@ class ReportStore:
 
     Saving merges by upload: the months a save touches are rewritten with the
     saved uploads' new rows plus every other upload's rows, so reports saved
-    by other runs survive. Dropping appends tombstones (upload_id,
-    dropped_at) instead of deleting files; readers hide rows saved before
-    their upload's latest tombstone, and the next save of a month compacts
-    them away. A report saved again after a drop is visible again.
+    by other runs survive. Dropping appends tombstones (upload_id, dropped_at,
+    and the dataset if only one is meant) instead of deleting files; readers hide
+    rows saved before their upload's latest tombstone, and the next save of a month
+    compacts them away. A report saved again after a drop is visible again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -153,50 +162,61 @@ class ReportStore:
 
     # --- visibility ----------------------------------------------------
     def _tombstones(self) -> DataFrame | None:
-        return read_dataset(self.spark, self.path("dropped"))
+        return read_dataset(self.spark, self.path("dropped"), "upload_id bigint, dropped_at timestamp_ntz, dataset string")
 
-    def visible(self, df: DataFrame) -> DataFrame:
-        """Rows not hidden by a later drop of their upload."""
+    def visible(self, df: DataFrame, name: str) -> DataFrame:
+        """Rows of dataset ``name`` not hidden by a later drop of their upload."""
         if "saved_at" not in df.columns:
             df = df.withColumn("saved_at", F.lit(None).cast("timestamp_ntz"))
         tombs = self._tombstones()
         if tombs is None:
             return df
-        latest = tombs.groupBy("upload_id").agg(F.max("dropped_at").alias("dropped_at"))
+        latest = tombs.where(F.col("dataset").isNull() | (F.col("dataset") == name)).groupBy("upload_id").agg(F.max("dropped_at").alias("dropped_at"))
         cond = (df["upload_id"] == latest["upload_id"]) & (latest["dropped_at"] >= df["saved_at"])
         return df.join(latest, cond, "left_anti")
 
     # --- writing -------------------------------------------------------
-    def _merge(self, rows: DataFrame, name: str) -> None:
-        """Save rows (keyed by upload_id, with report_month) into a dataset, merging by upload."""
+    def _merge(self, rows: DataFrame, name: str, data: ReportData) -> None:
+        """Save rows keyed by upload_id, in place of all that the dataset holds of the uploads in ``data``."""
         ensure_checkpoint_dir(self.spark)
         path = self.path(name)
-        rows = rows.withColumn("saved_at", F.lit(self.saved_at).cast("timestamp_ntz"))
+        saved = upload_months(data)
+        rows = rows.join(saved, "upload_id").withColumn("saved_at", F.lit(self.saved_at).cast("timestamp_ntz"))
         existing = read_dataset(self.spark, path)
         if existing is not None:
             existing = existing.unionByName(rows.limit(0), allowMissingColumns=True)
-            months = rows.select(PART).distinct()
             others = (
-                self.visible(existing)
-                .join(months, PART, "left_semi")
-                .join(rows.select("upload_id").distinct(), "upload_id", "left_anti")
+                self.visible(existing, name)
+                .join(saved.select(PART).distinct(), PART, "left_semi")
+                .join(saved.select("upload_id"), "upload_id", "left_anti")
             )
             rows = others.select(*rows.columns).unionByName(rows)
         # Materialise before replacing the month folders the rows were read from.
         _write(rows.checkpoint(eager=True), path)
+        if existing is not None:
+            self._hide_older(name, saved)
+
+    def _hide_older(self, name: str, saved: DataFrame) -> None:
+        """Hide what earlier saves left of these uploads: a month that has no rows any more keeps its files."""
+        rows = self.dataset(name)
+        if rows is not None:
+            older = rows.where(F.col("saved_at") < F.lit(self.saved_at).cast("timestamp_ntz"))
+            older = older.join(saved, "upload_id", "left_semi").select("upload_id")
+            if not older.isEmpty():
+                self._bury(older, self.saved_at - timedelta(microseconds=1), name)
 
     def save_summary(self, data: ReportData, summary_df: DataFrame) -> None:
-        self._merge(with_report_month(summary_df, data), "summary")
+        self._merge(summary_df, "summary", data)
 
     def save_sections(self, data: ReportData, summary_df: DataFrame) -> None:
         for name, frame in section_frames(data, summary_df).items():
-            self._merge(with_report_month(frame, data), f"sections/{name}")
+            self._merge(frame, f"sections/{name}", data)
 
     def save_people(self, data: ReportData) -> None:
-        self._merge(with_report_month(users.user_kpis(data), data), "people")
+        self._merge(users.user_kpis(data), "people", data)
 
     def save_documents(self, data: ReportData, summary_df: DataFrame) -> None:
-        self._merge(with_report_month(report_documents(data, summary_df), data), "documents")
+        self._merge(report_documents(data, summary_df), "documents", data)
 
     def append_history(self, data: ReportData, run_id: str) -> None:
         """One history entry per report for this run; rerunning a run replaces its entries."""
@@ -208,7 +228,7 @@ class ReportStore:
             "capacity_days",
             F.lit(self.saved_at).cast("timestamp_ntz").alias("created_at"),
             F.lit(self.saved_at).cast("timestamp_ntz").alias("saved_at"),
-            _month_of("uploaded_at").alias(PART),
+            month_of("uploaded_at").alias(PART),
         )
         (
             entries.write.mode("overwrite")
@@ -221,7 +241,7 @@ class ReportStore:
     def dataset(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """A saved dataset with dropped reports hidden, or None when never written."""
         df = read_dataset(self.spark, self.path(name), schema)
-        return None if df is None else self.visible(df)
+        return None if df is None else self.visible(df, name)
 
     def summary(self) -> DataFrame:
         df = self.dataset("summary")
@@ -229,11 +249,24 @@ class ReportStore:
             return self.spark.createDataFrame([], summary.SUMMARY_SCHEMA)
         return df.select(*summary.SUMMARY_COLUMNS)
 
-    def section(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """A saved section; with a schema, a section written with no rows reads as empty."""
-        if schema is not None and "saved_at" not in schema.fieldNames():
-            schema = T.StructType(schema.fields + [T.StructField("saved_at", T.TimestampNTZType())])
-        return self.dataset(f"sections/{name}", schema)
+    def _saved(self, name: str, schema: str) -> DataFrame:
+        """A saved dataset's rows; none when it was never written."""
+        columns = self.spark.createDataFrame([], schema).columns
+        schema = f"{schema}, saved_at timestamp_ntz, {PART} int"
+        df = self.dataset(name, schema)
+        return (self.spark.createDataFrame([], schema) if df is None else df).select(columns)
+
+    def section(self, name: str) -> DataFrame:
+        """The rows of one of ``SECTIONS``, all reports together."""
+        return self._saved(f"sections/{name}", ", ".join(["upload_id bigint", *[f"{c} string" for c in SECTION_COLUMNS[name]]]))
+
+    def people(self) -> DataFrame:
+        """One record per report and person."""
+        return self._saved("people", PEOPLE_SCHEMA)
+
+    def documents(self) -> DataFrame:
+        """(upload_id, document): each report as one JSON text."""
+        return self._saved("documents", "upload_id bigint, document string")
 
     def history(self) -> DataFrame | None:
         return self.dataset("history")
@@ -241,9 +274,11 @@ class ReportStore:
     # --- dropping ------------------------------------------------------
     def drop(self, upload_ids: DataFrame) -> None:
         """Drop the given reports from every dataset by appending tombstones."""
-        stamp = datetime.now(timezone.utc).replace(tzinfo=None)
+        self._bury(upload_ids, datetime.now(timezone.utc).replace(tzinfo=None), None)
+
+    def _bury(self, upload_ids: DataFrame, stamp: datetime, name: str | None) -> None:
         tombs = upload_ids.select(F.col("upload_id").cast("bigint")).distinct().select(
-            "upload_id", F.lit(stamp).cast("timestamp_ntz").alias("dropped_at")
+            "upload_id", F.lit(stamp).cast("timestamp_ntz").alias("dropped_at"), F.lit(name).cast("string").alias("dataset")
         )
         tombs.write.mode("append").parquet(self.path("dropped"))
 

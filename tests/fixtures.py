@@ -84,8 +84,8 @@ WORKLOGS = [
 ]
 
 
-def write_fixture(spark: SparkSession, folder: str) -> str:
-    """Write the five tables under ``folder`` and return it."""
+def write_fixture(spark: SparkSession, folder: str, **changed: list[tuple]) -> str:
+    """Write the five tables under ``folder`` and return it; ``changed`` gives other rows for some of them."""
     rows = {
         "report_uploads": UPLOADS,
         "sheet_head_rows": HEAD_ROWS,
@@ -93,6 +93,6 @@ def write_fixture(spark: SparkSession, folder: str) -> str:
         "end_issues": END,
         "worklog_entries": WORKLOGS,
     }
-    for name, data in rows.items():
+    for name, data in {**rows, **changed}.items():
         spark.createDataFrame(data, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return folder

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from sprintlens.functions import to_datetime
 from sprintlens import queries as q
 from tests.fixtures import BAD_CAPACITY, BAD_EXTENSION, KANBAN, NO_WORKLOG, SCRUM, write_fixture
 
@@ -95,3 +96,19 @@ def test_summary_long_order(spark, folder):
         "capacity_days", "logged_days", "utilization_pct", "throughput", "wip", "no_estimate", "no_worklog",
         "avg_resolution_days",
     ]
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    """Times that New York's clock changes skip or repeat, in every layout."""
+    texts = ["2024-03-10 02:30:00", "2024-11-03 01:30:00", "10/Mar/24 2:30 AM", "3/10/2024 02:30", "soon", None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_datetime("t").cast("string").alias("d"))
+            found.append([r["d"] for r in rows.collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    skipped = "2024-03-10 02:30:00"
+    assert found[0] == found[1] == [skipped, "2024-11-03 01:30:00", skipped, skipped, None, None]

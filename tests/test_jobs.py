@@ -9,7 +9,7 @@ from sprintlens import queries as q
 from sprintlens.store import jobs
 from sprintlens.store.reports import SECTIONS, ReportStore
 from tests.compare import rows_of_spark
-from tests.fixtures import BAD_CAPACITY, KANBAN, SCRUM, write_fixture
+from tests.fixtures import BAD_CAPACITY, END, KANBAN, SCRUM, UPLOADS, write_fixture
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +22,20 @@ def expected(spark, folder):
     return rows_of_spark(q.kpi_summary(spark, folder))
 
 
+def test_rerun_with_changed_input_leaves_nothing_stale(spark, tmp_path):
+    """The corrected End sheet has only finished tickets, so its month has no open ones any more."""
+    store = ReportStore(spark, str(tmp_path / "store"))
+    exports = write_fixture(spark, str(tmp_path / "exports"))
+    jobs.report_details_export(spark, exports, store.root)
+    assert store.section("wip").where(F.col("upload_id") == SCRUM).count() == 3
+    others = store.section("wip").where(F.col("upload_id") == KANBAN).count()
+    write_fixture(spark, exports, end_issues=[(*row[:4], "Done", *row[5:]) for row in END])
+    counts = jobs.report_details_export(spark, exports, store.root)
+    assert counts.where((F.col("upload_id") == SCRUM) & (F.col("section") == "wip")).count() == 0
+    assert {r["upload_id"] for r in store.section("wip").collect()} == ({KANBAN} if others else set())
+    assert store.people().count() == store.documents().count() == 0  # never written here
+
+
 def test_report_job_rerun_replaces(spark, folder, expected, tmp_path):
     store = str(tmp_path / "store")
     first = jobs.kpi_report_job(spark, folder, store)
@@ -31,9 +45,11 @@ def test_report_job_rerun_replaces(spark, folder, expected, tmp_path):
     assert rows_of_spark(saved.summary()) == expected
     history = saved.history()
     assert history.count() == 2 and history.select("upload_id").distinct().count() == 2
-    people = saved.dataset("people")
+    people = saved.people()
     assert people.count() == q.user_kpis(spark, folder).count()
-    docs = saved.dataset("documents")
+    quarantine = spark.read.parquet(saved.path("canonical", "quarantine"))
+    assert {r["upload_id"]: r["reason"] for r in quarantine.collect()}[BAD_CAPACITY] == "capacity"
+    docs = saved.documents()
     assert sorted(r["upload_id"] for r in docs.collect()) == [SCRUM, KANBAN]
 
 
@@ -61,6 +77,8 @@ def test_read_saved_and_drop(spark, folder, expected, tmp_path):
         if df is not None:
             assert df.where(F.col("upload_id") == SCRUM).count() == 0, name
     assert jobs.read_saved_report(spark, folder, SCRUM, store).count() == 0
+    # A second drop doesn't bring back the first.
+    assert jobs.drop_reports(spark, folder, spark.createDataFrame([(KANBAN,)], "upload_id bigint"), store).count() == 0
     # Saving the report again brings it back; the other report is untouched.
     jobs.kpi_report_job(spark, folder, store)
     assert rows_of_spark(ReportStore(spark, store).summary()) == expected
@@ -83,15 +101,17 @@ def test_history_lists_newest_first(spark, folder, tmp_path):
     assert rows[1]["capacity_days"] == 5.0
 
 
-def test_upsert_in_batches_survives_restart(spark, folder, expected, tmp_path):
+def test_upsert_merges_what_has_arrived(spark, expected, tmp_path):
+    """The second delivery adds an upload to a month that is merged already."""
     store = str(tmp_path / "upsert")
-    jobs.kpi_summary_upsert(spark, folder, store, batches=1)  # stopped after one month
-    partial = rows_of_spark(ReportStore(spark, store).summary())
-    assert partial == {k: v for k, v in expected.items() if k[0] == SCRUM}
-    final = jobs.kpi_summary_upsert(spark, folder, store)
-    assert rows_of_spark(final) == expected
-    again = jobs.kpi_summary_upsert(spark, folder, store)
-    assert rows_of_spark(again) == expected
+    exports = write_fixture(spark, str(tmp_path / "exports"), report_uploads=[u for u in UPLOADS if u[0] != SCRUM])
+    first = jobs.kpi_summary_upsert(spark, exports, store)
+    assert rows_of_spark(first) == {k: v for k, v in expected.items() if k[0] == KANBAN}
+    write_fixture(spark, exports)
+    assert rows_of_spark(jobs.kpi_summary_upsert(spark, exports, store)) == expected
+    assert rows_of_spark(jobs.kpi_summary_upsert(spark, exports, store)) == expected
+    merged = spark.read.parquet(f"{store}/merged")
+    assert sorted(r["upload_id"] for r in merged.collect()) == sorted(u[0] for u in UPLOADS)  # each computed once
 
 
 def test_ingest_is_idempotent(spark, folder, tmp_path):

@@ -11,13 +11,13 @@ MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def _xlsx(date1904: bool = False) -> bytes:
+def _xlsx(date1904: bool = False, compression: int = zipfile.ZIP_STORED, first_text: str = "0", inline: str = "") -> bytes:
     """A two-sheet workbook (made up for the test): shared and inline strings,
     a number, a boolean, a date-formatted serial, a formula with a cached value,
     and an empty second sheet whose name has a no-break space."""
     buf = io.BytesIO()
     pr = '<workbookPr date1904="1"/>' if date1904 else ""
-    with zipfile.ZipFile(buf, "w") as z:
+    with zipfile.ZipFile(buf, "w", compression) as z:
         z.writestr(
             "xl/workbook.xml",
             f'<workbook xmlns="{MAIN}" xmlns:r="{REL}">{pr}<sheets>'
@@ -42,11 +42,11 @@ def _xlsx(date1904: bool = False) -> bytes:
         z.writestr(
             "xl/worksheets/sheet1.xml",
             f'<worksheet xmlns="{MAIN}"><sheetData>'
-            '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>Hours</t></is></c>'
+            f'<row r="1"><c r="A1" t="s"><v>{first_text}</v></c><c r="B1" t="inlineStr"><is><t>Hours</t></is></c>'
             '<c r="C1" t="inlineStr"><is><t>Work date</t></is></c></row>'
             '<row r="3"><c r="A3" t="s"><v>1</v></c><c r="B3"><v>1.75</v></c><c r="C3" s="1"><v>45357.5</v></c>'
             '<c r="D3" t="b"><v>1</v></c><c r="E3" s="2"><f>B3*2</f><v>3.5</v></c><c r="F3"><v>8</v></c>'
-            '<c r="G3" t="inlineStr"><is><t></t></is></c></row>'
+            f'<c r="G3" t="inlineStr"><is><t>{inline}</t></is></c></row>'
             "</sheetData></worksheet>",
         )
         z.writestr("xl/worksheets/sheet2.xml", f'<worksheet xmlns="{MAIN}"><sheetData/></worksheet>')
@@ -82,6 +82,17 @@ def test_rejects_other_and_broken_files():
     # Deliberately corrupted bytes, made up for the test.
     assert list(decode_workbook("b.xlsx", b"PK\x03\x04 not a zip"))[0][1] == "unreadable"
     assert list(decode_workbook("c.xlsx", b""))[0][1] == "unreadable"
+    whole = _xlsx(compression=zipfile.ZIP_DEFLATED)
+    for at in range(40, len(whole), 97):
+        damaged = whole[:at] + b"\xff" * 8 + whole[at + 8 :]
+        assert {r[1] for r in decode_workbook("d.xlsx", damaged)} in ({"ok"}, {"unreadable"})
+    assert list(decode_workbook("e.xlsx", _xlsx(first_text="7")))[0][1] == "unreadable"  # no such shared string
+
+
+def test_missing_value_texts_are_no_cells():
+    rows = list(decode_workbook("a.xlsx", _xlsx(inline="None")))
+    assert "None" not in {r[6] for r in rows}
+    assert "none" in {r[6] for r in decode_workbook("a.xlsx", _xlsx(inline="none"))}
 
 
 def test_scan_on_spark(spark, tmp_path):
