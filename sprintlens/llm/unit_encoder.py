@@ -15,6 +15,10 @@ import pyarrow as pa
 
 from sprintlens.llm.words import BYTES, slices, span_hashes
 
+# Bytes encoded at once: most of a new slice's pieces may be unknown, and the tokenizer's
+# answers take hundreds of bytes each.
+_SLICE = 1 << 20
+
 Cuts = Callable[[np.ndarray], np.ndarray]
 
 
@@ -39,7 +43,7 @@ class UnitEncoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null is empty."""
-        for _, data, offsets in slices(texts):
+        for _, data, offsets in slices(texts, _SLICE):
             if not len(data):
                 yield from (np.zeros(0, np.uint32) for _ in offsets[1:])
                 continue
