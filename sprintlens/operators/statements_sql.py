@@ -383,3 +383,24 @@ CAPACITY_ALERTS_SQL = _q(
     FROM accepted a JOIN worklogs w USING (upload_id) GROUP BY a.upload_id, a.capacity_hours
     HAVING sum(w.hours) > a.capacity_hours"""
 )
+_RESOLVED = """CASE WHEN has_resolved THEN resolved_raw IS NOT NULL
+  WHEN has_resolution THEN trim(resolution) <> '' WHEN has_status THEN done ELSE false END"""
+SPRINT_SCOPE_CHANGE_SQL = _q(
+    f"""SELECT a.upload_id,
+      coalesce((SELECT list_sort(list(DISTINCT issue_key)) FROM start_rows s WHERE s.upload_id = a.upload_id), []) AS planned,
+      coalesce((SELECT list_sort(list(DISTINCT issue_key)) FROM end_rows e WHERE e.upload_id = a.upload_id
+        AND (upload_id, issue_key) NOT IN (SELECT (upload_id, issue_key) FROM start_rows)), []) AS added,
+      coalesce((SELECT list_sort(list(DISTINCT issue_key)) FROM start_rows s WHERE s.upload_id = a.upload_id
+        AND (upload_id, issue_key) NOT IN (SELECT (upload_id, issue_key) FROM end_rows)), []) AS removed,
+      coalesce((SELECT list_sort(list(DISTINCT issue_key)) FROM tickets t WHERE t.upload_id = a.upload_id AND {_RESOLVED}), []) AS finished
+    FROM accepted a WHERE a.mode = 'scrum'"""
+)
+KPI_SUMMARY_BY_PROJECT_SQL = _q(
+    f""", parts AS (
+      SELECT upload_id, nullif(regexp_extract(issue_key, '{config.PROJECT_PATTERN}', 1), '') AS project,
+        CAST({_RESOLVED} AS INTEGER) AS resolved, CAST(has_status AND NOT done AS INTEGER) AS open, 0.0::DOUBLE AS hours FROM tickets
+      UNION ALL SELECT upload_id, project, 0, 0, hours FROM worklogs)
+    SELECT p.upload_id, p.project, a.mode, CAST(coalesce(sum(resolved), 0) AS BIGINT) AS throughput,
+      CAST(coalesce(sum(open), 0) AS BIGINT) AS wip, round_even(sum(hours) * 100, 0) / 100 AS hours
+    FROM parts p JOIN accepted a USING (upload_id) WHERE p.project IS NOT NULL GROUP BY ALL"""
+)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintlens import config
-from sprintlens.functions import round_even
+from sprintlens.functions import project_of, round_even
 from sprintlens.operators import effort, resolution, tickets
 from sprintlens.plans.dataset import ReportData
 
@@ -162,3 +162,27 @@ def team_hours_regression(data: ReportData, summary: DataFrame | None = None) ->
         F.when(line_ok, F.col("intercept")).alias("intercept"),
         F.when(line_ok & ~F.col("flat_y"), F.col("r2")).alias("r2"),
     )
+
+
+def kpi_summary_by_project(data: ReportData) -> DataFrame:
+    """Resolved tickets, work in progress and hours of each project within an upload.
+
+    Tickets and worklogs whose key has no project are left out."""
+    counted = (
+        data.tickets.withColumn("project", project_of("issue_key"))
+        .where(F.col("project").isNotNull())
+        .groupBy("upload_id", "project")
+        .agg(F.count_if(tickets.resolved_rule()).alias("throughput"), F.count_if(tickets.wip_rule()).alias("wip"))
+    )
+    hours = effort.time_per_project(data).select("upload_id", "project", "hours")
+    return (
+        counted.join(hours, ["upload_id", "project"], "full")
+        .join(data.accepted.select("upload_id", "mode"), "upload_id")
+        .select(
+            "upload_id",
+            "project",
+            "mode",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("throughput", "wip")],
+            F.coalesce("hours", F.lit(0.0)).alias("hours"),
+        )
+    )

@@ -91,6 +91,28 @@ def unplanned_tickets(data: ReportData) -> DataFrame:
     )
 
 
+def sprint_scope_change(data: ReportData) -> DataFrame:
+    """Each Scrum sprint's keys as four sorted lists: planned at its start, added since,
+    removed since, and finished. The lists are those of one sheet's tickets."""
+    none = F.lit(False)
+    rows = data.start_issues.select("upload_id", "issue_key", F.lit(True).alias("start"), none.alias("end"), none.alias("done"))
+    rows = rows.unionByName(data.end_issues.select("upload_id", "issue_key", none.alias("start"), F.lit(True).alias("end"), resolved_rule().alias("done")))
+    keys = rows.groupBy("upload_id", "issue_key").agg(*[F.bool_or(c).alias(c) for c in ("start", "end", "done")])
+    lists = {
+        "planned": F.col("start"),
+        "added": F.col("end") & ~F.col("start"),
+        "removed": F.col("start") & ~F.col("end"),
+        "finished": F.col("done"),
+    }
+    found = keys.groupBy("upload_id").agg(
+        *[F.array_sort(F.collect_list(F.when(rule, F.col("issue_key")))).alias(name) for name, rule in lists.items()]
+    )
+    empty = F.array().cast("array<string>")
+    return data.scrum.select("upload_id").join(found, "upload_id", "left").select(
+        "upload_id", *[F.coalesce(name, empty).alias(name) for name in lists]
+    )
+
+
 def unplanned(data: ReportData) -> DataFrame:
     """Distinct unplanned keys, and the End rows carrying them, per Scrum upload."""
     per_key = unplanned_tickets(data).groupBy("upload_id", "issue_key").agg(F.count("*").alias("rows"))

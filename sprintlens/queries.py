@@ -77,6 +77,14 @@ def no_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     return tickets.no_estimate(_data(spark, base_dir))
 
 
+def sprint_scope_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tickets.sprint_scope_change(_data(spark, base_dir))
+
+
+def kpi_summary_by_project(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summary.kpi_summary_by_project(_data(spark, base_dir))
+
+
 def unplanned(spark: SparkSession, base_dir: str) -> DataFrame:
     return tickets.unplanned(_data(spark, base_dir))
 
