@@ -17,6 +17,7 @@ smallest; values that need more bits are the exceptions.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -106,6 +107,8 @@ def read_file(content: bytes) -> tuple[int, int, np.ndarray, np.ndarray, np.ndar
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> UnitEncoder:
     """One for each Python worker, so that what it has learnt serves all its tasks."""
+    # Spark has a task on every core already; more threads would only hold more memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
     return UnitEncoder(word_cuts, lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])

@@ -17,7 +17,7 @@ from sprintlens.llm.words import BYTES, slices, span_hashes
 
 # Bytes encoded at once: most of a new slice's pieces may be unknown, and the tokenizer's
 # answers take hundreds of bytes each.
-_SLICE = 1 << 20
+_SLICE = 2 << 20
 
 Cuts = Callable[[np.ndarray], np.ndarray]
 

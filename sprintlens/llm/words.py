@@ -43,7 +43,7 @@ _powers: list[np.ndarray] = []
 
 def _power_tables(n: int) -> list[np.ndarray]:
     if not _powers or len(_powers[0]) < n:
-        factors = np.full((2, max(n, SLICE_BYTES + 1)), [[_BASE], [_INVERSE]], np.uint64)
+        factors = np.full((2, max(n, (2 << 20) + 1)), [[_BASE], [_INVERSE]], np.uint64)
         factors[:, 0] = 1
         _powers[:] = np.cumprod(factors, axis=1, dtype=np.uint64)
     return _powers
