@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from sprintlens.llm.tables import only, saved, without
 from sprintlens.llm.words import BYTES, mixed, slices, span_hashes
 
+# Bytes of text and strings handled at once: few enough for a processor's cache.
+_SLICE = 1 << 17
+_STRINGS = 400
+
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
     """``pick`` over each ``width`` neighbouring values, from every place on."""
@@ -52,17 +56,21 @@ def core_places(data: np.ndarray, offsets: np.ndarray, length: int, core: int) -
 
 
 def suffix_order(symbols: np.ndarray, length: int) -> np.ndarray:
-    """The order of all suffixes by at least their first ``length`` symbols."""
-    rank, done = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
+    """The order of all suffixes by at least their first ``length`` symbols, which are below 65536."""
+    n = len(symbols)
+    ahead = np.concatenate([symbols, np.zeros(3, symbols.dtype)]).astype(np.uint64)
+    key = (ahead[:n] << np.uint64(48)) | (ahead[1 : n + 1] << np.uint64(32)) | (ahead[2 : n + 2] << np.uint64(16)) | ahead[3:]
+    done = 4
     while True:
-        following = np.zeros_like(rank)
-        following[:-done] = rank[done:] + 1
-        key = rank * (len(rank) + 2) + following
-        order = np.argsort(key, kind="stable")
-        done *= 2
-        rank[order] = np.cumsum(np.concatenate([[0], key[order][1:] != key[order][:-1]]))
-        if done >= length or rank[order[-1]] == len(rank) - 1:
+        order = np.argsort(key)
+        ordered = key[order]
+        rank = np.empty(n, np.int64)
+        rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
+        if done >= length or rank[order[-1]] == n - 1:
             return order
+        key = rank * (n + 2)
+        key[:-done] += rank[done:] + 1
+        done *= 2
 
 
 def shared_prefixes(symbols: np.ndarray, length: int) -> np.ndarray:
@@ -74,32 +82,24 @@ def shared_prefixes(symbols: np.ndarray, length: int) -> np.ndarray:
     """
     n = len(symbols)
     order = suffix_order(symbols, length)
-    before = symbols[order - 1]  # the transform; the first suffix is preceded by the last symbol
-    by_symbol = np.argsort(before, kind="stable")  # row k after the extension comes from this row
-    together = np.concatenate([[False], before[by_symbol][1:] == before[by_symbol][:-1]])
-    rows = np.flatnonzero(together)
+    before = symbols[order - 1].astype(np.uint16)  # the transform; the first suffix is preceded by the last symbol
+    by_symbol = np.argsort(before, kind="stable").astype(np.int32)  # row k after the extension comes from this row
+    rows = np.flatnonzero(before[by_symbol][1:] == before[by_symbol][:-1]) + 1  # those together with the row above
+    here, above = by_symbol[rows], by_symbol[rows - 1]
     for _ in range(length - 1):
-        borders = np.cumsum(~together)
-        rows = rows[borders[by_symbol[rows]] == borders[by_symbol[rows - 1]]]
-        together = np.zeros(n, bool)
-        together[rows] = True
+        apart = np.ones(n, bool)
+        apart[rows] = False
+        borders = np.cumsum(apart, dtype=np.int32)
+        same = borders[here] == borders[above]
+        rows, here, above = rows[same], here[same], above[same]
         if not len(rows):
             break
-    shared = together.copy()
-    shared[:-1] |= together[1:]
     found = np.zeros(n, bool)
-    found[order[shared]] = True
+    found[order[rows]] = True
+    found[order[rows - 1]] = True
     return found
 
 
-def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """The stretches covered by strings of ``length`` bytes at ascending ``starts``."""
-    if not len(starts):
-        return []
-    new = np.flatnonzero(np.concatenate([[True], starts[1:] > starts[:-1] + length]))
-    return list(zip(starts[new].tolist(), (starts[np.append(new[1:], len(starts)) - 1] + length).tolist()))
-
-
 def without_repeats(docs: DataFrame, length: int = 400, core: int | None = None, most_strings: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept_sha256) of every document.
 
@@ -107,7 +107,8 @@ def without_repeats(docs: DataFrame, length: int = 400, core: int | None = None,
     anywhere else too, in the same or another document. A null text is empty. Rows with a
     null id are compared with nothing; rows that share an id are seen as one document.
     Cores with more than ``most_strings`` different surroundings are compared by the hashes
-    of all their strings, counted before the shuffle, so no task gathers such a group.
+    of all their strings, counted before the shuffle, so no task gathers such a group. That
+    number may be 32,000 at most, as symbols have 16 bits.
     """
     core = core or length * 3 // 4
     reach = length - core
@@ -116,7 +117,7 @@ def without_repeats(docs: DataFrame, length: int = 400, core: int | None = None,
 
     def find_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in slices(batch["text"], 1 << 20):
+            for row, data, offsets in slices(batch["text"], _SLICE):
                 at, hashes = core_places(data, offsets, length, core)
                 doc = np.searchsorted(offsets, at, "right") - 1
                 first, end = np.maximum(at - reach, offsets[doc]), np.minimum(at + length, offsets[doc + 1])
@@ -149,7 +150,8 @@ def without_repeats(docs: DataFrame, length: int = 400, core: int | None = None,
     texts = only(long_enough, wanted.select("id")).dropDuplicates(["id"]).join(wanted, "id")
     strings = saved(texts.mapInArrow(cut_out, f"id {kind}, core long, at int, large boolean, left binary, right binary"))
 
-    def expand(table: pa.Table) -> pa.Table:
+    def repeated_in(table: pa.Table) -> Iterator[tuple[int, int, int]]:
+        """(row, start, end) of each stretch that strings with the same core repeat."""
         left, right = table["left"].to_pylist(), table["right"].to_pylist()
         _, symbol = np.unique(table["core"].to_numpy(), return_inverse=True)
         sizes = np.array([len(a) + len(b) + 2 for a, b in zip(left, right)])
@@ -160,13 +162,22 @@ def without_repeats(docs: DataFrame, length: int = 400, core: int | None = None,
         symbols[ends - 1] = 256 + len(sizes) + np.arange(len(sizes))  # every string ends with a symbol of its own
         starts = np.flatnonzero(shared_prefixes(symbols, reach + 1))
         string = np.searchsorted(ends, starts, "right")
-        out = []
-        for k, own in zip(np.unique(string), np.split(starts, np.flatnonzero(np.diff(string)) + 1)):
-            out += [(k, a, b) for a, b in _runs(own - middle[k] + table["at"][int(k)].as_py(), length)]
+        begins = starts - middle[string] + table["at"].to_numpy()[string]
+        new = np.flatnonzero(np.concatenate([[True], (string[1:] != string[:-1]) | (begins[1:] > begins[:-1] + length)]))[: len(starts)]
+        last = np.append(new[1:], len(starts))[: len(new)] - 1
+        yield from zip(string[new].tolist(), begins[new].tolist(), (begins[last] + length).tolist())
+
+    def expand(table: pa.Table) -> pa.Table:
+        table = table.sort_by("core")
+        keys, out, first = table["core"].to_numpy(), [], 0
+        while first < len(keys):
+            end = int(np.searchsorted(keys, keys[min(first + _STRINGS, len(keys)) - 1], "right"))
+            out += [(first + k, a, b) for k, a, b in repeated_in(table.slice(first, end - first))]
+            first = end
         columns = list(zip(*out)) or [(), (), ()]
         return pa.table({"id": table["id"].take(pa.array(columns[0], pa.int64())), "start": pa.array(columns[1], pa.int32()), "end": pa.array(columns[2], pa.int32())})
 
-    tasks = 1 + strings.count() // most_strings
+    tasks = 1 + strings.count() // 2000
     normal = strings.where("not large").withColumn("task", F.pmod(F.xxhash64("core"), F.lit(tasks)))
     spans.append(normal.groupBy("task").applyInArrow(expand, f"id {kind}, start int, end int"))
 
