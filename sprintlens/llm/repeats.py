@@ -78,25 +78,33 @@ def shared_prefixes(symbols: np.ndarray, length: int) -> np.ndarray:
 
     Between neighbours in the Burrows-Wheeler transform stands a border once their common
     prefix is known to be shorter. Extending all intervals between borders by the symbol in
-    front, two occurrences of it stay together if no border lies between them.
+    front, two occurrences of it stay together if no border lies between them. Occurrences in
+    neighbouring rows are looked at only when the border between them appears.
     """
     n = len(symbols)
     order = suffix_order(symbols, length)
     before = symbols[order - 1].astype(np.uint16)  # the transform; the first suffix is preceded by the last symbol
     by_symbol = np.argsort(before, kind="stable").astype(np.int32)  # row k after the extension comes from this row
-    rows = np.flatnonzero(before[by_symbol][1:] == before[by_symbol][:-1]) + 1  # those together with the row above
+    extended = np.empty(n, np.int32)
+    extended[by_symbol] = np.arange(n, dtype=np.int32)
+    apart = np.concatenate([[True], before[by_symbol][1:] != before[by_symbol][:-1]])  # from the row above
+    near = np.concatenate([[False], by_symbol[1:] == by_symbol[:-1] + 1])
+    rows = np.flatnonzero(~apart & ~near)
     here, above = by_symbol[rows], by_symbol[rows - 1]
+    new = np.flatnonzero(apart)
     for _ in range(length - 1):
-        apart = np.ones(n, bool)
-        apart[rows] = False
         borders = np.cumsum(apart, dtype=np.int32)
         same = borders[here] == borders[above]
-        rows, here, above = rows[same], here[same], above[same]
-        if not len(rows):
+        follow = extended[new]
+        new = np.concatenate([follow[near[follow] & ~apart[follow]], rows[~same]])
+        if not len(new):
             break
+        apart[new] = True
+        rows, here, above = rows[same], here[same], above[same]
+    together = np.flatnonzero(~apart)
     found = np.zeros(n, bool)
-    found[order[rows]] = True
-    found[order[rows - 1]] = True
+    found[order[together]] = True
+    found[order[together - 1]] = True
     return found
 
 
