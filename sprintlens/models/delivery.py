@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sprintlens.functions import project_of
 from sprintlens.operators import resolution, summary
 from sprintlens.plans.dataset import ReportData
 
@@ -26,9 +27,9 @@ HALF_WEIGHT_AGE = 6  # reports after which one counts half as much in a forecast
 
 
 def upload_split(data: ReportData, held_out: float = HELD_OUT_SHARE, seed: int = SEED) -> DataFrame:
-    """(upload_id, split): a seeded random split of the accepted uploads."""
-    train, test = data.accepted.select("upload_id").randomSplit([1.0 - held_out, held_out], seed)
-    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    """(upload_id, split): accepted uploads split by a hash of their id, the same on every run."""
+    draw = F.pmod(F.xxhash64("upload_id", F.lit(seed)), F.lit(1000))
+    return data.accepted.select("upload_id", F.when(draw < int(held_out * 1000), "test").otherwise("train").alias("split"))
 
 
 def _categorical(cols: list[str]) -> list:
@@ -43,16 +44,15 @@ def ticket_features(data: ReportData) -> DataFrame:
     """One row per End ticket of an upload with a status column: label and features.
 
     Early work is what was logged on the ticket in the first days of the
-    upload's work period (from its first dated worklog).
+    upload's work period. A few entries are dated weeks before the sprint, so
+    the period starts at the 5th percentile of the entries' days.
     """
-    starts = (
-        data.worklogs.where(F.col("work_date").isNotNull())
-        .groupBy("upload_id")
-        .agg(F.min("work_date").alias("period_start"))
-    )
+    day = F.unix_date(F.col("work_date").cast("date"))
+    dated = data.worklogs.where(F.col("work_date").isNotNull()).withColumn("day", day)
+    starts = dated.groupBy("upload_id").agg(F.floor(F.percentile("day", 0.05)).alias("first_day"))
     early = (
-        data.worklogs.join(starts, "upload_id")
-        .where(F.col("work_date") < F.col("period_start") + F.expr(f"INTERVAL {EARLY_DAYS} DAYS"))
+        dated.join(starts, "upload_id")
+        .where((F.col("day") >= F.col("first_day")) & (F.col("day") < F.col("first_day") + EARLY_DAYS))
         .groupBy("upload_id", "issue_key")
         .agg(F.sum("hours").alias("early_hours"), F.count("*").alias("early_entries"))
     )
@@ -101,15 +101,14 @@ def ticket_done_classifier(data: ReportData) -> DataFrame:
 
 
 def resolution_features(data: ReportData) -> DataFrame:
-    """Resolved Scrum tickets with their resolution days and descriptive features."""
-    rows = resolution.resolution_time_scrum(data).select("upload_id", "row_no", "issue_key", "project", "resolution_days")
-    attrs = data.end_issues.select("upload_id", "row_no", "issue_type", "priority", "original_estimate")
-    return rows.join(attrs, ["upload_id", "row_no"]).select(
+    """Scrum tickets with descriptive features and, once resolved, their resolution days."""
+    resolved = resolution.resolution_time_scrum(data).select("upload_id", "row_no", "resolution_days")
+    return data.end_issues.join(resolved, ["upload_id", "row_no"], "left").select(
         "upload_id",
         "row_no",
         "issue_key",
         F.col("resolution_days").alias("label"),
-        F.coalesce(F.col("project"), F.lit("none")).alias("project"),
+        F.coalesce(project_of("issue_key"), F.lit("none")).alias("project"),
         F.coalesce(F.lower("priority"), F.lit("none")).alias("priority"),
         F.coalesce(F.col("issue_type"), F.lit("none")).alias("issue_type"),
         F.coalesce(F.col("original_estimate") / 3600.0, F.lit(0.0)).alias("estimate_hours"),
@@ -117,28 +116,33 @@ def resolution_features(data: ReportData) -> DataFrame:
 
 
 def resolution_days_model(data: ReportData) -> DataFrame:
-    """Predicted resolution days per resolved ticket (gradient-boosted trees)."""
-    rows = resolution_features(data).join(upload_split(data), "upload_id")
+    """Predicted resolution days of every ticket, learnt from the resolved ones
+    (gradient-boosted trees); ``resolution_days`` is null for open tickets. A few
+    tickets take very long, so the trees fit the logarithm of the days."""
+    rows = resolution_features(data).join(upload_split(data), "upload_id").withColumn("log_days", F.log1p(F.greatest("label", F.lit(0.0))))
     pipeline = Pipeline(
         stages=_categorical(["project", "priority", "issue_type"])
         + [
             VectorAssembler(
                 inputCols=["project_vec", "priority_vec", "issue_type_vec", "estimate_hours"], outputCol="features"
             ),
-            GBTRegressor(maxIter=20, maxDepth=4, seed=SEED),
+            GBTRegressor(labelCol="log_days", maxIter=20, maxDepth=3, minInstancesPerNode=20, seed=SEED),
         ]
     )
-    model = pipeline.fit(rows.where(F.col("split") == "train"))
+    model = pipeline.fit(rows.where((F.col("split") == "train") & F.col("label").isNotNull()))
     return model.transform(rows).select(
-        "upload_id", "row_no", "issue_key", "split", F.col("label").alias("resolution_days"), F.col("prediction").alias("predicted_days")
+        "upload_id", "row_no", "issue_key", "split", F.col("label").alias("resolution_days"), F.expm1("prediction").alias("predicted_days")
     )
 
 
 def sprint_hours_forecast(data: ReportData) -> DataFrame:
     """Each team's logged hours for its next report: the least-squares trend of all
     its reports, older ones weighing less, extended one report ahead (their weighted
-    mean when there are fewer than three)."""
-    reports = summary.kpi_summary(data).join(data.accepted.select("upload_id", "team", "uploaded_at"), "upload_id")
+    mean when there are fewer than three). Of a file uploaded again, the newest counts."""
+    uploads = data.accepted.select("upload_id", "team", "file_name", "uploaded_at")
+    newest_copy = Window.partitionBy("team", "file_name").orderBy(F.desc("uploaded_at"), F.desc("upload_id"))
+    uploads = uploads.withColumn("copy", F.row_number().over(newest_copy)).where("copy = 1 or file_name is null")
+    reports = summary.kpi_summary(data).join(uploads, "upload_id")
     newest_first = Window.partitionBy("team").orderBy(F.desc("uploaded_at"), F.desc("upload_id"))
     # x = -age puts the newest report at -1; the next report sits at x = 0.
     x, y = -F.row_number().over(newest_first).cast("double"), F.col("logged_hours")

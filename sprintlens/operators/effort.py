@@ -144,9 +144,16 @@ def person_weekly_hours(data: ReportData) -> DataFrame:
 
 
 def effort_rollup(data: ReportData) -> DataFrame:
-    """Hours by team, project and month with every subtotal level in one result."""
-    rows = data.worklogs.where(F.col("project").isNotNull() & F.col("work_date").isNotNull()).join(
-        data.accepted.select("upload_id", "team"), "upload_id"
+    """Hours by team, project and month with every subtotal level in one result.
+
+    A roll-up copies each of its rows once per level, so worklogs are summed
+    per upload, project and month before it.
+    """
+    rows = (
+        data.worklogs.where(F.col("project").isNotNull() & F.col("work_date").isNotNull())
+        .groupBy("upload_id", "project", _month("work_date").alias("month"))
+        .agg(F.sum("hours").alias("hours"), F.count("*").alias("n_entries"))
+        .join(data.accepted.select("upload_id", "team"), "upload_id")
     )
     level = (
         F.when(F.grouping_id() == 0, F.lit("team_project_month"))
@@ -155,9 +162,8 @@ def effort_rollup(data: ReportData) -> DataFrame:
         .otherwise(F.lit("total"))
     )
     return (
-        rows.withColumn("month", _month("work_date"))
-        .rollup("team", "project", "month")
-        .agg(level.alias("level"), F.sum("hours").alias("hours"), F.count("*").alias("n_entries"))
+        rows.rollup("team", "project", "month")
+        .agg(level.alias("level"), F.sum("hours").alias("hours"), F.sum("n_entries").alias("n_entries"))
         .select("level", "team", "project", "month", "hours", "n_entries")
     )
 
@@ -194,24 +200,17 @@ def future_dated_worklogs(data: ReportData) -> DataFrame:
 def duplicate_worklogs(worklog_entries: DataFrame) -> DataFrame:
     """Worklog ids that occur in more than one row, over all raw rows.
 
-    Ids are counted first (a small, map-side combined shuffle of ids only);
-    whole rows are compared only for the few repeated ids, so the long
-    description text never crosses the network for the other rows.
+    Upload and row number identify a sheet row, so rows equal in both are exact
+    copies. One scan of three narrow columns tells them apart; texts aren't read.
     """
-    repeated = (
-        worklog_entries.groupBy("worklog_id")
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-    )
-    rows = worklog_entries.join(repeated.select("worklog_id"), "worklog_id", "left_semi")
-    copies = rows.groupBy(*worklog_entries.columns).agg(F.count("*").alias("copies"))
-    per_id = copies.groupBy("worklog_id").agg(
-        F.count_distinct("upload_id").alias("n_uploads"),
-        F.count("*").alias("n_distinct"),
+    sheet_rows = (
+        worklog_entries.where(F.col("worklog_id").isNotNull())
+        .groupBy("worklog_id", "upload_id", "row_no")
+        .agg(F.count("*").alias("copies"))
     )
-    return repeated.join(per_id, "worklog_id").select(
-        "worklog_id",
-        F.col("n_rows").cast("bigint"),
-        "n_uploads",
-        (F.col("n_rows") - F.col("n_distinct")).cast("bigint").alias("n_exact_copies"),
+    per_id = sheet_rows.groupBy("worklog_id").agg(
+        F.sum("copies").alias("n_rows"),
+        F.count_distinct("upload_id").alias("n_uploads"),
+        F.sum(F.col("copies") - 1).alias("n_exact_copies"),
     )
+    return per_id.where(F.col("n_rows") > 1)

@@ -178,16 +178,18 @@ def people_across_teams(data: ReportData) -> DataFrame:
 def worklog_hours_outliers(data: ReportData, k: float = 5.0) -> DataFrame:
     """Worklog entries far from a person's usual entry size (median absolute deviation).
 
-    Exact medians are computed per person; Spark's percentile keeps a count
-    per distinct value, and entry sizes have few distinct values.
+    Entry sizes have few distinct values, so both exact medians come from the
+    number of entries per person and size; worklogs are joined to them once.
     """
     rows = data.worklogs.where(F.col("user_name").isNotNull()).select("upload_id", "row_no", "user_name", "hours")
-    medians = rows.groupBy("user_name").agg(F.percentile("hours", 0.5).alias("m"))
-    with_m = rows.join(medians, "user_name").withColumn("dev", F.abs(F.col("hours") - F.col("m")))
-    mads = with_m.groupBy("user_name").agg(F.percentile("dev", 0.5).alias("d"))
+    sizes = rows.groupBy("user_name", "hours").agg(F.count("*").alias("n"))
+    medians = sizes.groupBy("user_name").agg(F.percentile("hours", 0.5, F.col("n")).alias("m"))
+    deviations = sizes.join(medians, "user_name").withColumn("dev", F.abs(F.col("hours") - F.col("m")))
+    usual = deviations.groupBy("user_name", "m").agg(F.percentile("dev", 0.5, F.col("n")).alias("d"))
     return (
-        with_m.join(mads, "user_name")
-        .where((F.col("d") > 0) & (F.col("dev") > F.lit(k) * F.col("d")))
+        rows.join(usual.where(F.col("d") > 0), "user_name")
+        .withColumn("dev", F.abs(F.col("hours") - F.col("m")))
+        .where(F.col("dev") > F.lit(k) * F.col("d"))
         .select(
             "upload_id",
             "row_no",

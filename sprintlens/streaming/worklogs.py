@@ -83,17 +83,19 @@ def ingest_worklogs(
     """Stream worklog rows into the canonical worklog table (exactly once).
 
     Rows of accepted uploads are cleaned and appended to ``<out>/worklogs``;
-    rows of rejected uploads go to ``<out>/quarantine`` and nowhere else.
+    rows of rejected uploads, and of uploads that aren't listed, go to
+    ``<out>/quarantine`` with the reason and nowhere else.
     Both are written per batch id, so a replayed batch replaces itself.
     """
     rows = worklog_stream(spark, landing, max_files)
     accepted = data.accepted.select("upload_id")
-    rejected = data.rejected.select("upload_id", "reason")
+    listed = data.uploads.select("upload_id", F.coalesce("reason", F.lit("")).alias("reason"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         clean = canonical_worklogs(batch, accepted)
-        quarantined = batch.join(rejected, "upload_id")
+        reasons = batch.join(listed, "upload_id", "left").withColumn("reason", F.coalesce("reason", F.lit("unknown upload")))
+        quarantined = reasons.where(F.col("reason") != "")
         for frame, name in ((clean, "worklogs"), (quarantined, "quarantine")):
             (
                 frame.withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -208,6 +210,7 @@ def capacity_alerts(spark: SparkSession, landing: str, data: ReportData, out_dir
     alerts_path = f"{out_dir}/capacity_alerts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         _upsert_batches(totals_path, ["upload_id"])(batch, batch_id)
         over = batch.join(capacity, "upload_id").where(F.col("logged_hours") > F.col("capacity_hours"))
         earlier = read_dataset(spark, alerts_path)
@@ -221,6 +224,7 @@ def capacity_alerts(spark: SparkSession, landing: str, data: ReportData, out_dir
             .partitionBy(BATCH)
             .parquet(alerts_path)
         )
+        batch.unpersist()
 
     return (
         totals.writeStream.outputMode("update")

@@ -108,7 +108,10 @@ def test_done_classifier_beats_majority(spark, sf):
 
 
 def test_resolution_model_beats_mean(spark, sf):
-    rows = q.resolution_days_model(spark, sf).collect()
+    tickets = q.resolution_days_model(spark, sf).collect()
+    assert all(r["predicted_days"] is not None for r in tickets)
+    rows = [r for r in tickets if r["resolution_days"] is not None]
+    assert len(rows) < len(tickets)  # open tickets are predicted too
     train = [r["resolution_days"] for r in rows if r["split"] == "train"]
     test = [r for r in rows if r["split"] == "test"]
     assert train and test
@@ -121,11 +124,12 @@ def test_resolution_model_beats_mean(spark, sf):
 def test_forecast_matches_brute_force(spark, sf):
     reports = (
         q.kpi_summary(spark, sf)
-        .join(ReportData.read(spark, sf).accepted.select("upload_id", "team", "uploaded_at"), "upload_id")
+        .join(ReportData.read(spark, sf).accepted.select("upload_id", "team", "file_name", "uploaded_at"), "upload_id")
         .collect()
     )
+    newest = {(r["team"], r["file_name"]): r for r in sorted(reports, key=lambda r: (r["uploaded_at"], r["upload_id"]))}
     by_team = defaultdict(list)
-    for r in reports:
+    for r in newest.values():
         by_team[r["team"]].append(r)
     got = {r["team"]: r for r in q.sprint_hours_forecast(spark, sf).collect()}
     assert set(got) == set(by_team)
