@@ -117,6 +117,15 @@ def test_passages_are_kept_once(spark):
     assert all(left[k] == texts[k] for k in (0, 1, 3, 4))
 
 
+def test_short_repeated_lines_and_paragraphs_are_removed(spark):
+    texts = ["Read more here\nOne of a kind\n\nA short note\nin two lines", "Its own text\nread  more HERE\nThe end", "We say Read more here today\n\nA short\nnote in two lines\n\nThe end\nThe end"]
+    docs = frame(spark, texts)
+    spans = repeated_spans(docs)
+    assert {(r["doc_id"], r["words"], r["kept_doc_id"]) for r in spans.collect()} == {(1, 3, 0), (2, 10, 0)}
+    left = {r["doc_id"]: r["text"] for r in without_spans(docs, spans).collect()}
+    assert left == {0: texts[0], 1: "Its own text\nThe end", 2: "We say Read more here today\n\n"}
+
+
 def test_benchmark_overlaps_survive_changed_words(spark):
     item = prose(8, 30).split()
     changed = [w if k % 7 != 3 else "other" for k, w in enumerate(item)]
