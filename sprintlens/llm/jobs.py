@@ -17,7 +17,7 @@ from sprintlens.llm.blocks import fit_labeller, main_text
 from sprintlens.llm.decontamination import benchmark_overlaps
 from sprintlens.llm.neighbours import nearest
 from sprintlens.llm.ngram_join import NgramJoin
-from sprintlens.llm.pieces import encode_pieces
+from sprintlens.llm.pieces import decode_pieces, encode_pieces
 from sprintlens.llm.repeats import without_repeats
 from sprintlens.llm.quality import fit_quality, held_out, score_quality
 from sprintlens.llm.token_blocks import read_token_files, write_token_files
@@ -79,10 +79,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The SentencePiece ids of every document."""
+    """Save the SentencePiece ids of every document; the ids as read back, and the text they decode to."""
     docs, model = table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(docs, model)
-    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+    files = f"{checkpoint_root(spark)}/pieces-{uuid.uuid4().hex}"
+    encode_pieces(docs, model).write.parquet(files)
+    decoded = decode_pieces(spark.read.parquet(files), model)
+    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "text")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,15 +162,17 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 32_768, i
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """(id, text) of every row of ids; null ids give an empty text."""
+    """(id, ids, text) of every row of ids; null ids give an empty text."""
     with open(model_file, "rb") as file:
         model = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model.value)
-        for batch in batches:
-            texts = processor.decode([ids or [] for ids in batch["ids"].to_pylist()], num_threads=1) if batch.num_rows else []
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(texts, pa.string())], names=["id", "text"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                texts = processor.decode([ids or [] for ids in batch["ids"].to_pylist()], num_threads=1)
+                yield pa.RecordBatch.from_arrays([batch["id"], batch["ids"], pa.array(texts, pa.string())], names=["id", "ids", "text"])
 
     rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
-    return rows.mapInArrow(decode, f"id {rows.schema['id'].dataType.simpleString()}, text string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(decode, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, text string").withColumnsRenamed({"id": id_col, "ids": ids_col})

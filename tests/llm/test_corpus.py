@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from sprintlens.llm import jobs
 from sprintlens.llm.blocks import fit_labeller, main_text
 from sprintlens.llm.decontamination import benchmark_overlaps
 from sprintlens.llm.neighbours import nearest
@@ -106,6 +107,14 @@ def test_sentence_pieces(spark, texts):
     assert decoded == {k: (t or "").replace("▁", " ") for k, t in enumerate(texts)}
 
 
+def test_all_documents_are_decoded_from_their_saved_pieces(spark, texts, tmp_path):
+    texts = [*texts, prose(12, 12_000)]  # long enough to be encoded in chunks
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.document_pieces(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {k: (t or "").replace("▁", " ") for k, t in enumerate(texts)}
+    assert all(r["n_pieces"] == len(r["ids"]) for r in rows)
+
+
 def test_passages_are_kept_once(spark):
     passage = "Here starts a passage. " + prose(3, 60) + "."
     texts = [prose(4, 80) + " " + passage, prose(5, 80), prose(6, 30) + " " + passage + " " + prose(7, 30), None, "Short. Short."]
