@@ -171,16 +171,19 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     names = ["source_file", "status", "sheet_idx", "sheet_name", "row_idx", "col_idx", "value"]
     types = [pa.string(), pa.string(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.string()]
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            rows = list(decode_workbook(path, content or b""))
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            rows = list(decode_workbook(path.as_py(), content.as_py() or b""))
             columns = list(zip(*rows)) if rows else [[] for _ in names]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(col), type=t) for col, t in zip(columns, types)], names=names
             )
 
 
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decode files given as rows of ``path`` and ``content`` into cell rows; null content is unreadable."""
+    return files.mapInArrow(_decode_batches, CELL_SCHEMA)
+
+
 def scan_workbooks(spark: SparkSession, location: str, glob: str = "*") -> DataFrame:
     """Decode every file under ``location`` (recursively, matching ``glob``) into cell rows."""
     files = (
@@ -193,4 +196,4 @@ def scan_workbooks(spark: SparkSession, location: str, glob: str = "*") -> DataF
     # binaryFile packs whole files into scan partitions up to
     # spark.sql.files.maxPartitionBytes, which bounds the bytes a task holds;
     # the files are decoded where they are read, without a shuffle.
-    return files.mapInArrow(_decode_batches, CELL_SCHEMA)
+    return decode_files(files)
