@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from sprintlens.llm.words import byte_classes, mixed, slices, words
 
-# Six of eight to eleven neighbouring words each.
-MASKS = ("11101011", "110100111", "1101010011", "10110010101")
+# Six of seven to eleven neighbouring words each. Whichever three of 13 words are changed,
+# one of these fits somewhere between them.
+MASKS = ("11101011", "110100111", "1101010011", "10110010101", "1110001011", "1111011", "11000011011")
+# The same for a quarter of the words of an item that has only eight to twelve.
+SHORT_MASKS = ("111", "11011")
 
 
 def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -42,8 +45,11 @@ class _Items:
         for _, data, offsets in slices(pa.array(texts, pa.string())):
             _, _, hashes, at = words(data, offsets, inside)
             self.hashes += [hashes[a:b] for a, b in zip(at[:-1], at[1:])]
+        self.masks: set[str] = set()
         for item, hashes in enumerate(self.hashes):
-            for mask in MASKS:
+            masks = MASKS if len(hashes) > 12 else SHORT_MASKS if len(hashes) > 7 else ()
+            self.masks.update(masks)
+            for mask in masks:
                 found = _seeds(hashes, mask)
                 seeds.append(found)
                 places.append(np.stack([np.full(len(found), item), np.arange(len(found))], 1))
@@ -57,7 +63,7 @@ class _Items:
     def hits(self, hashes: np.ndarray) -> np.ndarray:
         """(word, item, item's word) wherever a seed of the document is one of an item."""
         found = [np.zeros((0, 3), np.int64)]
-        for mask in MASKS:
+        for mask in self.masks:
             seeds = _seeds(hashes, mask)
             at = np.flatnonzero(self.maybe[seeds >> np.uint64(64 - self.bits)])
             low, high = (np.searchsorted(self.seeds, seeds[at], side) for side in ("left", "right"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 from hashlib import sha256
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -146,6 +147,15 @@ def test_benchmark_overlaps_survive_changed_words(spark):
     assert benchmark_overlaps(docs.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_overlaps_wherever_a_quarter_of_the_words_is_changed(spark):
+    items = {n: [f"{w}{n}" for w in WORDS[:n]] for n in range(8, 14)}
+    places = [(n, at) for n in items for at in combinations(range(n), n // 4)]
+    docs = frame(spark, ["before " + " ".join("other" if k in at else w for k, w in enumerate(items[n])) + " after" for n, at in places])
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    rows = benchmark_overlaps(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == {(k, n) for k, (n, _) in enumerate(places)}
+
+
 def test_nearest_vectors(spark):
     random_rows = np.random.default_rng(1).standard_normal((3000, 24)).astype(np.float32)
     random_rows[100:130] = random_rows[0]
