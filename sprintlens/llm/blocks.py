@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -92,14 +93,18 @@ def text_blocks(html: str) -> list[list]:
     return reader.blocks
 
 
+@lru_cache(maxsize=100_000)
+def _word_place(word: str) -> int:
+    return crc32(word.encode()) % _WORDS
+
+
 def _features(blocks: list[list]) -> np.ndarray:
     out = np.zeros((len(blocks), _INPUT), np.float32)
     for row, (path, text, linked) in zip(out, blocks):
         for name in path:
             row[crc32(name.encode()) % _PATH] = 1
-        words = text[:2000].split()
-        for word in words[:40]:  # a block's kind shows in its first words; its text is kept whole
-            row[_PATH + crc32(word.lower().encode()) % _WORDS] += 1 / min(len(words), 40)
+        words = text.lower().split()
+        row[_PATH : _PATH + _WORDS] = np.bincount(list(map(_word_place, words)), minlength=_WORDS) / len(words)
         row[-_SIZES:] = np.log1p(len(text)) / 8, linked / max(1, len(text)), text[-1] in ".!?", len(blocks) / 100
     return out
 

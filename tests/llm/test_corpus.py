@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sprintlens.llm import jobs
-from sprintlens.llm.blocks import fit_labeller, main_text
+from sprintlens.llm.blocks import _features, fit_labeller, main_text
 from sprintlens.llm.decontamination import benchmark_overlaps
 from sprintlens.llm.neighbours import nearest
 from sprintlens.llm.ngram_join import NgramJoin
@@ -194,3 +194,9 @@ def test_page_text(spark):
     rows = {r["page_id"]: r for r in main_text(pages, fit_labeller(pages)).collect()}
     assert all(rows[k]["text"] == f"{p[2]} {p[3]} & co {p[4]}" for k, p in enumerate(parts))
     assert rows[60]["text"] == rows[61]["text"] == "" and rows[0]["n_chars"] == len(rows[0]["text"])
+
+
+def test_all_words_of_a_block_count():
+    start = prose(13, 500)
+    one, other = (_features([[["p"], f"{start} {end}", 0]]) for end in ("reply share", "share share"))
+    assert (one != other).any()
