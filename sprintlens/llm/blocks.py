@@ -228,18 +228,36 @@ def _variant(blocks: list[list], labels: np.ndarray, random: np.random.Generator
     return out, np.array(y_out, np.float32)
 
 
+# Tags that may name main text; whether they hold any shows when the page is read.
+_NAMED = r"(?i)<[^<>]*(?<![a-z])(article|main)(?![a-z])"
+
+
+def _with_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages that can be learnt from."""
+    for batch in batches:
+        yield batch.filter(pa.array([_by_names(text_blocks(html.as_py())) is not None for html in batch["html"]], pa.bool_()))
+
+
 def fit_labeller(pages: DataFrame, max_pages: int = 300, html_col: str = "html") -> BlockLabeller:
-    """Train on at most about ``max_pages`` pages, drawn by a hash of their text from all."""
-    total = pages.count()
-    draw = F.pmod(F.xxhash64(html_col), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_pages / max(total, 1)))
-    htmls = sorted(r[0] for r in pages.where(draw & (F.length(html_col) < 100_000)).select(html_col).limit(2 * max_pages).collect())
-    random, learned = np.random.default_rng(9), []
-    for html in htmls:
-        blocks = text_blocks(html)
-        labels = _by_names(blocks)
-        if labels is not None:
-            learned += [(_features(b), y) for b, y in [(blocks, labels), *(_variant(blocks, labels, random) for _ in range(3))]]
-    return BlockLabeller().fit(learned) if learned else BlockLabeller()
+    """Train on at most about ``max_pages`` of the pages whose markup names their main text,
+    drawn by a hash of their text; a ValueError if there are pages with text, but none such."""
+    named = pages.select(F.col(html_col).alias("html")).where(F.col("html").rlike(_NAMED))
+    total = named.count()
+    draw = F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_pages / max(total, 1)))
+    drawn = named.where(draw & (F.length("html") < 100_000)).limit(2 * max_pages)
+    rare = named.mapInArrow(_with_names, "html string").orderBy(F.length("html"), F.xxhash64("html")).limit(max_pages)
+    for sample in (drawn, rare):  # all pages are read only if the draw has none to learn from
+        random, learned = np.random.default_rng(9), []
+        for html in sorted(r[0] for r in sample.collect()):
+            blocks = text_blocks(html)
+            labels = _by_names(blocks)
+            if labels is not None:
+                learned += [(_features(b), y) for b, y in [(blocks, labels), *(_variant(blocks, labels, random) for _ in range(3))]]
+        if learned:
+            return BlockLabeller().fit(learned)
+    if not pages.where(F.trim(html_col) != "").isEmpty():
+        raise ValueError("no page has an article or main tag with text to learn from")
+    return BlockLabeller()
 
 
 def main_text(pages: DataFrame, labeller: BlockLabeller, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -200,3 +200,12 @@ def test_all_words_of_a_block_count():
     start = prose(13, 500)
     one, other = (_features([[["p"], f"{start} {end}", 0]]) for end in ("reply share", "share share"))
     assert (one != other).any()
+
+
+def test_labeller_finds_the_rare_pages_that_name_their_main_text(spark):
+    plain = [(k, f"<body><a href=/main>{prose(k, 3)}</a><p>{prose(k, 20)}</p></body>") for k in range(400)]
+    named = [(400 + k, f"<body><nav>{prose(k, 3)}</nav><article><p>{prose(k, 30)}</p></article></body>") for k in range(2)]
+    pages = spark.createDataFrame(plain + named, "page_id long, html string")
+    assert fit_labeller(pages, max_pages=4).weights[2].any()
+    with pytest.raises(ValueError):
+        fit_labeller(pages.where("page_id < 400"), max_pages=4)
