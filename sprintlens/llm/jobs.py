@@ -20,9 +20,11 @@ from sprintlens.llm.ngram_join import NgramJoin
 from sprintlens.llm.pieces import decode_pieces, encode_pieces
 from sprintlens.llm.repeats import without_repeats
 from sprintlens.llm.quality import fit_quality, held_out, score_quality
+from sprintlens.llm.sharding import packed
 from sprintlens.llm.token_blocks import read_token_files, write_token_files
 from sprintlens.llm.unit_dedup import repeated_spans
 from sprintlens.llm.url_rules import ALLOW, BLOCK, judge_urls
+from sprintlens.llm.whitening import fit_whitening, whitened
 from sprintlens.store.paths import checkpoint_root
 
 URL_RULES = [
@@ -95,3 +97,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur elsewhere too."""
     return without_repeats(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the four directions of most variance, in standard deviations."""
+    vectors = table(spark, folder, "embeddings")
+    found = whitened(vectors, fit_whitening(vectors, "embedding"), "embedding", ["vec_id"])
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, out of forty of nearly equal sizes, and its place there."""
+    docs = table(spark, folder, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    found = packed(docs, 40, ["doc_id", "text_crc32"])
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

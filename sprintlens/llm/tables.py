@@ -20,16 +20,17 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _listed(ids: DataFrame) -> DataFrame:
+def listed(ids: DataFrame) -> DataFrame:
+    """``ids``, marked for broadcast if they are few enough for that."""
     ids = saved(ids)
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
 def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is in the one column of ``ids``, which has the same name."""
-    return rows.join(_listed(ids), ids.columns[0], "left_semi")
+    return rows.join(listed(ids), ids.columns[0], "left_semi")
 
 
 def without(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id isn't in the one column of ``ids``; those with a null id stay."""
-    return rows.join(_listed(ids), ids.columns[0], "left_anti")
+    return rows.join(listed(ids), ids.columns[0], "left_anti")
