@@ -100,8 +100,8 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 32_768, i
     """(id, ids) of every row of ``docs``: the ids that the SentencePiece library gives.
 
     Null and empty texts have no ids. Documents of more than ``chunk_chars`` characters are
-    dealt out in chunks; rows of them that share an id must have the same text and come out
-    once. Rows with a null id are encoded each for itself.
+    dealt out in chunks; rows of them that share an id must have the same text. Repeated
+    rows all come out. Rows with a null id are encoded each for itself.
     """
     spark = docs.sparkSession
     with open(model_file, "rb") as file:
@@ -158,6 +158,7 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 32_768, i
     paths = parts.mapInArrow(transfers, f"id {kind}, chunk int, states int, matrix binary").groupBy("id").applyInArrow(scan, f"id {kind}, chunk int, from_state int, to_state int")
     found = parts.join(paths, ["id", "chunk"]).mapInArrow(backtrace, f"id {kind}, chunk int, ids array<int>")
     giants = found.groupBy("id").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda x: x["ids"])).alias("ids"))
+    giants = rows.where(giant).select("id").join(giants, "id")
     return rows.where(~giant).mapInArrow(whole, f"id {kind}, ids array<int>").unionAll(giants).withColumnRenamed("id", id_col)
 
 

@@ -87,7 +87,9 @@ class NearestLabels:
             cosines = self._placed(shares[at : at + 512]) @ self.vectors.T
             near = np.argpartition(-cosines, self.neighbours - 1, axis=1)[:, : self.neighbours]
             weight = np.maximum(np.take_along_axis(cosines, near, 1), 1e-6) ** 8
-            scores.append((weight * self.labels[near]).sum(1) / weight.sum(1))
+            votes = (weight * self.labels[near]).sum(1) / weight.sum(1)
+            # A text without terms is near to none; all examples vote alike on it.
+            scores.append(np.where(shares[at : at + 512].any(1), votes, self.labels.mean()))
         return np.concatenate([*scores, np.zeros(0)]).astype(np.float64).clip(0, 1)
 
 
@@ -102,11 +104,12 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.binary())], names=["label", "shares"])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, id_col: str = "doc_id", text_col: str = "text") -> NearestLabels:
+def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, id_col: str = "doc_id", text_col: str = "text") -> NearestLabels | None:
     """Place labelled documents that are not held out in the space.
 
     ``labels`` holds the id and ``quality`` (0 or 1; other values and null are left out).
     At most about ``max_examples`` are used, drawn by a hash of the id from all of them.
+    None if there is no such document.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col(id_col).isNotNull() & ~held_out(id_col)).select(F.col(id_col).alias("_id"), F.col("quality").cast("int").alias("label")).distinct()
     total = known.count()
@@ -114,17 +117,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, id
     chosen = docs.join(known.where(draw), docs[id_col] == F.col("_id")).select("_id", "label", F.coalesce(docs[text_col], F.lit("")).alias("text"))
     rows = chosen.select("label", "text").mapInArrow(_shares, "label int, shares binary").toArrow()
     if not len(rows):
-        raise ValueError("no labelled document to learn from")
+        return None
     shares = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float16).reshape(len(rows), TERMS).astype(np.float32)
     order = np.argsort([zlib.crc32(x.tobytes()) for x in shares], kind="stable")  # the same model whatever order rows arrive in
     return NearestLabels(shares[order], rows["label"].to_numpy()[order])
 
 
-def score_quality(docs: DataFrame, model: NearestLabels, keep: list[str], text_col: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, model: NearestLabels | None, keep: list[str], text_col: str = "text") -> DataFrame:
     """The columns ``keep`` of every row of ``docs`` and its ``score``; a higher one makes label 1 likelier.
 
     A null text counts as empty. Rows are scored each for itself, repeated ones alike.
+    Without a model, which needs examples, every score is 0.5.
     """
+    if model is None:
+        return docs.select(*keep, F.lit(0.5).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -179,6 +179,22 @@ def test_quality_on_held_out_documents(spark):
     assert len(scores) > 50 and np.mean([(r["score"] >= 0.5) == (r["doc_id"] % 3 > 0) for r in scores]) > 0.97
 
 
+def test_quality_without_examples_and_of_empty_texts(spark):
+    docs = frame(spark, [prose(k, 30) for k in range(40)] + [None, "", " "])
+    known = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(40)], "doc_id long, quality int")
+    assert {r["score"] for r in score_quality(docs, fit_quality(docs, known.limit(0)), ["doc_id"]).collect()} == {0.5}
+    assert score_quality(docs.limit(0), fit_quality(docs.limit(0), known), ["doc_id"]).collect() == []
+    learnt = known.where(~held_out()).agg(F.avg("quality")).first()[0]
+    scores = {r["doc_id"]: r["score"] for r in score_quality(docs, fit_quality(docs, known), ["doc_id"]).collect()}
+    assert scores[40] == scores[41] == pytest.approx(learnt)
+
+
+def test_repeated_long_rows_are_all_encoded(spark):
+    docs = spark.createDataFrame([(1, prose(1, 400)), (1, prose(1, 400)), (2, "short"), (2, "short")], "doc_id long, text string")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    assert sorted(r["doc_id"] for r in encode_pieces(docs, model, chunk_chars=300).collect()) == [1, 1, 2, 2]
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("bad.com", "/x/", "block"), ("www.bad.com", "/x/", "allow")]
     urls = {"http://a.BAD.com/x/1?q": "block", "https://www.bad.com/x/": "allow", "http://notbad.com/x/": "allow", "bad.com/x/": "allow", None: "allow"}
