@@ -3,8 +3,8 @@
 Documents with equal n-gram sets form a class, and only one of each class is compared.
 
 Two similar documents share nearly all their n-grams, so one with too many that occur
-nowhere else has no partner. A fixed fifth of all n-grams, by hash, tells this for most
-documents at little cost. The rest are joined on their prefixes: with n-grams in one
+nowhere else has no partner. A fixed share of all n-grams, by hash, tells this for most
+documents at little cost; it is half as large again as the share in which similar sets may differ. The rest are joined on their prefixes: with n-grams in one
 global order, rarest first, similar documents share one among their first few. Pairs pass
 length, positional and suffix filters before their sets are compared, once.
 
@@ -27,8 +27,6 @@ from sprintlens.functions.components import connected
 from sprintlens.llm.tables import only, saved
 from sprintlens.llm.words import ngram_sets
 
-_SAMPLED = np.uint64(2**64 // 5)
-
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0] + [len(a) for a in arrays])
@@ -40,6 +38,9 @@ class NgramJoin:
 
     def __init__(self, n: int, percent: int, small_group: int = 16):
         self.n, self.percent, self.small_group = n, percent, small_group
+        # One with more of its n-grams alone than similar sets may lack has no partner, so
+        # that the sample must hold more than that share.
+        self.sampled = np.uint64(min(2**64 - 1, 2**64 * 3 * (101 - percent) // 200))
 
     def _needed(self, size: Column) -> Column:
         """How many n-grams any similar set shares with one of ``size``, at least."""
@@ -47,11 +48,11 @@ class NgramJoin:
 
     def profiles(self, docs: DataFrame) -> DataFrame:
         """(id, size, digest, sample) of each document's set."""
-        n = self.n
+        n, sampled = self.n, self.sampled
 
         def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sets = [(len(s), xxh3_64_intdigest(s), s[: np.searchsorted(s, _SAMPLED)]) for s in ngram_sets(batch["text"], n)]
+                sets = [(len(s), xxh3_64_intdigest(s), s[: np.searchsorted(s, sampled)]) for s in ngram_sets(batch["text"], n)]
                 digests = np.array([d for _, d, _ in sets], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([batch["id"], pa.array([s for s, _, _ in sets], pa.int32()), pa.array(digests), _lists([s for _, _, s in sets])], names=["id", "size", "digest", "sample"])
 
