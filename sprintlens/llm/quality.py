@@ -58,6 +58,14 @@ def term_shares(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.sqrt(counts)
 
 
+def _of_length_one(rows: np.ndarray) -> np.ndarray:
+    """``rows`` itself, changed in place: the examples' table is the largest thing in the driver's memory."""
+    for at in range(0, len(rows), 512):
+        part = rows[at : at + 512]
+        part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
+    return rows
+
+
 class NearestLabels:
     """Labelled documents in a latent-semantic space, and the vote of the nearest ones."""
 
@@ -70,21 +78,19 @@ class NearestLabels:
             start = np.linalg.qr(weighted.T @ (weighted @ start))[0]
         _, _, axes = np.linalg.svd(weighted @ start, full_matrices=False)
         self.axes = (start @ axes.T)[:, :dimensions]
-        self.vectors = self._placed(shares)
+        self.vectors = self._placed(weighted)
 
     def _weighted(self, shares: np.ndarray) -> np.ndarray:
-        rows = shares * self.weights
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        return _of_length_one(shares * self.weights)
 
-    def _placed(self, shares: np.ndarray) -> np.ndarray:
-        rows = self._weighted(shares) @ self.axes
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    def _placed(self, weighted: np.ndarray) -> np.ndarray:
+        return _of_length_one(weighted @ self.axes)
 
     def score(self, shares: np.ndarray) -> np.ndarray:
         """The share of label 1 among each row's nearest labelled vectors, weighted by cosine."""
         scores = []
         for at in range(0, len(shares), 512):
-            cosines = self._placed(shares[at : at + 512]) @ self.vectors.T
+            cosines = self._placed(self._weighted(shares[at : at + 512])) @ self.vectors.T
             near = np.argpartition(-cosines, self.neighbours - 1, axis=1)[:, : self.neighbours]
             weight = np.maximum(np.take_along_axis(cosines, near, 1), 1e-6) ** 8
             votes = (weight * self.labels[near]).sum(1) / weight.sum(1)
@@ -118,9 +124,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, id
     rows = chosen.select("label", "text").mapInArrow(_shares, "label int, shares binary").toArrow()
     if not len(rows):
         return None
-    shares = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float16).reshape(len(rows), TERMS).astype(np.float32)
-    order = np.argsort([zlib.crc32(x.tobytes()) for x in shares], kind="stable")  # the same model whatever order rows arrive in
-    return NearestLabels(shares[order], rows["label"].to_numpy()[order])
+    labels_of_rows = rows["label"].to_numpy()
+    shares = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float16).reshape(len(rows), TERMS)
+    del rows
+    order = np.argsort([zlib.crc32(x.astype(np.float32).tobytes()) for x in shares], kind="stable")  # the same model whatever order rows arrive in
+    return NearestLabels(shares[order], labels_of_rows[order])
 
 
 def score_quality(docs: DataFrame, model: NearestLabels | None, keep: list[str], text_col: str = "text") -> DataFrame:

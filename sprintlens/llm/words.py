@@ -1,7 +1,7 @@
 """Words and word n-grams of UTF-8 texts as 64-bit hashes, computed on Arrow batches.
 
 The hashes depend on the bytes alone, so every task of a cluster gives a word the
-same one. Texts are handled in slices of a few megabytes, which bounds the memory a
+same one. Texts are handled in slices of a megabyte, which bounds the memory a
 task needs; only a single text longer than that makes a larger slice.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
