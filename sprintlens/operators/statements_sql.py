@@ -8,7 +8,7 @@ rules, used by the tests to check the Spark plans.
 from __future__ import annotations
 
 from sprintlens import config
-from sprintlens.plans.canonical_sql import CANONICAL_CTES
+from sprintlens.plans.canonical_sql import CANONICAL_CTES, _clean, _datetime, _number, _project
 
 _DETAIL = "upload_id, row_no, issue_key, status, assignee, issue_type, priority"
 _RANK_A = " ".join(f"WHEN '{p}' THEN {i}" for i, p in enumerate(config.PRIORITY_SCALE_A))
@@ -404,3 +404,65 @@ KPI_SUMMARY_BY_PROJECT_SQL = _q(
       CAST(coalesce(sum(open), 0) AS BIGINT) AS wip, round_even(sum(hours) * 100, 0) / 100 AS hours
     FROM parts p JOIN accepted a USING (upload_id) WHERE p.project IS NOT NULL GROUP BY ALL"""
 )
+
+
+MERGED_WORKLOGS_SQL = _q(f"""
+SELECT worklog_id, upload_id, row_no, team, issue_key, project, hours, work_date, user_name, n_uploads FROM (
+  SELECT w.worklog_id, w.upload_id, w.row_no, a.team, {_clean("w.issue_key")} AS issue_key,
+    {_project(_clean("w.issue_key"))} AS project, coalesce({_number("w.hours")}, 0.0) AS hours,
+    {_datetime("w.work_date")} AS work_date, {_clean("w.full_name")} AS user_name,
+    (SELECT count(DISTINCT o.upload_id) FROM worklog_entries o JOIN accepted USING (upload_id)
+     WHERE o.worklog_id = w.worklog_id AND {_clean("o.issue_key")} IS NOT NULL) AS n_uploads,
+    row_number() OVER (PARTITION BY w.worklog_id ORDER BY a.uploaded_at DESC, w.upload_id DESC, w.row_no DESC) AS rn
+  FROM worklog_entries w JOIN accepted a USING (upload_id) WHERE {_clean("w.issue_key")} IS NOT NULL
+) WHERE rn = 1""")
+
+TICKET_STATUS_HISTORY_SQL = _q("""
+, seen AS (
+  SELECT t.issue_key, p.period_end, lower(t.status) AS status, row_number() OVER (PARTITION BY t.issue_key, p.period_end
+    ORDER BY a.uploaded_at DESC, t.upload_id DESC, t.row_no DESC) AS rn
+  FROM tickets t JOIN accepted a USING (upload_id) JOIN upload_periods p USING (upload_id) WHERE t.has_status
+),
+changes AS (
+  SELECT issue_key, period_end, status, CASE WHEN row_number() OVER w = 1
+    OR status IS DISTINCT FROM lag(status) OVER w THEN 1 ELSE 0 END AS starts
+  FROM seen WHERE rn = 1 WINDOW w AS (PARTITION BY issue_key ORDER BY period_end)
+),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY issue_key ORDER BY period_end) AS run FROM changes),
+grouped AS (
+  SELECT issue_key, run, min(period_end) AS valid_from, any_value(status) AS status, count(*) AS n_seen FROM runs GROUP BY issue_key, run
+)
+SELECT issue_key, valid_from, lead(valid_from) OVER (PARTITION BY issue_key ORDER BY valid_from) AS valid_to, status, n_seen FROM grouped""")
+
+SPRINT_BURNDOWN_SQL = _q("""
+, days AS (
+  SELECT a.upload_id, CAST(unnest(generate_series(p.period_start, p.period_end, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM accepted a JOIN upload_periods p USING (upload_id) WHERE a.mode = 'scrum'
+)
+SELECT d.upload_id, d.day, (SELECT count(DISTINCT issue_key) FROM end_rows e WHERE e.upload_id = d.upload_id) AS scope,
+  CASE WHEN (SELECT has_resolved FROM end_flags f WHERE f.upload_id = d.upload_id) THEN
+    (SELECT count(DISTINCT issue_key) FROM end_rows e WHERE e.upload_id = d.upload_id) -
+    (SELECT count(DISTINCT issue_key) FROM end_rows e WHERE e.upload_id = d.upload_id AND e.resolved_at < d.day + INTERVAL 1 DAY) END AS remaining,
+  coalesce((SELECT sum(hours) FROM worklogs w WHERE w.upload_id = d.upload_id AND w.work_date < d.day + INTERVAL 1 DAY), 0.0) AS logged_hours
+FROM days d""")
+
+
+def _quality(role: str, table: str, field: str, column: str, read: str, mode: str) -> str:
+    return f"""SELECT a.upload_id, '{role}' AS role, '{field}' AS field, count(t.upload_id) AS n_rows,
+  count(*) FILTER (WHERE t.upload_id IS NOT NULL AND {_clean("t." + column)} IS NULL) AS n_missing,
+  count(*) FILTER (WHERE {_clean("t." + column)} IS NOT NULL AND {read} IS NULL) AS n_unreadable
+FROM accepted a LEFT JOIN {table} t USING (upload_id) WHERE a.mode IN ({mode}) GROUP BY a.upload_id"""
+
+
+UPLOAD_QUALITY_REPORT_SQL = _q(" UNION ALL ".join([
+    _quality("start", "start_issues", "issue_key", "issue_key", _project(_clean("t.issue_key")), "'scrum'"),
+    _quality("start", "start_issues", "original_estimate", "original_estimate", _number("t.original_estimate"), "'scrum'"),
+    _quality("end", "end_issues", "issue_key", "issue_key", _project(_clean("t.issue_key")), "'scrum'"),
+    _quality("end", "end_issues", "original_estimate", "original_estimate", _number("t.original_estimate"), "'scrum'"),
+    _quality("end", "end_issues", "resolved", "resolved", _datetime("t.resolved"), "'scrum'"),
+    _quality("worklog", "worklog_entries", "issue_key", "issue_key", _project(_clean("t.issue_key")), "'scrum', 'kanban'"),
+    _quality("worklog", "worklog_entries", "hours", "hours", _number("t.hours"), "'scrum', 'kanban'"),
+    _quality("worklog", "worklog_entries", "work_date", "work_date", _datetime("t.work_date"), "'scrum', 'kanban'"),
+    _quality("worklog", "worklog_entries", "user_name", "full_name", "t.full_name", "'scrum', 'kanban'"),
+    _quality("worklog", "worklog_entries", "original_estimate", "issue_original_estimate", _number("t.issue_original_estimate"), "'kanban'"),
+]))

@@ -14,8 +14,8 @@ from sprintlens import config
 from sprintlens.functions import clean_text, is_done, project_of, to_datetime, to_number, to_number_or_null
 
 
-def canonical_worklogs(worklog_entries: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Typed worklog rows of accepted uploads; repeated rows are kept."""
+def canonical_worklogs(worklog_entries: DataFrame, accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed worklog rows of accepted uploads, with the columns ``keep`` as they are; repeated rows are kept."""
     return (
         worklog_entries.join(accepted.select("upload_id"), "upload_id", "left_semi")
         .withColumn("issue_key", clean_text("issue_key"))
@@ -31,6 +31,7 @@ def canonical_worklogs(worklog_entries: DataFrame, accepted: DataFrame) -> DataF
             clean_text("issue_status").alias("issue_status"),
             clean_text("issue_type").alias("issue_type"),
             to_number_or_null("issue_original_estimate").alias("original_estimate"),
+            *keep,
         )
     )
 

@@ -99,7 +99,7 @@ modes AS (
 ),
 scored AS (
   SELECT DISTINCT upload_id, sheet_idx, sheet_name, row_idx, cells,
-    len(list_filter(cells, lambda c: lower({_strip("c")}) IN ({_KEYWORDS}))) AS score
+    len(list_filter(cells, lambda c: lower({_strip("replace(c, chr(160), ' ')")}) IN ({_KEYWORDS}))) AS score
   FROM sheet_head_rows
 ),
 header_rows AS (

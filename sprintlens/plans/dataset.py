@@ -77,9 +77,10 @@ class ReportData:
         """Every upload with mode, capacity, rejection reason (null when accepted)
         and the End-sheet field flags."""
         keys = discovery.sheet_keys_and_fields(self.tables, self.sheet_roles, self.role_headers)
-        return self._pin(discovery.classify_uploads(self.uploads_with_roles, keys))
+        return self.saved(discovery.classify_uploads(self.uploads_with_roles, keys))
 
-    def _pin(self, df: DataFrame) -> DataFrame:
+    def saved(self, df: DataFrame) -> DataFrame:
+        """``df``, computed once if results are materialised."""
         if not self.materialize:
             return df
         checkpoint_root(self.spark)
@@ -128,7 +129,7 @@ class ReportData:
         aggregate, which Spark computes once per query (map-side combined, then
         checkpointed when ``materialize`` is on).
         """
-        return self._pin(
+        return self.saved(
             self.worklogs.groupBy("upload_id", "issue_key", "project").agg(
                 F.sum("hours").alias("hours"),
                 F.count("*").alias("n_entries"),
@@ -142,7 +143,7 @@ class ReportData:
         """Worklogs summed per person and ticket: (upload_id, user_name, issue_key,
         project, hours, n_entries). Every per-person measure reads this one
         aggregate (checkpointed when ``materialize`` is on)."""
-        return self._pin(
+        return self.saved(
             self.worklogs.groupBy("upload_id", "user_name", "issue_key", "project").agg(
                 F.sum("hours").alias("hours"), F.count("*").alias("n_entries")
             )
@@ -151,7 +152,7 @@ class ReportData:
     @cached_property
     def end_issues(self) -> DataFrame:
         flags = self.uploads.select("upload_id", *config.END_FIELD_FLAGS)
-        return self._pin(canonical.canonical_end_issues(self.tables.end_issues, self.scrum, flags))
+        return self.saved(canonical.canonical_end_issues(self.tables.end_issues, self.scrum, flags))
 
     @cached_property
     def start_issues(self) -> DataFrame:
@@ -159,7 +160,7 @@ class ReportData:
 
     @cached_property
     def latest_ticket_state(self) -> DataFrame:
-        return self._pin(canonical.latest_ticket_state(self.worklogs, self.kanban))
+        return self.saved(canonical.latest_ticket_state(self.worklogs, self.kanban))
 
     @cached_property
     def tickets(self) -> DataFrame:

@@ -114,7 +114,7 @@ def header_rows(sheet_head_rows: DataFrame) -> DataFrame:
     """Header line of every non-empty sheet: the first of the top 20 rows with
     at least three header keywords, else row 0."""
     keywords = list(config.HEADER_KEYWORDS)
-    score = F.size(F.filter("cells", lambda c: F.lower(clean_text(c)).isin(*keywords)))
+    score = F.size(F.filter("cells", lambda c: lower_label(c).isin(*keywords)))
     hit = F.when(
         (F.col("row_idx") < config.HEADER_SCAN_ROWS) & (score >= config.HEADER_MIN_MATCHES),
         F.struct("row_idx", "cells"),

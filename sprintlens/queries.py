@@ -8,11 +8,13 @@ export tables (``report_uploads``, ``sheet_head_rows``, ``start_issues``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sprintlens.models import delivery
-from sprintlens.operators import approx, collaboration, effort, resolution, summary, tickets, users
+from sprintlens.operators import approx, collaboration, completeness, effort, resolution, summary, tickets, timeline, users
 from sprintlens.plans.dataset import ReportData
-from sprintlens.sources.tables import ExportTables
+from sprintlens.sources.tables import ExportTables, read_periods
+from sprintlens.sources.workbooks import decode_files
 
 
 def _data(spark: SparkSession, base_dir: str) -> ReportData:
@@ -272,3 +274,18 @@ def resolution_days_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sprint_hours_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery.sprint_hours_forecast(_data(spark, base_dir))
+
+
+# --- uploads over time and their quality ------------------------------------
+def sprint_burndown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.sprint_burndown(_data(spark, base_dir), read_periods(spark, base_dir))
+
+
+def upload_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return completeness.upload_quality_report(_data(spark, base_dir))
+
+
+def scan_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cells of every file in ``workbook_files``; ``source_file`` is its id, a slash and its name."""
+    files = spark.read.parquet(f"{base_dir.rstrip('/')}/workbook_files.parquet")
+    return decode_files(files.select(F.concat_ws("/", F.col("workbook_id").cast("string"), "file_name").alias("path"), "content"))

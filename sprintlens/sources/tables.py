@@ -63,6 +63,13 @@ WORKLOG_ENTRIES = T.StructType([
     T.StructField("work_description", T.StringType()),
 ])
 
+# The first and last day that an upload covers; not every upload has them.
+UPLOAD_PERIODS = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("period_start", T.DateType()),
+    T.StructField("period_end", T.DateType()),
+])
+
 SCHEMAS = {
     "report_uploads": REPORT_UPLOADS,
     "sheet_head_rows": SHEET_HEAD_ROWS,
@@ -77,6 +84,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.schema(UPLOAD_PERIODS).parquet(f"{base_dir.rstrip('/')}/upload_periods.parquet")
+
+
 @dataclass(frozen=True)
 class ExportTables:
     """The five raw export tables of a set of uploads."""

@@ -25,6 +25,8 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from decimal import Decimal
+from functools import cached_property
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -82,71 +84,90 @@ def _serial_to_text(serial: float, date1904: bool) -> str:
 
 def _number_text(raw: str) -> str:
     value = float(raw)
-    return str(int(value)) if value.is_integer() and "e" not in raw.lower() else raw
+    return str(int(value)) if value.is_integer() else format(Decimal(repr(value)), "f")
 
 
 def _text_of(node: ET.Element | None) -> str:
     if node is None:
         return ""
-    return "".join(t.text or "" for t in node.iter(_M + "t"))
+    return "".join(t.text or "" for t in (*node.findall("m:t", _NS), *node.findall("m:r/m:t", _NS)))
 
 
 class _Workbook:
+    """An opened workbook. Its parts are read when a sheet needs them, so that damage to one harms no other."""
+
     def __init__(self, data: bytes):
         self.zip = zipfile.ZipFile(io.BytesIO(data))
-        names = set(self.zip.namelist())
         book = ET.fromstring(self.zip.read("xl/workbook.xml"))
         pr = book.find("m:workbookPr", _NS)
         self.date1904 = pr is not None and pr.get("date1904") in ("1", "true")
         rels = ET.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
-        self.sheets = []
-        for sheet in book.find("m:sheets", _NS).findall("m:sheet", _NS):
-            target = targets[sheet.get(_R_ID)].lstrip("/")
-            path = target if target.startswith("xl/") else f"xl/{target}"
-            self.sheets.append((sheet.get("name"), path))
-        self.shared = []
-        if "xl/sharedStrings.xml" in names:
-            for si in ET.fromstring(self.zip.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-                self.shared.append(_text_of(si))
-        self.date_styles: set[int] = set()
-        if "xl/styles.xml" in names:
-            styles = ET.fromstring(self.zip.read("xl/styles.xml"))
-            custom = {
-                int(f.get("numFmtId")): f.get("formatCode", "")
-                for f in styles.findall("m:numFmts/m:numFmt", _NS)
-            }
-            xfs = styles.find("m:cellXfs", _NS)
-            for i, xf in enumerate(xfs.findall("m:xf", _NS) if xfs is not None else []):
-                fmt = int(xf.get("numFmtId", "0"))
-                if fmt in _BUILTIN_DATE_FORMATS or (fmt in custom and _is_date_format(custom[fmt])):
-                    self.date_styles.add(i)
-
-    def cells(self, path: str) -> Iterator[tuple[int, int, str]]:
-        with self.zip.open(path) as stream:
-            for _, el in ET.iterparse(stream):
-                if el.tag != _M + "c":
-                    continue
-                kind = el.get("t", "n")
-                v = el.find("m:v", _NS)
-                if kind == "inlineStr":
-                    value = _text_of(el.find("m:is", _NS))
-                elif v is None or v.text is None:
-                    value = None
-                elif kind == "s":
-                    value = self.shared[int(v.text)]
-                elif kind == "b":
-                    value = "TRUE" if v.text == "1" else "FALSE"
-                elif kind in ("str", "e"):
-                    value = v.text
-                elif int(el.get("s", "0")) in self.date_styles:
-                    value = _serial_to_text(float(v.text), self.date1904)
-                else:
-                    value = _number_text(v.text)
-                ref = el.get("r")
-                if value is not None and value not in config.MISSING_TEXTS and ref:
-                    yield _row_index(ref), _column_index(ref), value
-                el.clear()
+        self.targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
+        self.sheets = [(sheet.get("name"), sheet.get(_R_ID)) for sheet in book.find("m:sheets", _NS).findall("m:sheet", _NS)]
+
+    @cached_property
+    def shared(self) -> list[str]:
+        if "xl/sharedStrings.xml" not in self.zip.namelist():
+            return []
+        return [_text_of(si) for si in ET.fromstring(self.zip.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
+
+    @cached_property
+    def date_styles(self) -> set[int]:
+        if "xl/styles.xml" not in self.zip.namelist():
+            return set()
+        styles = ET.fromstring(self.zip.read("xl/styles.xml"))
+        custom = {int(f.get("numFmtId")): f.get("formatCode", "") for f in styles.findall("m:numFmts/m:numFmt", _NS)}
+        xfs = styles.find("m:cellXfs", _NS)
+        formats = [int(xf.get("numFmtId", "0")) for xf in (xfs if xfs is not None else ())]
+        return {i for i, f in enumerate(formats) if f in _BUILTIN_DATE_FORMATS or _is_date_format(custom.get(f, ""))}
+
+    def _value(self, cell: ET.Element) -> str | None:
+        kind, v = cell.get("t", "n"), cell.find("m:v", _NS)
+        if kind == "inlineStr":
+            return _text_of(cell.find("m:is", _NS))
+        if v is None or v.text is None:
+            return None
+        if kind == "s":
+            return self.shared[int(v.text)]
+        if kind == "b":
+            return "TRUE" if v.text == "1" else "FALSE"
+        if kind == "d":
+            return datetime.fromisoformat(v.text).strftime("%Y-%m-%d %H:%M:%S")
+        if kind in ("str", "e"):
+            return v.text
+        style = int(cell.get("s", "0"))
+        return _serial_to_text(float(v.text), self.date1904) if style and style in self.date_styles else _number_text(v.text)
+
+    def cells(self, rel_id: str) -> Iterator[tuple[int, int, str]]:
+        """(row, column, text) of each filled cell. Cells and rows without a reference follow the one before."""
+        target = self.targets[rel_id].lstrip("/")
+        row = col = -1
+        with self.zip.open(target if target.startswith("xl/") else f"xl/{target}") as stream:
+            for event, el in ET.iterparse(stream, ("start", "end")):
+                if el.tag == _M + "row":
+                    if event == "start":
+                        row, col = int(el.get("r", row + 2)) - 1, -1
+                    else:
+                        el.clear()
+                elif el.tag == _M + "c" and event == "end":
+                    ref = el.get("r")
+                    col = _column_index(ref) if ref else col + 1
+                    value = self._value(el)
+                    if value is not None and value not in config.MISSING_TEXTS:
+                        yield _row_index(ref) if ref else row, col, value
+
+
+def decode_sheets(data: bytes | None) -> Iterator[tuple[int, str, list[tuple[int, int, str]] | None]]:
+    """(position, name, cells) of each sheet; no cells at all, not even a list, if it can't be read in full.
+
+    Raises one of ``_DAMAGED`` for what is no workbook."""
+    book = _Workbook(data or b"")
+    for position, (name, rel_id) in enumerate(book.sheets):
+        try:
+            cells = list(book.cells(rel_id))
+        except _DAMAGED:
+            cells = None
+        yield position, name, cells
 
 
 def decode_workbook(source: str, data: bytes) -> Iterator[tuple]:
@@ -155,16 +176,15 @@ def decode_workbook(source: str, data: bytes) -> Iterator[tuple]:
         yield (source, "unsupported", None, None, None, None, None)
         return
     try:
-        book = _Workbook(data)
-        rows = []
-        for sheet_idx, (name, path) in enumerate(book.sheets):
-            rows.append((source, "ok", sheet_idx, name, -1, None, None))
-            for r, c, value in book.cells(path):
-                rows.append((source, "ok", sheet_idx, name, r, c, value))
+        sheets = list(decode_sheets(data))
     except _DAMAGED:
+        sheets = [(0, "", None)]
+    if any(cells is None for _, _, cells in sheets):
         yield (source, "unreadable", None, None, None, None, None)
         return
-    yield from rows
+    for position, name, cells in sheets:
+        yield (source, "ok", position, name, -1, None, None)
+        yield from ((source, "ok", position, name, *cell) for cell in cells)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,6 +204,33 @@ def decode_files(files: DataFrame) -> DataFrame:
     return files.mapInArrow(_decode_batches, CELL_SCHEMA)
 
 
+SHEET_CELLS = "upload_id long, damaged boolean, sheet_idx int, sheet_name string, row_idx int, col_idx int, value string"
+
+
+def _decode_sheet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = {"upload_id": pa.int64(), "damaged": pa.bool_(), "sheet_idx": pa.int32(), "sheet_name": pa.string(), "row_idx": pa.int32(), "col_idx": pa.int32(), "value": pa.string()}
+    for batch in batches:
+        for upload, content in zip(batch["upload_id"].to_pylist(), batch["content"]):
+            rows = []
+            try:
+                for position, name, cells in decode_sheets(content.as_py()):
+                    rows.append((upload, cells is None, position, name, -1, None, None))
+                    rows.extend((upload, False, position, name, *cell) for cell in cells or ())
+            except _DAMAGED:
+                rows = [(upload, True, None, None, -1, None, None)]
+            columns = list(zip(*rows)) or [()] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
+
+
+def decode_uploads(files: DataFrame) -> DataFrame:
+    """The cells of workbooks given as ``upload_id`` and ``content``, whatever their names.
+
+    Each sheet also has a row with ``row_idx`` -1, which tells whether it is damaged; what
+    is no workbook has only one such row, without a sheet.
+    """
+    return files.select("upload_id", "content").mapInArrow(_decode_sheet_batches, SHEET_CELLS)
+
+
 def scan_workbooks(spark: SparkSession, location: str, glob: str = "*") -> DataFrame:
     """Decode every file under ``location`` (recursively, matching ``glob``) into cell rows."""
     files = (

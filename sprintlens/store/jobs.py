@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlens import config
-from sprintlens.operators import summary
+from sprintlens.operators import summary, timeline
 from sprintlens.plans.dataset import ReportData
-from sprintlens.sources.tables import ExportTables
+from sprintlens.plans.received import received_reports
+from sprintlens.sources.tables import ExportTables, read_periods
+from sprintlens.sources.workbooks import decode_uploads
 from sprintlens.store.paths import default_location, input_tag
 from sprintlens.store.reports import PART, SECTIONS, ReportStore, ensure_checkpoint_dir, read_dataset, upload_months
+from sprintlens.store.snapshots import Snapshots
 
 
 def _store(spark: SparkSession, base_dir: str, store_root: str | None) -> ReportStore:
@@ -214,3 +217,33 @@ def kpi_summary_upsert(spark: SparkSession, base_dir: str, store_root: str | Non
         store.save_summary(data, summary.kpi_summary(data))
         arrived.write.mode("append").parquet(store.path("merged"))
     return store.summary()
+
+
+def workbook_kpi_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report on the workbook files in the table ``workbook_files`` as they were received.
+
+    Writes the planned tickets, tickets and worklogs of accepted workbooks and the quarantine of the others,
+    each with its reason, and returns one row per file: its reason, or its KPI summary
+    as computed from the written tables. No damaged file stops the others.
+    """
+    files = spark.read.parquet(f"{base_dir.rstrip('/')}/workbook_files.parquet").withColumnRenamed("workbook_id", "upload_id")
+    ensure_checkpoint_dir(spark)
+    data = received_reports(files.select("upload_id", "file_name", "capacity_input"), decode_uploads(files).checkpoint())
+    written = Snapshots(spark, out_dir or default_location(spark, "workbooks", base_dir)).commit(
+        {"planned_tickets": data.start_issues, "tickets": data.tickets, "worklogs": data.worklogs, "quarantine": data.rejected}
+    )
+    data.start_issues, data.worklogs = written["planned_tickets"], written["worklogs"]
+    report = data.uploads.select("upload_id", "reason").join(summary.kpi_summary(data), "upload_id", "left")
+    return report.withColumnRenamed("upload_id", "workbook_id")
+
+
+def merged_worklogs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the company-wide time log, which holds every entry once; the log as read back."""
+    log = timeline.merged_worklogs(ReportData.read(spark, base_dir))
+    return Snapshots(spark, out_dir or default_location(spark, "time_log", base_dir)).commit({"worklogs": log})["worklogs"]
+
+
+def ticket_status_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write when each ticket had which status; the table as read back."""
+    history = timeline.ticket_status_history(ReportData.read(spark, base_dir), read_periods(spark, base_dir))
+    return Snapshots(spark, out_dir or default_location(spark, "status_history", base_dir)).commit({"statuses": history})["statuses"]

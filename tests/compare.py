@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import duckdb
 import pandas as pd
 
-TABLES = ("report_uploads", "sheet_head_rows", "start_issues", "end_issues", "worklog_entries")
+TABLES = ("report_uploads", "sheet_head_rows", "start_issues", "end_issues", "worklog_entries", "upload_periods")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in filter(lambda t: os.path.exists(f"{base_dir}/{t}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     return con
 
