@@ -4,12 +4,12 @@ shown on the report page, team-by-month roll-ups and re-upload comparisons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintlens import config
-from sprintlens.functions import project_of, round_even
-from sprintlens.operators import effort, resolution, tickets
+from sprintlens.functions import days_between, hours_to_days, project_of, round_even
+from sprintlens.operators import effort, tickets
 from sprintlens.plans.dataset import ReportData
 
 SUMMARY_COLUMNS = [
@@ -47,40 +47,70 @@ def support_load(data: ReportData) -> DataFrame:
     )
 
 
+def _ticket_facts(data: ReportData) -> DataFrame:
+    """One row per ticket of an upload, from the tickets it reports on, its planned keys and its logged hours."""
+
+    def count(rule: Column) -> Column:
+        return rule.cast("int")
+
+    listed = data.tickets.select(
+        "upload_id",
+        "issue_key",
+        F.lit(True).alias("listed"),
+        count(tickets.resolved_rule()).alias("throughput"),
+        count(tickets.wip_rule()).alias("wip"),
+        count(tickets.no_estimate_rule()).alias("no_estimate"),
+        "resolved_at",
+        ((F.col("mode") == "kanban") & F.col("done")).alias("ends_with_work"),
+    )
+    planned = data.start_issues.select("upload_id", "issue_key", F.lit(True).alias("planned"))
+    logged = data.ticket_hours.select("upload_id", "issue_key", "hours", "first_work_date", "last_work_date")
+    rows = listed.unionByName(planned, allowMissingColumns=True).unionByName(logged, allowMissingColumns=True)
+    # All that follows groups by upload, or more finely: one shuffle serves it.
+    return (
+        rows.repartition("upload_id")
+        .groupBy("upload_id", "issue_key")
+        .agg(
+            *[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in ("listed", "planned", "ends_with_work")],
+            *[F.sum(c).alias(c) for c in ("throughput", "wip", "no_estimate", "hours")],
+            F.min("first_work_date").alias("first"),
+            F.max("last_work_date").alias("last"),
+            F.collect_list("resolved_at").alias("resolved"),
+        )
+    )
+
+
 def kpi_summary(data: ReportData) -> DataFrame:
-    """One record of delivery KPIs per accepted upload, both modes together."""
-    scrum = F.col("mode") == "scrum"
-    util = effort.capacity_utilization(data).select("upload_id", "logged_hours", "logged_days", "utilization_pct")
-    counts = tickets.ticket_counts(data).drop("mode")
-    gaps = tickets.no_worklog(data).drop("mode")
-    planned = tickets.unplanned(data).select("upload_id", "unplanned")
-    means = resolution.avg_resolution_time(data).select("upload_id", "avg_resolution_days")
-    joined = (
-        data.accepted.select("upload_id", "mode", "capacity_days", "capacity_hours")
-        .join(util, "upload_id", "left")
-        .join(counts, "upload_id", "left")
-        .join(gaps, "upload_id", "left")
-        .join(planned, "upload_id", "left")
-        .join(means, "upload_id", "left")
+    """One record of delivery KPIs per accepted upload, both modes together.
+
+    Resolution days are rounded before their mean and summed as whole hundredths, so
+    that the mean doesn't depend on the order of rows."""
+    ends = F.when(F.col("ends_with_work"), F.array("last")).otherwise(F.col("resolved"))
+    hundredths = F.transform(ends, lambda end: F.rint(days_between("first", end) * 100).cast("bigint"))
+    facts = _ticket_facts(data).withColumn("days", F.filter(hundredths, lambda d: d >= 0))
+    totals = facts.groupBy("upload_id").agg(
+        *[F.sum(c).alias(c) for c in ("throughput", "wip", "no_estimate")],
+        F.sum("hours").alias("hours"),
+        F.count_if(F.col("listed") & F.col("hours").isNull()).alias("no_worklog"),
+        F.count_if(F.col("listed") & ~F.col("planned")).alias("unplanned"),
+        F.sum(F.aggregate("days", F.lit(0).cast("bigint"), lambda total, d: total + d)).alias("days"),
+        F.sum(F.size("days")).alias("n_days"),
     )
-    unplanned_count = F.when(scrum, F.coalesce(F.col("unplanned"), F.lit(0)))
-    return joined.select(
+    scrum, hours = F.col("mode") == "scrum", F.coalesce("hours", F.lit(0.0))
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("throughput", "wip", "no_estimate", "no_worklog", "unplanned")}
+    return data.accepted.join(totals, "upload_id", "left").select(
         "upload_id",
         "mode",
         "capacity_days",
         "capacity_hours",
-        round_even("logged_hours").alias("logged_hours"),
-        "logged_days",
-        "utilization_pct",
-        "throughput",
-        "wip",
-        "no_estimate",
-        F.when(scrum, F.col("no_worklog")).otherwise(F.lit(0)).cast("bigint").alias("no_worklog"),
-        unplanned_count.cast("bigint").alias("unplanned"),
-        F.when(scrum & (F.col("throughput") > 0), round_even(unplanned_count / F.col("throughput") * F.lit(100.0))).alias(
-            "support_load_pct"
-        ),
-        "avg_resolution_days",
+        round_even(hours).alias("logged_hours"),
+        hours_to_days(hours).alias("logged_days"),
+        round_even(hours / F.col("capacity_hours") * F.lit(100.0)).alias("utilization_pct"),
+        *[counts[c].alias(c) for c in ("throughput", "wip", "no_estimate")],
+        F.when(scrum, counts["no_worklog"]).otherwise(F.lit(0)).cast("bigint").alias("no_worklog"),
+        F.when(scrum, counts["unplanned"]).alias("unplanned"),
+        F.when(scrum & (F.col("throughput") > 0), round_even(counts["unplanned"] / F.col("throughput") * F.lit(100.0))).alias("support_load_pct"),
+        F.when(F.col("n_days") > 0, round_even(F.col("days") / F.col("n_days") / F.lit(100.0))).alias("avg_resolution_days"),
     )
 
 

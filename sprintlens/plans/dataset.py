@@ -167,8 +167,8 @@ class ReportData:
         """The tickets an upload reports on: End rows (Scrum) or latest Kanban states.
 
         Columns: upload_id, mode, row_no, issue_key, status, done, assignee,
-        issue_type, priority, original_estimate, resolved_raw, resolution and the
-        End-sheet field flags (always true for Kanban).
+        issue_type, priority, original_estimate, resolved_raw, resolved_at, resolution and
+        the End-sheet field flags (always true for Kanban).
         """
         scrum = self.end_issues.select(
             "upload_id",
@@ -182,6 +182,7 @@ class ReportData:
             "priority",
             "original_estimate",
             "resolved_raw",
+            "resolved_at",
             "resolution",
             "has_resolved",
             "has_resolution",
@@ -200,6 +201,7 @@ class ReportData:
             F.lit(None).cast("string").alias("priority"),
             "original_estimate",
             F.lit(None).cast("string").alias("resolved_raw"),
+            F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
             F.lit(None).cast("string").alias("resolution"),
             F.lit(False).alias("has_resolved"),
             F.lit(False).alias("has_resolution"),

@@ -18,6 +18,7 @@ from sprintlens.plans.dataset import ReportData
 from sprintlens.plans.received import received_reports
 from sprintlens.sources.tables import ExportTables, read_periods
 from sprintlens.sources.workbooks import decode_uploads
+from sprintlens.store.compaction import SavedTables
 from sprintlens.store.paths import default_location, input_tag
 from sprintlens.store.reports import PART, SECTIONS, ReportStore, ensure_checkpoint_dir, read_dataset, upload_months
 from sprintlens.store.snapshots import Snapshots
@@ -247,3 +248,27 @@ def ticket_status_history(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Write when each ticket had which status; the table as read back."""
     history = timeline.ticket_status_history(ReportData.read(spark, base_dir), read_periods(spark, base_dir))
     return Snapshots(spark, out_dir or default_location(spark, "status_history", base_dir)).commit({"statuses": history})["statuses"]
+
+
+def compact_saved_tables(
+    spark: SparkSession, base_dir: str, dropped: DataFrame | None = None, target: int = 128 << 20, out_dir: str | None = None
+) -> DataFrame:
+    """Save the canonical tables as arriving uploads leave them, then merge their many small files.
+
+    ``dropped`` (upload_id) lists reports whose rows are cleared out on the way. Returns a row for each
+    table: what it holds afterwards, and its files before and after.
+    """
+    data = ReportData.read(spark, base_dir)
+    tables = {"canonical_start_issues": data.start_issues, "canonical_end_issues": data.end_issues, "canonical_worklogs": data.worklogs}
+    saved = SavedTables(spark, out_dir or default_location(spark, "compacted", base_dir), {name: rows.schema for name, rows in tables.items()})
+    saved.save_uploads(tables)
+    before = {name: saved.files(name)[0] for name in tables}
+    saved.compact(dropped, target)
+    saved.clean()
+    results = []
+    for name in tables:
+        files, size = saved.files(name)
+        counts = saved.read(name).agg(F.count("*").alias("n_rows"), F.count_distinct("upload_id").alias("n_uploads"))
+        facts = {"files_before": before[name], "files_after": files, "bytes_after": size}
+        results.append(counts.select(F.lit(name).alias("table_name"), "n_rows", "n_uploads", *[F.lit(v).cast("long").alias(k) for k, v in facts.items()]))
+    return results[0].unionByName(results[1]).unionByName(results[2])

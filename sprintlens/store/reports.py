@@ -291,12 +291,13 @@ def report_documents(data: ReportData, summary_df: DataFrame) -> DataFrame:
     for name in ("wip", "no_estimate", "no_worklog", "resolution", "project_totals", "project_priority"):
         frame = frames[name]
         cols = [c for c in frame.columns if c != "upload_id"]
-        lists = frame.groupBy("upload_id").agg(F.collect_list(F.struct(*cols)).alias(name))
+        place = F.col(cols[0]).cast("long").alias("place")  # row_no or ordinal
+        lists = frame.groupBy("upload_id").agg(F.array_sort(F.collect_list(F.struct(place, F.struct(*cols).alias("row"))))["row"].alias(name))
         doc = doc.join(lists, "upload_id", "left")
     people = users.user_kpis(data)
     person_lists = people.groupBy("upload_id").agg(
         F.array_sort(F.collect_list("user_name")).alias("users"),
-        F.collect_list(F.struct("user_name", "total_hours", "resolved_count", "hours_by_project", "issue_types")).alias(
+        F.array_sort(F.collect_list(F.struct("user_name", "total_hours", "resolved_count", "hours_by_project", "issue_types"))).alias(
             "per_user"
         ),
     )

@@ -24,21 +24,21 @@ from pyspark.sql.streaming import StreamingQuery
 from sprintlens.functions import is_done, round_even
 from sprintlens.plans.canonical import canonical_worklogs
 from sprintlens.plans.dataset import ReportData
-from sprintlens.sources.tables import WORKLOG_ENTRIES, ExportTables
+from sprintlens.sources.tables import SCHEMAS, ExportTables
 from sprintlens.store.paths import default_location
 from sprintlens.store.reports import read_dataset
 
 BATCH = "batch_id"
 
 
-def worklog_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """Worklog rows as a stream, read with the declared schema.
+def worklog_stream(spark: SparkSession, landing: str, max_files: int | None = None, table: str = "worklog_entries") -> DataFrame:
+    """Worklog rows, or those of another export table, as a stream, read with the declared schema.
 
     ``landing`` is a folder of Parquet files; ``folder::glob`` restricts the
     files taken from it (for example one table file among others).
     """
     landing, _, glob = landing.partition("::")
-    reader = spark.readStream.schema(WORKLOG_ENTRIES)
+    reader = spark.readStream.schema(SCHEMAS[table])
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
@@ -236,15 +236,20 @@ def capacity_alerts(spark: SparkSession, landing: str, data: ReportData, out_dir
 
 
 # --- ready-to-run jobs over a folder of export tables -------------------------
-def _landing(spark: SparkSession, base_dir: str) -> str:
-    """Where the worklog table's files are: its folder, or its single file in ``base_dir``."""
-    table = f"{base_dir.rstrip('/')}/worklog_entries.parquet"
+def _landing(spark: SparkSession, base_dir: str, name: str = "worklog_entries") -> str:
+    """Where a table's files are: its folder, or its single file in ``base_dir``."""
+    table = f"{base_dir.rstrip('/')}/{name}.parquet"
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path) and fs.getFileStatus(path).isDirectory():
         return table
-    return f"{base_dir.rstrip('/')}::worklog_entries.parquet"
+    return f"{base_dir.rstrip('/')}::{name}.parquet"
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One of the export tables in ``base_dir`` as a stream."""
+    return worklog_stream(spark, _landing(spark, base_dir, name), table=name)
 
 
 def _out(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
