@@ -466,3 +466,42 @@ UPLOAD_QUALITY_REPORT_SQL = _q(" UNION ALL ".join([
     _quality("worklog", "worklog_entries", "user_name", "full_name", "t.full_name", "'scrum', 'kanban'"),
     _quality("worklog", "worklog_entries", "original_estimate", "issue_original_estimate", _number("t.issue_original_estimate"), "'kanban'"),
 ]))
+
+MISSING_TIME_ENTRIES_SQL = _q("""
+, expected AS (
+  SELECT DISTINCT w.user_name, a.team, CAST(d.day AS DATE) AS day
+  FROM worklogs w JOIN accepted a USING (upload_id) JOIN upload_periods p USING (upload_id),
+    LATERAL (SELECT unnest(generate_series(p.period_start, p.period_end, INTERVAL 1 DAY)) AS day) d
+  WHERE w.user_name IS NOT NULL AND isodow(d.day) <= 5
+),
+missing AS (
+  SELECT user_name, day, list(team) AS teams FROM expected e
+  WHERE NOT EXISTS (SELECT 1 FROM worklogs w WHERE w.user_name = e.user_name AND CAST(w.work_date AS DATE) = e.day) GROUP BY user_name, day
+),
+starts AS (
+  SELECT *, CASE WHEN lag(day) OVER w = day - CASE WHEN isodow(day) = 1 THEN 3 ELSE 1 END THEN 0 ELSE 1 END AS starts
+  FROM missing WINDOW w AS (PARTITION BY user_name ORDER BY day)
+),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY user_name ORDER BY day) AS run FROM starts)
+SELECT user_name, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days, list_sort(list_distinct(flatten(list(teams)))) AS teams
+FROM runs GROUP BY user_name, run""")
+
+RESOLUTION_CURVE_SQL = _q("""
+, last_rows AS (
+  SELECT e.issue_key, lower(e.priority) AS priority, e.resolved_at, p.period_end, row_number() OVER (PARTITION BY e.issue_key
+    ORDER BY p.period_end DESC, a.uploaded_at DESC, e.upload_id DESC, e.row_no DESC) AS rn
+  FROM end_rows e JOIN accepted a USING (upload_id) JOIN upload_periods p USING (upload_id) WHERE e.has_resolved
+),
+aged AS (
+  SELECT priority, resolved_at, CAST(floor(epoch(coalesce(resolved_at, CAST(period_end + 1 AS TIMESTAMP)) - b.begun) / 86400) AS BIGINT) AS age_days
+  FROM last_rows JOIN (SELECT issue_key, min(work_date) AS begun FROM worklogs GROUP BY issue_key) b USING (issue_key)
+  WHERE rn = 1 AND b.begun IS NOT NULL
+),
+counted AS (
+  SELECT r.priority, r.age_days, count(*) AS resolved, (SELECT count(*) FROM aged o
+    WHERE o.priority IS NOT DISTINCT FROM r.priority AND o.age_days >= r.age_days) AS at_risk
+  FROM aged r WHERE r.resolved_at IS NOT NULL AND r.age_days >= 0 GROUP BY r.priority, r.age_days
+)
+SELECT c.priority, c.age_days, c.at_risk, c.resolved, 100 * (SELECT product(1 - o.resolved / o.at_risk) FROM counted o
+  WHERE o.priority IS NOT DISTINCT FROM c.priority AND o.age_days <= c.age_days) AS open_pct
+FROM counted c""")

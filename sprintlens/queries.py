@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlens.models import delivery
-from sprintlens.operators import approx, collaboration, completeness, effort, resolution, summary, tickets, timeline, users
+from sprintlens.operators import approx, collaboration, completeness, effort, outlook, resolution, summary, tickets, timeline, users
 from sprintlens.plans.dataset import ReportData
 from sprintlens.sources.tables import ExportTables, read_periods
 from sprintlens.sources.workbooks import decode_files
@@ -285,6 +285,19 @@ def upload_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return completeness.upload_quality_report(_data(spark, base_dir))
 
 
+def missing_time_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outlook.missing_time_entries(_data(spark, base_dir), read_periods(spark, base_dir))
+
+
+def resolution_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outlook.resolution_curve(_data(spark, base_dir), read_periods(spark, base_dir))
+
+
+def delivery_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    data = _data(spark, base_dir)
+    return outlook.delivery_forecast(data, read_periods(spark, base_dir), tickets.throughput(data))
+
+
 def scan_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cells of every file in ``workbook_files``; ``source_file`` is its id, a slash and its name."""
     files = spark.read.parquet(f"{base_dir.rstrip('/')}/workbook_files.parquet")
