@@ -20,13 +20,9 @@ from sprintlens.plans.dataset import ReportData
 from sprintlens.sources.tables import REPORT_UPLOADS, WORKLOG_ENTRIES, ExportTables
 from sprintlens.store.paths import default_location
 from sprintlens.store.reports import read_dataset
-from sprintlens.streaming.worklogs import BATCH, run_to_completion, table_stream
+from sprintlens.streaming.worklogs import BATCH, CANONICAL_WORKLOGS, run_to_completion, table_stream
 
 DECISIONS = "upload_id long, reason string, admitted_until long"
-WORKLOGS = (
-    "upload_id long, row_no int, issue_key string, project string, hours double, work_date timestamp_ntz, "
-    "user_name string, issue_status string, issue_type string, original_estimate double"
-)
 
 
 class LateUploads:
@@ -60,7 +56,7 @@ class LateUploads:
     def worklogs(self) -> DataFrame:
         """The canonical worklogs of uploads that are accepted by now."""
         accepted = self.decisions().where("reason is null").select("upload_id")
-        return self._read("worklogs", WORKLOGS).drop(BATCH).join(accepted, "upload_id", "left_semi")
+        return self._read("worklogs", CANONICAL_WORKLOGS).drop(BATCH).join(accepted, "upload_id", "left_semi")
 
     def quarantine(self) -> DataFrame:
         """The rows, as they arrived, of uploads that aren't listed or are rejected."""

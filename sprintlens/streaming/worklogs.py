@@ -30,6 +30,15 @@ from sprintlens.store.reports import read_dataset
 
 BATCH = "batch_id"
 
+CANONICAL_WORKLOGS = (
+    "upload_id long, row_no int, issue_key string, project string, hours double, work_date timestamp_ntz, "
+    "user_name string, issue_status string, issue_type string, original_estimate double"
+)
+TICKET_STATES = (
+    "upload_id long, issue_key string, row_no int, project string, issue_status string, done boolean, "
+    "issue_type string, original_estimate double, work_date timestamp_ntz, user_name string"
+)
+
 
 def worklog_stream(spark: SparkSession, landing: str, max_files: int | None = None, table: str = "worklog_entries") -> DataFrame:
     """Worklog rows, or those of another export table, as a stream, read with the declared schema.
@@ -68,11 +77,13 @@ def _upsert_batches(path: str, keys: list[str]):
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """Current value of an upserted table: the newest batch's row for each key."""
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame | None:
+    """Current value of an upserted table: the newest batch's row for each key.
+
+    Before any batch has brought rows, the result is an empty table of ``schema``, or None without one."""
     df = read_dataset(spark, path)
     if df is None:
-        return None
+        return spark.createDataFrame([], schema) if schema else None
     newest = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
     return df.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", BATCH)
 
@@ -261,28 +272,29 @@ def streaming_worklog_ingest(spark: SparkSession, base_dir: str, out_dir: str |
     out = _out(spark, "stream_ingest", base_dir, out_dir)
     data = ReportData(ExportTables.read(spark, base_dir))
     run_to_completion(ingest_worklogs(spark, _landing(spark, base_dir), data, out))
-    return spark.read.parquet(f"{out}/worklogs").drop(BATCH)
+    rows = read_dataset(spark, f"{out}/worklogs")
+    return spark.createDataFrame([], CANONICAL_WORKLOGS) if rows is None else rows.drop(BATCH)
 
 
 def streaming_project_hours(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "stream_project_hours", base_dir, out_dir)
     data = ReportData(ExportTables.read(spark, base_dir))
     run_to_completion(project_hours(spark, _landing(spark, base_dir), data, out))
-    return latest_per_key(spark, f"{out}/project_hours", ["upload_id", "project"])
+    return latest_per_key(spark, f"{out}/project_hours", ["upload_id", "project"], "upload_id long, project string, hours double, n_entries long")
 
 
 def streaming_daily_person_hours(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "stream_daily_person_hours", base_dir, out_dir)
     data = ReportData(ExportTables.read(spark, base_dir))
     run_to_completion(daily_person_hours(spark, _landing(spark, base_dir), data, out))
-    return latest_per_key(spark, f"{out}/daily_person_hours", ["user_name", "day"])
+    return latest_per_key(spark, f"{out}/daily_person_hours", ["user_name", "day"], "user_name string, day date, hours double, n_entries long")
 
 
 def streaming_ticket_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "stream_ticket_state", base_dir, out_dir)
     data = ReportData(ExportTables.read(spark, base_dir))
     run_to_completion(ticket_state(spark, _landing(spark, base_dir), data, out))
-    return latest_per_key(spark, f"{out}/ticket_state", ["upload_id", "issue_key"])
+    return latest_per_key(spark, f"{out}/ticket_state", ["upload_id", "issue_key"], TICKET_STATES)
 
 
 def streaming_capacity_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -290,7 +302,7 @@ def streaming_capacity_alerts(spark: SparkSession, base_dir: str, out_dir: str |
     out = _out(spark, "stream_capacity_alerts", base_dir, out_dir)
     data = ReportData(ExportTables.read(spark, base_dir))
     run_to_completion(capacity_alerts(spark, _landing(spark, base_dir), data, out))
-    totals = latest_per_key(spark, f"{out}/upload_hours", ["upload_id"])
+    totals = latest_per_key(spark, f"{out}/upload_hours", ["upload_id"], "upload_id long, logged_hours double")
     alerts = read_dataset(spark, f"{out}/capacity_alerts")
     capacity = data.accepted.select("upload_id", "capacity_hours")
     final = totals.join(capacity, "upload_id").where(F.col("logged_hours") > F.col("capacity_hours"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +125,23 @@ def test_ingest_is_idempotent(spark, folder, tmp_path):
     second = {r["upload_id"]: r.asDict() for r in jobs.ingest_uploads(spark, folder, out).collect()}
     assert first == second
     assert spark.read.parquet(f"{out}/worklogs").count() == 15
+
+
+def test_a_whole_report_document(spark, folder, tmp_path):
+    documents = {r["upload_id"]: json.loads(r["document"]) for r in jobs.report_document_export(spark, folder, str(tmp_path / "store")).collect()}
+    assert set(documents) == {SCRUM, KANBAN}
+    doc = documents[SCRUM]
+    kpis = q.kpi_summary(spark, folder).where(F.col("upload_id") == SCRUM).first().asDict()
+    assert doc["kpis"] == {k: v for k, v in kpis.items() if k != "upload_id" and v is not None}
+    keys = {name: [row["issue_key"] for row in doc[name]] for name in ("wip", "no_estimate", "no_worklog", "resolution")}
+    assert keys == {  # in the order of the sheet, or that of the report
+        "wip": ["CORE-2", "WEB-2", "WEB-3"],
+        "no_estimate": ["CORE-2", "WEB-1", "WEB-2"],
+        "no_worklog": ["WEB-1", "WEB-3"],
+        "resolution": ["CORE-3", "CORE-1", "misc-7"],
+    }
+    assert doc["wip"][0] == {"row_no": "2", "issue_key": "CORE-2", "status": "In Progress", "assignee": "ben", "issue_type": "Bug", "priority": "Highest"}
+    assert [(p["ordinal"], p["project"], p["hours"]) for p in doc["project_totals"]] == [("1", "CORE", "19.0"), ("2", "OPS", "3.0"), ("3", "WEB", "1.0")]
+    assert [p["ordinal"] for p in doc["project_priority"]] == [str(k + 1) for k in range(len(doc["project_priority"]))]
+    assert doc["users"] == sorted(p["user_name"] for p in doc["per_user"]) == [p["user_name"] for p in doc["per_user"]] == ["ana", "ben", "cy", "dee"]
+    assert {p["user_name"]: p["total_hours"] for p in doc["per_user"]} == {"ana": 9.0, "ben": 13.0, "cy": 0.0, "dee": 3.0}

@@ -3,6 +3,8 @@ end up equal to the batch results."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from sprintlens.plans.dataset import ReportData
 from sprintlens.sources.tables import SCHEMAS, ExportTables
 from sprintlens.streaming import worklogs as streams
 from tests.compare import rows_of_spark
-from tests.fixtures import WORKLOGS, write_fixture
+from tests.fixtures import KANBAN, WORKLOGS, write_fixture
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +79,28 @@ def test_capacity_alerts(spark, folder):
     util = {r["upload_id"]: r for r in q.capacity_utilization(spark, folder).collect()}
     over = {k for k, r in util.items() if r["logged_hours"] > r["capacity_hours"]}
     assert {r["upload_id"] for r in rows} == over
+
+
+def test_daily_person_hours_over_several_batches(spark, folder, landing, tmp_path):
+    data = ReportData(ExportTables.read(spark, folder))
+    out = str(tmp_path / "out")
+    _restart_with_rest(spark, landing, lambda src: streams.daily_person_hours(spark, src, data, out, max_files=1))
+    got = streams.latest_per_key(spark, f"{out}/daily_person_hours", ["user_name", "day"])
+    dated = data.worklogs.where("user_name is not null and work_date is not null")
+    want = dated.groupBy("user_name", F.to_date("work_date").alias("day")).agg(F.sum("hours").alias("hours"), F.count("*").alias("n_entries"))
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_alerts_come_once_over_several_batches(spark, folder, landing, tmp_path):
+    tables = ExportTables.read(spark, folder)
+    tight = ReportData(replace(tables, report_uploads=tables.report_uploads.withColumn("capacity_input", F.when(F.col("capacity_input") == "3", "1").otherwise(F.col("capacity_input")))))
+    out = str(tmp_path / "out")
+    _restart_with_rest(spark, landing, lambda src: streams.capacity_alerts(spark, src, tight, out, max_files=1))
+    assert [r["upload_id"] for r in spark.read.parquet(f"{out}/capacity_alerts").collect()] == [KANBAN]
+
+
+def test_streams_without_rows_give_empty_tables(spark, tmp_path):
+    empty = write_fixture(spark, str(tmp_path / "in"), worklog_entries=[])
+    jobs = ("worklog_ingest", "project_hours", "daily_person_hours", "ticket_state", "capacity_alerts")
+    for job in jobs:
+        assert getattr(streams, f"streaming_{job}")(spark, empty, f"{tmp_path}/{job}").collect() == []
