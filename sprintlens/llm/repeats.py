@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintlens.llm.tables import only, saved, without
+from sprintlens.llm.tables import matched, only, saved, without
 from sprintlens.llm.words import BYTES, mixed, slices, span_hashes
 
 # Bytes of text and strings handled at once: few enough for a processor's cache.
@@ -136,15 +136,16 @@ def without_repeats(docs: DataFrame, length: int = 400, core: int | None = None,
     long_enough = rows.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
     cores = saved(long_enough.mapInArrow(find_cores, f"id {kind}, core long, around long, at int, left int, right int"))
     place = F.struct("id", "at")
-    repeated = cores.groupBy("core").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("core")
-    shared = saved(cores.join(repeated, "core"))
-    surroundings = saved(shared.groupBy("core", "around").agg(F.min(place).alias("a"), F.max(place).alias("b")))
-    whole = shared.join(surroundings.where("a != b").select("core", "around"), ["core", "around"]).where(F.col("left") + F.col("right") >= reach)
+    ends = (F.min(place).alias("a"), F.max(place).alias("b"), F.count("*").alias("n"))
+    repeated = cores.groupBy("core").agg(*ends).where("a != b").select("core", "n")
+    shared = saved(matched(cores, repeated, ["core"], ["id", "at"]))
+    surroundings = saved(shared.groupBy("core", "around").agg(*ends))
+    whole = matched(shared, surroundings.where("a != b").select("core", "around", "n"), ["core", "around"], ["id", "at"]).where(F.col("left") + F.col("right") >= reach)
     spans = [whole.select("id", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + core + F.col("right")).alias("end"))]
 
     # One place of each of the different surroundings of a core, with the bytes around it.
-    several = surroundings.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = surroundings.join(several, "core").select("a.id", F.struct("a.at", "core", (F.col("n") > most_strings).alias("large")).alias("place"))
+    several = surroundings.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").withColumn("large", F.col("n") > most_strings)
+    wanted = matched(surroundings.drop("n"), several, ["core"], ["around"]).select("a.id", F.struct("a.at", "core", "large").alias("place"))
     wanted = saved(wanted.groupBy("id").agg(F.collect_list("place").alias("places")))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,8 +200,8 @@ def without_repeats(docs: DataFrame, length: int = 400, core: int | None = None,
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(first), batch["id"].type), pa.array(np.full(len(first), key)), pa.array(hashes.view(np.int64)), pa.array((at - len(left) + first).astype(np.int32))], names=["id", "core", "string", "at"])
 
     strings_of_large = strings.where("large").mapInArrow(hash_all, f"id {kind}, core long, string long, at int")
-    twice = strings_of_large.groupBy("core", "string").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("core", "string")
-    spans.append(strings_of_large.join(twice, ["core", "string"]).select("id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
+    twice = strings_of_large.groupBy("core", "string").agg(*ends).where("a != b").select("core", "string", "n")
+    spans.append(matched(strings_of_large, twice, ["core", "string"], ["id", "at"]).select("id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
 
     covered = spans[0].unionAll(spans[1]).unionAll(spans[2])
     covered = saved(covered.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))

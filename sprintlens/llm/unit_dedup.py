@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sprintlens.llm.tables import matched
 from sprintlens.llm.words import byte_classes, mixed, slices, words
 
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -96,8 +97,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id",
     kind = rows.schema["id"].dataType.simpleString()
     units = rows.mapInArrow(_units, f"id {kind}, d1 long, d2 long, start int, end int, word int, word_end int, whole boolean")
     # Combined before the shuffle, so a line that every document holds costs one row a task.
-    kept = units.groupBy("d1", "d2").agg(F.min(F.struct("id", "start")).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
-    marked = units.join(kept, ["d1", "d2"]).where("struct(id, start) != kept").withColumn("kept", F.col("kept.id")).drop("d1", "d2")
+    kept = units.groupBy("d1", "d2").agg(F.min(F.struct("id", "start")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    marked = matched(units, kept, ["d1", "d2"], ["id", "start"]).where("struct(id, start) != kept").withColumn("kept", F.col("kept.id")).drop("d1", "d2")
     passages = _joined(marked.repartition("id"), "whole").where(F.col("whole") | (F.col("word_end") - F.col("word") >= min_words))
     return _joined(passages).select(F.col("id").alias(id_col), "start", "end", (F.col("word_end") - F.col("word")).alias("words"), F.col("kept").alias(f"kept_{id_col}"))
 
