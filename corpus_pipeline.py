@@ -37,8 +37,9 @@ def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    return without(docs, benchmark_overlaps(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
+    """Documents that hold no passage of a benchmark item; fewer than eight words in a row are no passage."""
+    found = benchmark_overlaps(docs, table(spark, sf_dir, "benchmark")).where("words >= 8")
+    return without(docs, found.select("doc_id").distinct())
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

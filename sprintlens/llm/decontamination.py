@@ -26,6 +26,13 @@ MASKS = ("11101011", "110100111", "1101010011", "10110010101", "1110001011", "11
 SHORT_MASKS = ("111", "11011")
 
 
+def _masks(words: int) -> tuple[str, ...]:
+    """The masks for an item of so many words; one of fewer than eight has to match as a whole."""
+    if words > 12:
+        return MASKS
+    return SHORT_MASKS if words > 7 else ("1" * words,) if words else ()
+
+
 def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     """The mask's seed at every word that has enough words behind it."""
     count = max(0, len(hashes) - len(mask) + 1)
@@ -47,7 +54,7 @@ class _Items:
             self.hashes += [hashes[a:b] for a, b in zip(at[:-1], at[1:])]
         self.masks: set[str] = set()
         for item, hashes in enumerate(self.hashes):
-            masks = MASKS if len(hashes) > 12 else SHORT_MASKS if len(hashes) > 7 else ()
+            masks = _masks(len(hashes))
             self.masks.update(masks)
             for mask in masks:
                 found = _seeds(hashes, mask)
@@ -130,8 +137,9 @@ def benchmark_overlaps(
     the item's in at least ``share`` of the places; ``start`` and ``end`` are character
     offsets. Words are compared without punctuation and A-Z case. The benchmark is
     broadcast in blocks of about ``block_chars`` characters, each joined with all documents
-    in a scan of its own. Null and empty texts hold no passage; items of fewer than eight
-    words have no seed and are not searched for; repeated rows are each reported.
+    in a scan of its own. Null and empty texts hold no passage, and items without words are
+    in none. Items of fewer than eight words are found only where all their words follow each
+    other unchanged. Repeated rows are each reported.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")

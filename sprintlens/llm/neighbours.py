@@ -11,6 +11,7 @@ and then only the cells that the stopping test doesn't rule out.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import exp
 
 import numpy as np
@@ -152,23 +153,25 @@ def nearest(
 
     Each true neighbour is found with a probability of at least about ``confidence``.
     Nearest come first, ties by the smaller id; fewer rows than ``k`` give all of them.
-    Vectors that aren't :func:`usable`, and those of another length than most, take no
-    part. Of equal vectors only the ``k`` + 1 with the smallest ids can be among a result,
-    and only those are searched. Repeated rows count once. Cells are searched against
-    blocks of at most about ``query_block`` queries, so neither side of a task grows.
+    Vectors that aren't :func:`usable` take no part. Only vectors of the same length have a
+    distance, so each length is searched by itself. Of equal vectors only the ``k`` + 1 with
+    the smallest ids can be among a result, and only those are searched. Repeated rows count
+    once. A cell with more than ``query_block`` queries is searched by several tasks, so
+    neither side of a task grows.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), queries.alias("asked"))
-    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.count_if("asked").alias("asked")).orderBy(F.desc("n"), "size").first()
-    schema = "query_id long, vec_id long, score double"
-    if sizes is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == sizes["size"])
-    directions = np.random.default_rng(11).standard_normal((sizes["size"], PROJECTED))
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / sizes["n"]))).select("vector").toArrow()
-    depth = max(0, int(np.ceil(np.log2(sizes["n"] / cell_rows))))
+    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.count_if("asked").alias("asked")).where("asked > 0").orderBy("size").collect()
+    found = [_nearest_of_length(rows.where(F.size("vector") == s["size"]), s["size"], s["n"], k, confidence, cell_rows, query_block, sample_rows) for s in sizes]
+    return reduce(DataFrame.unionAll, found or [spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")])
+
+
+def _nearest_of_length(rows: DataFrame, size: int, n: int, k: int, confidence: float, cell_rows: int, query_block: int, sample_rows: int) -> DataFrame:
+    """:func:`nearest` for the ``n`` ``rows`` (id, vector, asked), whose vectors all have ``size`` numbers."""
+    directions = np.random.default_rng(11).standard_normal((size, PROJECTED))
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / n))).select("vector").toArrow()
+    depth = max(0, int(np.ceil(np.log2(n / cell_rows))))
     cells = Cells(_vectors(sample["vector"]) @ directions if len(sample) else np.zeros((0, PROJECTED)), depth)
-    blocks = -(-max(1, sizes["asked"]) // query_block)
     quantile = chi_square_quantile(confidence)
 
     def place(batches):
@@ -192,19 +195,22 @@ def nearest(
     kind = rows.schema["vector"].dataType.simpleString()
     same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
     points = rows.select("id", "vector").withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= k + 1).drop("copy")
-    points = points.mapInArrow(place, f"id long, vector {kind}, cell long").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    points = points.mapInArrow(place, f"id long, vector {kind}, cell long")
     asked = rows.where("asked").select("id", "vector").dropDuplicates(["id"]).mapInArrow(place, f"id long, vector {kind}, cell long")
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
     infinite = F.lit(float("inf")).alias("bound")
     search = _search(k, quantile, directions)
 
     def searched(some: DataFrame) -> DataFrame:
-        return some.groupBy("cell", "block").cogroup(points.groupBy("cell", "block")).applyInArrow(search, schema)
+        """The queries in their cells, whose vectors are repeated only for each further block of queries."""
+        blocks = F.broadcast(some.groupBy("cell").agg(F.ceil(F.count("*") / query_block).cast("int").alias("blocks")))  # no longer than the list of cells
+        dealt = some.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).drop("blocks")
+        repeated = points.join(blocks, "cell").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+        return dealt.groupBy("cell", "block").cogroup(repeated.groupBy("cell", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
 
-    first = searched(asked.select("id", "vector", "cell", infinite, block)).checkpoint()
+    first = searched(asked.select("id", "vector", "cell", infinite)).checkpoint()
     bounds = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.max("score")).alias("bound"))
     further = asked.join(bounds, "id", "left").select("id", "vector", "cell", F.coalesce("bound", infinite).alias("bound"))
-    further = further.mapInArrow(route, f"id long, vector {kind}, cell long, bound double")
-    found = first.unionAll(searched(further.select("id", "vector", "cell", "bound", block))).dropDuplicates(["query_id", "vec_id"])
+    further = further.mapInArrow(route, f"id long, vector {kind}, cell long, bound double").checkpoint()
+    found = first.unionAll(searched(further)).dropDuplicates(["query_id", "vec_id"])
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

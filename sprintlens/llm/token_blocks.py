@@ -110,14 +110,15 @@ def _encoder(vocabulary: str) -> UnitEncoder:
     # Spark has a task on every core already; more threads would only hold more memory.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return UnitEncoder(word_cuts, lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    tokens = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    return UnitEncoder(word_cuts, lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], tokens=tokens)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_tokens: int = 4_000_000, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text, add ``end_id`` and write the ids under the new ``folder``.
 
-    Null and empty texts have only the end id. Rows with a null id are left out, as a file
+    Null and empty texts have only the end id. Where a text spells out a special token, it
+    gets that token's id, as the tokenizer does by default. Rows with a null id are left out, as a file
     couldn't name them; rows that share an id follow each other. Spark writes the files, so
     ``folder`` may be in any storage it can reach.
     """

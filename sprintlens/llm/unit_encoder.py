@@ -7,6 +7,7 @@ in a row. Most pieces recur; their ids are kept by a 64-bit hash of their bytes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import repeat
 
@@ -23,10 +24,14 @@ Cuts = Callable[[np.ndarray], np.ndarray]
 
 
 class UnitEncoder:
-    """``cuts`` marks the bytes that a piece may start at; ``encode`` gives the ids of pieces."""
+    """``cuts`` marks the bytes that a piece may start at; ``encode`` gives the ids of pieces.
 
-    def __init__(self, cuts: Cuts, encode: Callable[[list[str]], list[list[int]]], max_kept: int = 500_000):
+    Each of ``tokens`` is a piece by itself wherever a text holds it.
+    """
+
+    def __init__(self, cuts: Cuts, encode: Callable[[list[str]], list[list[int]]], max_kept: int = 500_000, tokens: list[str] | None = None):
         self.cuts, self.encode, self.max_kept = cuts, encode, max_kept
+        self.tokens = re.compile(b"|".join(re.escape(t.encode()) for t in sorted(tokens, key=len, reverse=True))) if tokens else None
         self._clear()
 
     def _clear(self) -> None:
@@ -41,6 +46,19 @@ class UnitEncoder:
         self.ids = np.concatenate([self.ids, *(np.array(f, np.uint32) for f in found)]) if len(found) < 64 else np.concatenate([self.ids, np.fromiter((i for f in found for i in f), np.uint32, int(sizes.sum()))])
         self.places.update(zip(hashes.tolist(), range(len(self.places), len(self.places) + len(texts))))
 
+    def _set_apart(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> None:
+        """Let every token within a text, and what follows it, start a piece."""
+        at = 0
+        while found := self.tokens.search(data, at):
+            first, end = found.span()
+            if end > offsets[np.searchsorted(offsets, first, "right")]:  # reaches into the next text
+                at = first + 1
+                continue
+            starts[first:end] = False
+            starts[first] = True
+            starts[end : end + 1] = True
+            at = end
+
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null is empty."""
         for _, data, offsets in slices(texts, _SLICE):
@@ -48,6 +66,8 @@ class UnitEncoder:
                 yield from (np.zeros(0, np.uint32) for _ in offsets[1:])
                 continue
             starts = self.cuts(data)
+            if self.tokens:
+                self._set_apart(data, offsets, starts)
             starts[offsets[:-1][offsets[:-1] < len(data)]] = True
             first = np.flatnonzero(starts)
             end = np.append(first[1:], len(data))

@@ -9,6 +9,7 @@ import os
 import random
 from hashlib import sha256
 from itertools import combinations
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from sprintlens.llm import jobs
+from sprintlens.llm import jobs, tables
 from sprintlens.llm.blocks import _features, fit_labeller, main_text
 from sprintlens.llm.decontamination import benchmark_overlaps
 from sprintlens.llm.neighbours import nearest
@@ -65,8 +66,9 @@ def test_near_duplicates(spark, texts):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {k: (len(s), label[k]) for k, s in enumerate(sets)}
 
 
-def test_repeated_bytes(spark, texts):
-    length, data = 60, [(t or "").encode() for t in texts]
+def bytes_left(texts, length):
+    """(bytes, removed, spans, digest of the rest) of each text, by counting every string."""
+    data = [(t or "").encode() for t in texts]
     count: dict[bytes, int] = {}
     for text in data:
         for k in range(len(text) - length + 1):
@@ -79,20 +81,45 @@ def test_repeated_bytes(spark, texts):
                 gone[k : k + length] = True
         kept = bytes(c for c, g in zip(text, gone) if not g)
         wanted[doc] = (len(text), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), sha256(kept).hexdigest())
-    for most_strings in (20_000, 3):
-        rows = without_repeats(frame(spark, texts), length, most_strings=most_strings).collect()
+    return wanted
+
+
+def test_repeated_bytes(spark, texts, monkeypatch):
+    wanted = bytes_left(texts, 60)
+    for most_strings, task_rows in ((20_000, 20_000), (3, 2)):
+        monkeypatch.setattr(tables, "_TASK_ROWS", task_rows)
+        rows = without_repeats(frame(spark, texts), 60, most_strings=most_strings).collect()
         assert {r[0]: tuple(r)[1:] for r in rows} == wanted
 
 
+def test_repeated_bytes_of_a_whole_table(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = jobs.table(spark, folder, "documents").select("doc_id", "text").collect()
+    wanted = bytes_left([d["text"] for d in docs], 400)
+    rows = jobs.repeated_bytes(spark, folder).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in rows} == {d["doc_id"]: wanted[k] for k, d in enumerate(docs)}
+
+
+def test_common_keys_are_matched_like_others(spark, monkeypatch):
+    monkeypatch.setattr(tables, "_TASK_ROWS", 7)
+    rows = spark.createDataFrame([(k % 5 if k % 2 else 0, k) for k in range(200)], "key long, at long")
+    found = rows.where("key != 3").groupBy("key").agg(F.min("at").alias("least"), F.count("*").alias("n"))
+    wanted = rows.join(found.drop("n"), "key").select("key", "at", "least").collect()
+    assert sorted(tables.matched(rows, found, ["key"], ["at"]).select("key", "at", "least").collect()) == sorted(wanted)
+    assert tables.matched(rows, found.limit(0), ["key"], ["at"]).count() == 0
+
+
 def test_token_files(spark, texts, tmp_path):
     name = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(name), 0
+    token = "<|endoftext|>"
+    texts = [*texts, token, f"one {token} two{token}{token}", "a <|endof", f"text|> b {token}\n", f"<|{token}"]
     write_token_files(frame(spark, texts), f"{tmp_path}/files", name, end_id=2, file_tokens=1500)
     rows = {r["doc_id"]: r for r in read_token_files(spark, f"{tmp_path}/files").collect()}
     for doc, text in enumerate(texts):
-        size = len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
-        assert (rows[doc]["start"], rows[doc]["n_tokens"]) == (start, size)
-        start += size
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        assert tuple(rows[doc]) == (doc, start, len(ids), crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
     ids = [np.random.default_rng(k).zipf(1.3, 3000).clip(0, 2**32 - 1).astype(np.uint32) for k in range(3)]
     *_, doc_ids, sizes, found = read_file(file_bytes(0, 0, [5, 6, 7], ids))
     assert doc_ids.tolist() == [5, 6, 7] and sizes.tolist() == [3000] * 3 and (found == np.concatenate(ids)).all()
@@ -140,7 +167,7 @@ def test_benchmark_overlaps_survive_changed_words(spark):
     item = prose(8, 30).split()
     changed = [w if k % 7 != 3 else "other" for k, w in enumerate(item)]
     docs = frame(spark, [prose(9, 50) + " " + " ".join(changed).upper() + " " + prose(10, 50), prose(11, 500), None, ""])
-    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "not there")], "item_id long, text string")
     for block_chars in (20_000_000, 50):
         rows = benchmark_overlaps(docs, benchmark, block_chars=block_chars).collect()
         assert {(r["doc_id"], r["item_id"]) for r in rows} == {(0, 1)}
@@ -156,6 +183,19 @@ def test_benchmark_overlaps_wherever_a_quarter_of_the_words_is_changed(spark):
     assert {(r["doc_id"], r["item_id"]) for r in rows} == {(k, n) for k, (n, _) in enumerate(places)}
 
 
+def test_short_benchmark_items_are_found_unchanged(spark):
+    docs = frame(spark, ["We ask: what is love?", "what love is", "One two three four five six seven eight", "one two three four five six 7"])
+    items = ["What is love", "one two three four five six seven", "", "?!"]
+    rows = benchmark_overlaps(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["start"], r["words"]) for r in rows} == {(0, 0, 8, 3), (2, 1, 0, 7)}
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(k, [float(k)] * (2 + k % 3)) for k in range(1, 13)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 5 == 0, k=2).collect()
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found} == {(5, 1, 2), (5, 2, 8), (10, 1, 7), (10, 2, 4)}
+
+
 def test_nearest_vectors(spark):
     random_rows = np.random.default_rng(1).standard_normal((3000, 24)).astype(np.float32)
     random_rows[100:130] = random_rows[0]
