@@ -79,7 +79,7 @@ def ticket_features(data: ReportData) -> DataFrame:
 
 def ticket_done_classifier(data: ReportData) -> DataFrame:
     """Probability that each sprint ticket is done by sprint end (logistic regression)."""
-    rows = ticket_features(data).join(upload_split(data), "upload_id")
+    rows = data.saved(ticket_features(data).join(upload_split(data), "upload_id"))  # every fitted stage reads them
     numeric = ["estimate_hours", "no_estimate", "early_hours", "early_entries", "planned"]
     pipeline = Pipeline(
         stages=_categorical(["issue_type", "priority"])
@@ -120,6 +120,7 @@ def resolution_days_model(data: ReportData) -> DataFrame:
     (gradient-boosted trees); ``resolution_days`` is null for open tickets. A few
     tickets take very long, so the trees fit the logarithm of the days."""
     rows = resolution_features(data).join(upload_split(data), "upload_id").withColumn("log_days", F.log1p(F.greatest("label", F.lit(0.0))))
+    rows = data.saved(rows)  # every fitted stage reads them
     pipeline = Pipeline(
         stages=_categorical(["project", "priority", "issue_type"])
         + [

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlens import config
-from sprintlens.operators import summary, timeline
+from sprintlens.operators import summary, timeline, users
 from sprintlens.plans.dataset import ReportData
 from sprintlens.plans.received import received_reports
 from sprintlens.sources.tables import ExportTables, read_periods
 from sprintlens.sources.workbooks import decode_uploads
 from sprintlens.store.compaction import SavedTables
 from sprintlens.store.paths import default_location, input_tag
-from sprintlens.store.reports import PART, SECTIONS, ReportStore, ensure_checkpoint_dir, read_dataset, upload_months
+from sprintlens.store.reports import PART, SECTIONS, ReportStore, ensure_checkpoint_dir, read_dataset, section_frames, upload_months
 from sprintlens.store.snapshots import Snapshots
 
 
@@ -105,7 +105,7 @@ def kpi_report_job(
     store.save_summary(data, summary_df)
     store.save_sections(data, summary_df)
     store.save_people(data)
-    store.save_documents(data, summary_df)
+    store.save_documents(data, summary_df, {name: store.section(name) for name in SECTIONS}, store.people())
     store.append_history(data, run_id or input_tag(base_dir))
     return store.summary().join(data.accepted.select("upload_id"), "upload_id", "left_semi")
 
@@ -129,7 +129,8 @@ def report_document_export(spark: SparkSession, base_dir: str, store_root: str |
     """Write one JSON document per report and return (upload_id, document) read back."""
     store = _store(spark, base_dir, store_root)
     data = ReportData.read(spark, base_dir)
-    store.save_documents(data, summary.kpi_summary(data))
+    summary_df = summary.kpi_summary(data)
+    store.save_documents(data, summary_df, section_frames(data, summary_df), users.user_kpis(data))
     return store.documents().join(data.accepted.select("upload_id"), "upload_id", "left_semi")
 
 

@@ -215,8 +215,8 @@ class ReportStore:
     def save_people(self, data: ReportData) -> None:
         self._merge(users.user_kpis(data), "people", data)
 
-    def save_documents(self, data: ReportData, summary_df: DataFrame) -> None:
-        self._merge(report_documents(data, summary_df), "documents", data)
+    def save_documents(self, data: ReportData, summary_df: DataFrame, sections: dict[str, DataFrame], people: DataFrame) -> None:
+        self._merge(report_documents(summary_df, sections, people), "documents", data)
 
     def append_history(self, data: ReportData, run_id: str) -> None:
         """One history entry per report for this run; rerunning a run replaces its entries."""
@@ -283,18 +283,20 @@ class ReportStore:
         tombs.write.mode("append").parquet(self.path("dropped"))
 
 
-def report_documents(data: ReportData, summary_df: DataFrame) -> DataFrame:
-    """One self-contained JSON document per report: KPIs, six detail lists,
-    the person list and per-person records."""
-    frames = section_frames(data, summary_df)
+def report_documents(summary_df: DataFrame, sections: dict[str, DataFrame], people: DataFrame) -> DataFrame:
+    """One self-contained JSON document per report in ``summary_df``: KPIs, six detail
+    lists, the person list and per-person records.
+
+    ``sections`` are as :func:`section_frames` gives them or the store reads them back, and
+    ``people`` holds the per-person records; rows of other reports are left out.
+    """
     doc = summary_df.select("upload_id", F.struct(*[c for c in summary_df.columns if c != "upload_id"]).alias("kpis"))
     for name in ("wip", "no_estimate", "no_worklog", "resolution", "project_totals", "project_priority"):
-        frame = frames[name]
+        frame = sections[name]
         cols = [c for c in frame.columns if c != "upload_id"]
         place = F.col(cols[0]).cast("long").alias("place")  # row_no or ordinal
         lists = frame.groupBy("upload_id").agg(F.array_sort(F.collect_list(F.struct(place, F.struct(*cols).alias("row"))))["row"].alias(name))
         doc = doc.join(lists, "upload_id", "left")
-    people = users.user_kpis(data)
     person_lists = people.groupBy("upload_id").agg(
         F.array_sort(F.collect_list("user_name")).alias("users"),
         F.array_sort(F.collect_list(F.struct("user_name", "total_hours", "resolved_count", "hours_by_project", "issue_types"))).alias(

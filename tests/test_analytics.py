@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sprintlens import queries as q
+from sprintlens.models import delivery
 from sprintlens.plans.dataset import ReportData
 
 
@@ -121,6 +122,31 @@ def test_resolution_model_beats_mean(spark, sf):
     assert model_mae <= base_mae * 1.1
 
 
+def test_done_classifier_finds_what_decides(spark, sf):
+    data = ReportData.read(spark, sf)
+    # Made up for the test: bugs get done, other tickets don't, with one exception in ten.
+    exception = F.pmod(F.xxhash64("upload_id", "row_no"), F.lit(10)) == 0
+    data.end_issues = data.end_issues.withColumn("done", F.coalesce(F.col("issue_type") == "Bug", F.lit(False)) != exception)
+    rows = delivery.ticket_done_classifier(data).where("split = 'test'").collect()
+    accuracy = sum(r["done"] == r["predicted_done"] for r in rows) / len(rows)
+    share_done = sum(r["done"] for r in rows) / len(rows)
+    assert accuracy > 0.85 and accuracy > max(share_done, 1 - share_done) + 0.05
+
+
+def test_resolution_model_finds_what_decides(spark, sf):
+    data = ReportData.read(spark, sf)
+    # Made up for the test: bugs take 2 to 4 days from the first work on them, other tickets 20 to 24.
+    days = F.when(F.col("issue_type") == "Bug", 2 + F.col("row_no") % 3).otherwise(20 + F.col("row_no") % 5)
+    first = data.ticket_hours.groupBy("upload_id", "issue_key").agg(F.min("first_work_date").alias("first"))
+    resolved = data.end_issues.drop("resolved_at").join(first, ["upload_id", "issue_key"], "left")
+    data.end_issues = resolved.withColumn("resolved_at", F.col("first") + F.make_dt_interval(days.cast("int"))).drop("first")
+    rows = [r for r in delivery.resolution_days_model(data).collect() if r["resolution_days"] is not None]
+    known, test = ([r for r in rows if r["split"] == split] for split in ("train", "test"))
+    mean = sum(r["resolution_days"] for r in known) / len(known)
+    error = sum(abs(r["predicted_days"] - r["resolution_days"]) for r in test)
+    assert error < 0.5 * sum(abs(mean - r["resolution_days"]) for r in test)
+
+
 def test_forecast_matches_brute_force(spark, sf):
     reports = (
         q.kpi_summary(spark, sf)

@@ -130,6 +130,8 @@ def test_ingest_is_idempotent(spark, folder, tmp_path):
 def test_a_whole_report_document(spark, folder, tmp_path):
     documents = {r["upload_id"]: json.loads(r["document"]) for r in jobs.report_document_export(spark, folder, str(tmp_path / "store")).collect()}
     assert set(documents) == {SCRUM, KANBAN}
+    jobs.kpi_report_job(spark, folder, str(tmp_path / "job"))  # builds them from saved sections
+    assert {r["upload_id"]: json.loads(r["document"]) for r in ReportStore(spark, str(tmp_path / "job")).documents().collect()} == documents
     doc = documents[SCRUM]
     kpis = q.kpi_summary(spark, folder).where(F.col("upload_id") == SCRUM).first().asDict()
     assert doc["kpis"] == {k: v for k, v in kpis.items() if k != "upload_id" and v is not None}
