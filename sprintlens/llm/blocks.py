@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 _PATH, _WORDS, _SIZES = 96, 24, 4
 _INPUT, _HIDDEN = _PATH + _WORDS + _SIZES, 16
+# Pages are read in runs of about this many blocks and characters, which bounds the memory used.
+_BLOCKS_AT_ONCE, _CHARS_AT_ONCE = 20_000, 4_000_000
 
 
 class _Reader(HTMLParser):
@@ -105,7 +108,7 @@ def _features(blocks: list[list]) -> np.ndarray:
             row[crc32(name.encode()) % _PATH] = 1
         words = text.lower().split()
         row[_PATH : _PATH + _WORDS] = np.bincount(list(map(_word_place, words)), minlength=_WORDS) / len(words)
-        row[-_SIZES:] = np.log1p(len(text)) / 8, linked / max(1, len(text)), text[-1] in ".!?", len(blocks) / 100
+        row[-_SIZES:] = np.log1p(len(text)) / 8, linked / max(1, len(text)), text[-1] in ".!?", min(50, len(blocks)) / 100
     return out
 
 
@@ -121,8 +124,8 @@ class BlockLabeller:
         size = (_INPUT + _HIDDEN + 1, 4 * _HIDDEN)
         self.weights = [random.normal(0, 0.15, size).astype(np.float32) for _ in range(2)] + [np.zeros(2 * _HIDDEN + 1, np.float32)]
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, list]:
-        """All hidden states of one direction, and what the way back needs."""
+    def _read(self, x: np.ndarray, mask: np.ndarray, weights: np.ndarray, learn: bool) -> tuple[np.ndarray, list]:
+        """All hidden states of one direction, and to ``learn``, what the way back needs."""
         steps, n = x.shape[:2]
         h, c, hidden, kept = np.zeros((n, _HIDDEN), np.float32), np.zeros((n, _HIDDEN), np.float32), [], []
         for t in range(steps):
@@ -131,15 +134,16 @@ class BlockLabeller:
             i, f, o = (_sigmoid(gates[:, k * _HIDDEN : (k + 1) * _HIDDEN]) for k in range(3))
             g, m = np.tanh(gates[:, 3 * _HIDDEN :]), mask[t][:, None]
             new = f * c + i * g
-            kept.append((joined, i, f, o, g, c, np.tanh(new), m))
+            if learn:
+                kept.append((joined, i, f, o, g, c, np.tanh(new), m))
             c = m * new + (1 - m) * c
             h = m * o * np.tanh(new) + (1 - m) * h
             hidden.append(h)
         return np.stack(hidden), kept
 
-    def _hidden(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list, list]:
-        ahead, kept = self._read(x, mask, self.weights[0])
-        back, kept_back = self._read(x[::-1], mask[::-1], self.weights[1])
+    def _hidden(self, x: np.ndarray, mask: np.ndarray, learn: bool = False) -> tuple[np.ndarray, list, list]:
+        ahead, kept = self._read(x, mask, self.weights[0], learn)
+        back, kept_back = self._read(x[::-1], mask[::-1], self.weights[1], learn)
         return np.concatenate([ahead, back[::-1], np.ones((*mask.shape, 1), np.float32)], 2), kept, kept_back
 
     @staticmethod
@@ -165,7 +169,7 @@ class BlockLabeller:
             for g in random.permutation(len(groups)):
                 x, mask = padded([f for f, _ in groups[g]])
                 y, _ = padded([label[:, None] for _, label in groups[g]])
-                hidden, kept, kept_back = self._hidden(x, mask)
+                hidden, kept, kept_back = self._hidden(x, mask, learn=True)
                 d = (_sigmoid(hidden @ self.weights[2]) - y[:, :, 0]) * mask / mask.sum()
                 d_hidden = d[:, :, None] * self.weights[2][:-1]
                 slopes = [
@@ -184,8 +188,10 @@ class BlockLabeller:
         """Which blocks of each page are main text."""
         out: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = [k for k in sorted(range(len(pages)), key=lambda k: len(pages[k])) if pages[k]]
-        for at in range(0, len(order), 64):
-            some = order[at : at + 64]
+        while order:
+            # Up to 64 pages of like length are read side by side, and long ones alone.
+            some = order[-max(1, min(64, _BLOCKS_AT_ONCE // len(pages[order[-1]]))) :]
+            del order[-len(some) :]
             x, mask = padded([_features(pages[k]) for k in some])
             good = self._hidden(x, mask)[0] @ self.weights[2] > 0
             for column, k in enumerate(some):
@@ -260,6 +266,18 @@ def fit_labeller(pages: DataFrame, max_pages: int = 300, html_col: str = "html")
     return BlockLabeller()
 
 
+def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most 512 pages, which end when their html is long."""
+    sizes = pc.fill_null(pc.binary_length(batch["html"]), 0).to_pylist()
+    start = chars = 0
+    for at, size in enumerate(sizes):
+        if at > start and (at - start == 512 or chars + size > _CHARS_AT_ONCE):
+            yield batch.slice(start, at - start)
+            start, chars = at, 0
+        chars += size
+    yield batch.slice(start)
+
+
 def main_text(pages: DataFrame, labeller: BlockLabeller, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(id, url, text, n_chars) of every page: its main blocks in order, joined by one space.
 
@@ -271,8 +289,7 @@ def main_text(pages: DataFrame, labeller: BlockLabeller, id_col: str = "page_id"
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for batch in runs(whole):
                 blocks = [text_blocks(html or "") for html in batch["html"].to_pylist()]
                 texts = [" ".join(b[1] for b, good in zip(page, main) if good) for page, main in zip(blocks, shared.value.main(blocks))]
                 yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())], names=["id", "url", "text", "n_chars"])
