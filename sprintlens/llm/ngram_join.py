@@ -9,22 +9,26 @@ global order, rarest first, similar documents share one among their first few. P
 length, positional and suffix filters before their sets are compared, once.
 
 In large groups - many near copies of one text - pairs would grow with the square of the
-group. There, all members are first compared with one of them, the hub. What is linked to
-the hub is connected already, so only pairs with a member that isn't are still looked at.
+group. There, all members are first compared with one of them, the hub. Those linked to it
+are connected already and leave the group, and the rest gets another hub, until the groups
+are small or a hub finds few partners. Jaccard distance is a metric: a member that isn't
+linked to the hub can only be similar to one that is if their distances from it differ by
+no more than similar sets may. Only such pairs are still compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from sprintlens.functions.components import connected
-from sprintlens.llm.tables import only, saved
+from sprintlens.llm.tables import matched, only, saved
 from sprintlens.llm.words import ngram_sets
 
 
@@ -47,16 +51,17 @@ class NgramJoin:
         return F.ceil(size * self.percent / F.lit(100))
 
     def profiles(self, docs: DataFrame) -> DataFrame:
-        """(id, size, digest, sample) of each document's set."""
+        """(id, size, digest, more, sample) of each document's set; ``more`` is the digest's other half."""
         n, sampled = self.n, self.sampled
 
         def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sets = [(len(s), xxh3_64_intdigest(s), s[: np.searchsorted(s, sampled)]) for s in ngram_sets(batch["text"], n)]
-                digests = np.array([d for _, d, _ in sets], np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([batch["id"], pa.array([s for s, _, _ in sets], pa.int32()), pa.array(digests), _lists([s for _, _, s in sets])], names=["id", "size", "digest", "sample"])
+                sets = [(len(s), xxh3_128_digest(s), s[: np.searchsorted(s, sampled)]) for s in ngram_sets(batch["text"], n)]
+                digests = np.frombuffer(b"".join(d for _, d, _ in sets), np.int64).reshape(-1, 2)
+                columns = [batch["id"], pa.array([s for s, _, _ in sets], pa.int32()), pa.array(digests[:, 0]), pa.array(digests[:, 1]), _lists([s for _, _, s in sets])]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "digest", "more", "sample"])
 
-        return docs.mapInArrow(profile, f"id {docs.schema['id'].dataType.simpleString()}, size int, digest long, sample array<long>")
+        return docs.mapInArrow(profile, f"id {docs.schema['id'].dataType.simpleString()}, size int, digest long, more long, sample array<long>")
 
     def sets(self, docs: DataFrame) -> DataFrame:
         """(id, size, grams) of each document, in ascending order of the hashes."""
@@ -71,7 +76,7 @@ class NgramJoin:
 
     def candidates(self, profiles: DataFrame) -> DataFrame:
         """(id): one document of each class that may have a similar one in another class."""
-        classes = profiles.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.size(F.first("sample")).alias("sampled"))
+        classes = profiles.where("size > 0").groupBy("digest", "more").agg(F.min("id").alias("id"), F.first("size").alias("size"))
         grams = profiles.select("digest", F.explode("sample").alias("gram"))
         owners = grams.groupBy("gram").agg(F.min("digest").alias("digest"), F.max("digest").alias("other"))
         alone = owners.where("digest = other").groupBy("digest").agg(F.count("*").alias("alone"))
@@ -90,27 +95,30 @@ class NgramJoin:
         )
 
     def compared(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose sets are similar enough."""
+        """(a, b, linked, apart): whether the sets of each pair are similar enough, and their
+        Jaccard distance; for those that can't be, it may be less than that."""
         percent = self.percent
 
-        def similar(x: np.ndarray, y: np.ndarray) -> bool:
+        def compare(x: np.ndarray, y: np.ndarray) -> tuple[bool, float]:
             # Suffix filter: what can be shared below and above the middle of one set.
             middle = np.searchsorted(y, x[len(x) // 2])
-            most = min(len(x) // 2, middle) + min(len(x) - len(x) // 2, len(y) - middle)
-            if 100 * most < percent * (len(x) + len(y) - most):
-                return False
-            both = np.sort(np.concatenate([x, y]))
-            shared = int((both[1:] == both[:-1]).sum())
-            return 100 * shared >= percent * (len(x) + len(y) - shared)
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shared = min(len(x) // 2, middle) + min(len(x) - len(x) // 2, len(y) - middle)
+            if 100 * shared >= percent * (len(x) + len(y) - shared):
+                both = np.sort(np.concatenate([x, y]))
+                shared = int((both[1:] == both[:-1]).sum())
+            union = len(x) + len(y) - shared
+            return bool(100 * shared >= percent * union), float(1 - shared / union)
+
+        def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 left, right = (batch[name].to_numpy(zero_copy_only=False) for name in ("left", "right"))
-                yield batch.select(["a", "b"]).filter(pa.array([similar(x.view(np.uint64), y.view(np.uint64)) for x, y in zip(left, right)], pa.bool_()))
+                found = [compare(x.view(np.uint64), y.view(np.uint64)) for x, y in zip(left, right)]
+                columns = [batch["a"], batch["b"], pa.array([f for f, _ in found], pa.bool_()), pa.array([d for _, d in found], pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "linked", "apart"])
 
         one, other = (sets.select(F.col("id").alias(k), F.col("grams").alias(name)) for k, name in (("a", "left"), ("b", "right")))
         kind = sets.schema["id"].dataType.simpleString()
-        return pairs.join(one, "a").join(other, "b").select("a", "b", "left", "right").mapInArrow(compare, f"a {kind}, b {kind}")
+        return pairs.join(one, "a").join(other, "b").select("a", "b", "left", "right").mapInArrow(compare_all, f"a {kind}, b {kind}, linked boolean, apart double")
 
     def _may_match(self) -> Column:
         """Length filter, and by where a shared n-gram stands in both, the positional filter."""
@@ -121,18 +129,29 @@ class NgramJoin:
     def links(self, docs: DataFrame, profiles: DataFrame) -> DataFrame:
         """(a, b): enough pairs of similar documents of different classes to connect all of them."""
         sets = saved(self.sets(only(docs, self.candidates(profiles)).dropDuplicates(["id"])))
-        groups = saved(self.prefixes(sets))
-        sizes = groups.groupBy("gram").agg(F.count("*").alias("members"), F.min(F.struct("place", "id")).alias("hub")).where("members > 1")
-        sizes = sizes.select("gram", F.when(F.col("members") > self.small_group, F.col("hub.id")).alias("hub"))
-        groups = saved(groups.join(sizes, "gram"))
-        stars = groups.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-        stars = saved(self.compared(stars, sets))
-        linked = stars.select(F.col("a").alias("hub"), F.col("b").alias("id"), F.lit(True).alias("linked"))
-        members = groups.join(linked, ["hub", "id"], "left").withColumn("linked", F.coalesce("linked", F.col("id") == F.col("hub"), F.lit(False)))
-        members = saved(members.select("gram", "id", "size", "place", "linked"))
-        pairs = members.alias("x").join(members.where("not linked").alias("y"), "gram").where("x.id < y.id or (x.linked and x.id != y.id)").where(self._may_match())
-        pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-        return stars.unionAll(self.compared(pairs, sets))
+        groups, known, pairs, useful = saved(self.prefixes(sets)), None, [], True
+        ends = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
+        while True:
+            sizes = groups.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("place", "id")).alias("hub")).where("n > 1")
+            groups = saved(matched(groups, sizes.select("gram", "n", F.col("n").alias("members"), F.col("hub.id").alias("hub")), ["gram"], ["id"]))
+            large = groups.where(F.col("members") > self.small_group) if useful else groups.limit(0)
+            small = groups.where(F.col("members") <= self.small_group) if useful else groups
+            pairs.append(small.alias("x").join(small.alias("y"), "gram").where("x.id < y.id").where(self._may_match()).select(ends))
+            if large.isEmpty():
+                break
+            large = large.where("id != hub").withColumns({"a": F.least("id", "hub"), "b": F.greatest("id", "hub")})
+            stars = large.select("a", "b").distinct()
+            found = saved(self.compared(stars.join(known, ["a", "b"], "left_anti") if known else stars, sets))
+            known = known.unionAll(found) if known else found
+            members = saved(large.join(known, ["a", "b"]).select("gram", "id", "size", "place", "linked", "apart"))
+            near = F.col("y.apart") <= F.col("x.apart") + (1 - self.percent / 100 + 1e-9)
+            linked, groups = members.where("linked"), members.where("not linked")
+            pairs.append(linked.alias("x").join(groups.alias("y"), "gram").where(near & self._may_match()).select(ends))
+            useful = members.agg(F.avg(F.col("linked").cast("int")) >= 0.1).first()[0]
+            groups = groups.select("gram", "id", "size", "place")
+        pairs = reduce(DataFrame.unionAll, pairs).distinct()
+        others = self.compared(pairs.join(known, ["a", "b"], "left_anti") if known else pairs, sets)
+        return (known.unionAll(others) if known else others).where("linked").select("a", "b")
 
     def components(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """(id, n_shingles, component_id) of every document with an id.
@@ -144,8 +163,8 @@ class NgramJoin:
         """
         rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         profiles = saved(self.profiles(rows))
-        classes = profiles.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"))
+        classes = profiles.where("size > 0").groupBy("digest", "more").agg(F.min("id").alias("first"))
         joined = connected(self.links(rows, profiles))
-        classes = classes.join(joined, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("component", "first").alias("component_id"))
-        own = profiles.select("id", "size", F.when(F.col("size") > 0, F.col("digest")).alias("digest"))
-        return own.join(classes, "digest", "left").select(F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+        classes = classes.join(joined, F.col("first") == F.col("node"), "left").select("digest", "more", F.coalesce("component", "first").alias("component_id"))
+        own = profiles.select("id", "size", F.when(F.col("size") > 0, F.col("digest")).alias("digest"), "more")
+        return own.join(classes, ["digest", "more"], "left").select(F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))

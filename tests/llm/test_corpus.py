@@ -50,7 +50,8 @@ def texts():
     return [*odd, prose(0, 150), *near, *(prose(k, 120) for k in range(50, 60)), prose(60, 60) + " " + prose(0, 90)]
 
 
-def test_near_duplicates(spark, texts):
+def components(texts):
+    """(set size, smallest linked id) of each text, by comparing all pairs."""
     sets = []
     for text in texts:
         words = (text or "").lower().split()
@@ -61,9 +62,29 @@ def test_near_duplicates(spark, texts):
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = [new if x == old else x for x in label]
+    return {k: (len(s), label[k]) for k, s in enumerate(sets)}
+
+
+def test_near_duplicates(spark, texts):
+    wanted = components(texts)
     for small_group in (2, 100):
         rows = NgramJoin(4, 85, small_group).components(frame(spark, texts)).collect()
-        assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {k: (len(s), label[k]) for k, s in enumerate(sets)}
+        assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == wanted
+
+
+def test_near_duplicates_in_groups_that_do_not_match_their_hub(spark):
+    pick, shared, texts = random.Random(5), prose(20, 160), []
+    for family in range(12):  # families share most of their text, their members nearly all
+        words = (shared + " " + prose(30 + family, 20 + family)).split()
+        for _ in range(12):
+            words = list(words) if pick.random() < 0.5 else (shared + " " + prose(30 + family, 20 + family)).split()
+            words[pick.randrange(len(words))] = pick.choice("new other changed".split())
+            texts.append(" ".join(words))
+    pick.shuffle(texts)
+    wanted = components(texts)
+    assert 3 < len({first for _, first in wanted.values()}) < 100
+    rows = NgramJoin(4, 85, small_group=3).components(frame(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == wanted
 
 
 def bytes_left(texts, length):
@@ -252,6 +273,14 @@ def test_page_text(spark):
     assert rows[60]["text"] == rows[61]["text"] == "" and rows[0]["n_chars"] == len(rows[0]["text"])
 
 
+def test_page_of_very_many_blocks(spark, data_root):
+    parts = [prose(j, 12) for j in range(20_000)]
+    html = f"<body><nav><p>Home</p></nav><article>{''.join(f'<p>{part}</p>' for part in parts)}</article><footer><p>Imprint</p></footer></body>"
+    labeller = fit_labeller(jobs.table(spark, f"{data_root}/sf0.01", "pages"))
+    rows = main_text(spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string"), labeller)
+    assert rows.first()["text"] == " ".join(parts)
+
+
 def test_all_words_of_a_block_count():
     start = prose(13, 500)
     one, other = (_features([[["p"], f"{start} {end}", 0]]) for end in ("reply share", "share share"))
