@@ -65,11 +65,12 @@ class LateUploads:
 
     def add(self, entries: DataFrame, uploads: DataFrame, tables: ExportTables, batch: int) -> None:
         """Take in a batch of worklog rows and uploads; ``tables`` gives their sheets."""
-        touched = entries.select("upload_id").union(uploads.select("upload_id")).distinct()
         self._write(entries, "arrived", batch)
         self._write(uploads, "listed", batch)
         # Later batches exist only while this one is repeated; they must play no part.
         arrived, listed = self.arrived().where(F.col(BATCH) <= batch), self.listed().where(F.col(BATCH) <= batch)
+        # The batch as written: only its ids are read, and nothing of it is held in memory.
+        touched = arrived.select("upload_id", BATCH).union(listed.select("upload_id", BATCH)).where(F.col(BATCH) == batch).select("upload_id").distinct()
         known = replace(tables, report_uploads=listed.drop(BATCH), worklog_entries=arrived.drop(BATCH)).restrict(touched)
         data = ReportData(known)
         now = data.uploads.select("upload_id", "reason").join(self.decisions(batch).drop("reason"), "upload_id", "left")
@@ -84,9 +85,7 @@ class LateUploads:
         """Take in all that the two streams hold by now. A later call goes on where this one ends."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
             self.add(batch.where("is_entry").select("entry.*"), batch.where("not is_entry").select("upload.*"), tables, batch_id)
-            batch.unpersist()
 
         both = entries.select(F.lit(True).alias("is_entry"), F.struct("*").alias("entry")).unionByName(
             uploads.select(F.lit(False).alias("is_entry"), F.struct("*").alias("upload")), allowMissingColumns=True

@@ -103,7 +103,6 @@ def ingest_worklogs(
     listed = data.uploads.select("upload_id", F.coalesce("reason", F.lit("")).alias("reason"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         clean = canonical_worklogs(batch, accepted)
         reasons = batch.join(listed, "upload_id", "left").withColumn("reason", F.coalesce("reason", F.lit("unknown upload")))
         quarantined = reasons.where(F.col("reason") != "")
@@ -115,7 +114,6 @@ def ingest_worklogs(
                 .partitionBy(BATCH)
                 .parquet(f"{out_dir}/{name}")
             )
-        batch.unpersist()
 
     return (
         rows.writeStream.foreachBatch(write)

@@ -66,6 +66,18 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     assert {tuple(r) for r in late.report().collect()} == wanted(spark, folder)
 
 
+def test_batches_are_not_held_in_memory(spark, tmp_path, monkeypatch):
+    folder, held, add = write_fixture(spark, str(tmp_path / "all")), [], LateUploads.add
+
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = cached()
+    monkeypatch.setattr(LateUploads, "add", lambda *args: (add(*args), held.append(cached() - before)))
+    streaming_late_uploads(spark, folder, str(tmp_path / "out"))
+    assert held and not any(held)
+
+
 def test_given_tables(spark, data_root, tmp_path):
     for folder in ("odd", "sf0.01"):
         base = f"{data_root}/{folder}"
