@@ -1,7 +1,7 @@
 """From the cells of received workbooks to the export tables that all reports start from.
 
 Every file has columns of its own. The header lines tell which column of which sheet feeds
-which field; the cells below them are then grouped by row into typed table rows.
+which field; each row below them then gives its cells in those columns as a typed table row.
 """
 
 from __future__ import annotations
@@ -23,12 +23,11 @@ WORKLOG_FIELDS = {
 }
 
 
-def head_rows(cells: DataFrame) -> DataFrame:
+def head_rows(rows: DataFrame) -> DataFrame:
     """The top rows of each sheet as arrays, in which empty cells are null."""
-    rows = cells.where(F.col("row_idx").between(0, config.HEADER_SCAN_ROWS - 1)).groupBy("upload_id", "sheet_idx", "row_idx")
-    filled = rows.agg(F.first("sheet_name").alias("sheet_name"), F.max("col_idx").alias("last"), F.map_from_entries(F.collect_list(F.struct("col_idx", "value"))).alias("filled"))
-    line = F.transform(F.sequence(F.lit(0), "last"), lambda k: F.try_element_at("filled", k))
-    return filled.select("upload_id", "sheet_idx", "sheet_name", "row_idx", line.alias("cells"))
+    line = F.transform(F.sequence(F.lit(0), F.array_max(F.map_keys("cells"))), lambda k: F.try_element_at("cells", k))
+    top = rows.where(F.col("row_idx").between(0, config.HEADER_SCAN_ROWS - 1))
+    return top.select("upload_id", "sheet_idx", "sheet_name", "row_idx", line.alias("cells"))
 
 
 def key_columns(body: DataFrame) -> DataFrame:
@@ -46,40 +45,45 @@ def key_columns(body: DataFrame) -> DataFrame:
     )
 
 
-def received_reports(files: DataFrame, cells: DataFrame) -> ReportData:
+def received_reports(files: DataFrame, sheet_rows: DataFrame) -> ReportData:
     """The reports of received workbooks.
 
-    ``files`` has a row for each workbook (upload_id, file_name, capacity_input); ``cells`` are
+    ``files`` has a row for each workbook (upload_id, file_name, capacity_input); ``sheet_rows`` are
     theirs from :func:`sprintlens.sources.workbooks.decode_uploads`, saved, since they are read
     several times. A workbook that can't be opened, or whose damage touches a sheet that its mode
     needs, is rejected as ``unreadable``, which comes after a bad extension or capacity.
     """
-    sheets = cells.where("row_idx = -1")
+    sheets = sheet_rows.where("row_idx = -1")
     names = sheets.where("sheet_idx is not null").groupBy("upload_id").agg(F.array_sort(F.collect_list(F.struct("sheet_idx", "sheet_name")))["sheet_name"].alias("sheet_names"))
     given = {"upload_id", "file_name", "capacity_input", "sheet_names"}
     uploads = files.join(names, "upload_id", "left").withColumn("sheet_names", F.coalesce("sheet_names", F.array().cast("array<string>")))
     uploads = uploads.select(*[(F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["report_uploads"]])
 
-    with_roles = discovery.with_role_sheets(uploads)
+    with_roles = discovery.with_role_sheets(uploads).checkpoint()
     roles = discovery.sheet_roles(with_roles).where("sheet_idx is not null").select("upload_id", "role", "sheet_idx")
-    heads = head_rows(cells)
-    headers = discovery.header_rows(heads)
+    heads = head_rows(sheet_rows)
+    headers = discovery.header_rows(heads).checkpoint()
     fields = discovery.resolve_columns(discovery.role_headers(roles, headers)).select("upload_id", "role", "field", "col_idx")
-    below = (
-        cells.where("row_idx >= 0")
-        .join(roles.join(headers.select("upload_id", "sheet_idx", "header_row"), ["upload_id", "sheet_idx"]), ["upload_id", "sheet_idx"])
-        .where("row_idx > header_row")
-        .select("upload_id", "role", "row_idx", "col_idx", "value")
-    )
+    places = roles.join(headers.select("upload_id", "sheet_idx", "header_row"), ["upload_id", "sheet_idx"])
+
+    def below(places: DataFrame) -> DataFrame:
+        """The rows below the header of the given role sheets."""
+        return sheet_rows.join(places, ["upload_id", "sheet_idx"]).where("row_idx > header_row")
+
     labelled = fields.where("field = 'issue_key'").select("upload_id", "role")
-    by_content = key_columns(below.join(labelled, ["upload_id", "role"], "left_anti")).select("upload_id", "role", F.lit("issue_key").alias("field"), "col_idx")
-    fields = fields.unionByName(by_content)
+    unlabelled = below(places.join(labelled, ["upload_id", "role"], "left_anti"))
+    values = unlabelled.select("upload_id", "role", "row_idx", F.explode("cells").alias("col_idx", "value"))
+    by_content = key_columns(values).select("upload_id", "role", F.lit("issue_key").alias("field"), "col_idx")
+    fields = fields.unionByName(by_content).checkpoint()
 
     names_of_fields = sorted({field for field, _ in config.FIELD_ALIASES})
+    columns_of_fields = fields.groupBy("upload_id", "role").agg(*[F.max(F.when(F.col("field") == f, F.col("col_idx"))).alias(f"{f}_idx") for f in names_of_fields])
+    # All body tables come from these rows, which are therefore saved.
     rows = (
-        below.join(fields, ["upload_id", "role", "col_idx"])
-        .groupBy("upload_id", "role", "row_idx")
-        .agg(*[F.first(F.when(F.col("field") == f, F.col("value")), ignorenulls=True).alias(f) for f in names_of_fields])
+        below(places.join(columns_of_fields, ["upload_id", "role"]))
+        .select("upload_id", "role", "row_idx", *[F.try_element_at("cells", F.col(f"{f}_idx")).alias(f) for f in names_of_fields])
+        .where(F.coalesce(*names_of_fields).isNotNull())
+        .checkpoint()
     )
 
     def table(role: str) -> DataFrame:

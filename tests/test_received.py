@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 from sprintlens import config
-from sprintlens.sources.workbooks import _DAMAGED, decode_sheets
+from sprintlens.sources.workbooks import _DAMAGED, decode_sheets, decode_uploads
 from sprintlens.store import jobs
 
 ROLES = {
@@ -115,3 +115,25 @@ def test_only_damage_to_a_needed_sheet_rejects_a_workbook(spark, data_root, tmp_
     assert [found[k] for k in (1, 2, 3, 4)] == [None, "capacity", "unreadable", "extension"]
     needed = sum(any(fits(name.replace(config.NBSP, " ").lower()) for fits in ROLES.values()) for name in names)
     assert sorted(found[10 + k] or "" for k in range(len(parts))).count("unreadable") == needed
+
+
+def test_each_sheet_row_is_decoded_into_one_row(spark):
+    main, links = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {  # a workbook made up for the test, with two cells in one place
+        "workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{links}"><sheets><sheet name="Tempo" r:id="a"/></sheets></workbook>',
+        "_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="a" Target="s.xml"/></Relationships>',
+        "s.xml": f'<worksheet xmlns="{main}"><sheetData><row r="1"><c r="A1"><v>1</v></c><c r="A1"><v>2</v></c><c><v>3</v></c></row>'
+        '<row><c r="AB2"><v>4</v></c></row></sheetData></worksheet>',
+    }
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w") as book:
+        for name, text in parts.items():
+            book.writestr(f"xl/{name}", text)
+    files = spark.createDataFrame([(1, file.getvalue()), (2, None)], "upload_id long, content binary")
+    found = {tuple(r)[:5]: r["cells"] for r in decode_uploads(files).collect()}
+    assert found == {
+        (1, False, 0, "Tempo", -1): {},
+        (1, False, 0, "Tempo", 0): {0: "1", 1: "3"},
+        (1, False, 0, "Tempo", 1): {27: "4"},
+        (2, True, None, None, -1): {},
+    }
