@@ -35,6 +35,25 @@ def test_compaction_keeps_rows_and_readers(spark, data_root, tmp_path):
         tables.compact(target=20_000)
 
 
+def test_arriving_uploads_need_no_folders(spark, data_root, tmp_path):
+    """On a disk each upload takes one file and nothing else; other storage gets the same rows through Spark."""
+    worklogs = q.canonical_worklogs(spark, f"{data_root}/sf0.001").checkpoint()
+    n_uploads = worklogs.select("upload_id").distinct().count()
+    (tmp_path / "other").mkdir()
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.saved.link./other", f"file://{tmp_path}/other")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # uploads reach over several batches
+    try:
+        for root in (f"{tmp_path}/a disk", "viewfs://saved/other"):
+            tables = SavedTables(spark, root, {"worklogs": worklogs.schema})
+            tables.save_uploads({"worklogs": worklogs})
+            assert rows_of_spark(tables.read("worklogs")) == rows_of_spark(worklogs)
+            assert tables.files("worklogs")[0] == n_uploads
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    saved = list((tmp_path / "a disk").glob("version-*/worklogs/*"))
+    assert len(saved) == n_uploads and all(f.is_file() for f in saved)
+
+
 def test_compaction_job(spark, tmp_path):
     folder = write_fixture(spark, str(tmp_path / "in"))
     rows = {r["table_name"]: r for r in compact_saved_tables(spark, folder, out_dir=str(tmp_path / "out")).collect()}
