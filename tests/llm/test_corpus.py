@@ -12,6 +12,7 @@ from itertools import combinations
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,7 +26,7 @@ from sprintlens.llm.ngram_join import NgramJoin
 from sprintlens.llm.pieces import decode_pieces, encode_pieces
 from sprintlens.llm.quality import fit_quality, held_out, score_quality
 from sprintlens.llm.repeats import without_repeats
-from sprintlens.llm.token_blocks import file_bytes, read_file, read_token_files, write_token_files
+from sprintlens.llm.token_blocks import file_bytes, read_file, read_token_files, words_together, write_token_files
 from sprintlens.llm.unit_dedup import repeated_spans, without_spans
 from sprintlens.llm.url_rules import judge_urls
 
@@ -130,6 +131,26 @@ def test_common_keys_are_matched_like_others(spark, monkeypatch):
     assert tables.matched(rows, found.limit(0), ["key"], ["at"]).count() == 0
 
 
+def test_words_are_encoded_together():
+    tokenizer, given = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+
+    class Counting:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    words = [f" wörd{k}é" for k in range(1000)] + [",", "\n", "x", " 12"]
+    for units, most in ((words, 10), ([" a<|endoftext", "|>", " b"], 4)):  # the second spells a special token only when joined
+        given.clear()
+        sizes, ids = words_together(Counting())(pa.array(units, pa.large_string()))
+        ends = np.cumsum(sizes)
+        assert [ids[e - n : e].tolist() for e, n in zip(ends, sizes)] == [tokenizer.encode(u, add_special_tokens=False).ids for u in units]
+        assert len(given) <= most
+
+
 def test_token_files(spark, texts, tmp_path):
     name = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(name), 0
